@@ -122,3 +122,180 @@ SELECT (SELECT CAST(sum(CAST(revenue AS DECIMAL(18,2))) AS DOUBLE) FROM monthly_
        (SELECT CAST(count(*) FILTER (WHERE customer_segment = 'VIP') AS BIGINT)
           FROM customer_metrics) AS vip_customers,
        (SELECT avg(r) FROM rates) AS avg_repeat_rate""")
+
+_BASE = "WITH" + SILVER_ORDERS_BASE
+_WITH_CUSTOMERS = "WITH" + SILVER_ORDERS_BASE + "," + SILVER_CUSTOMERS
+
+COHORT_RETENTION_SQL = _BASE + f""",
+cm AS (SELECT DISTINCT customer_id, month FROM completed),
+firsts AS (SELECT customer_id, min(month) AS cohort FROM cm GROUP BY customer_id),
+act AS (
+  SELECT f.cohort,
+         CAST((CAST(substr(cm.month, 1, 4) AS INT) * 12 + CAST(substr(cm.month, 6, 2) AS INT))
+            - (CAST(substr(f.cohort, 1, 4) AS INT) * 12 + CAST(substr(f.cohort, 6, 2) AS INT)) AS INT)
+           AS months_since,
+         CAST(count(*) AS BIGINT) AS active_customers
+  FROM cm JOIN firsts f USING (customer_id) GROUP BY 1, 2),
+sizes AS (SELECT cohort, CAST(count(*) AS BIGINT) AS cohort_size FROM firsts GROUP BY cohort)
+SELECT a.cohort, a.months_since, a.active_customers, s.cohort_size,
+       {pct('a.active_customers', 's.cohort_size')} AS retention_pct
+FROM act a JOIN sizes s USING (cohort)"""
+
+RFM_SCORES_SQL = _BASE + """,
+t AS (SELECT customer_id, CAST(date_diff('day', max(order_date), DATE '2025-01-01') AS INT) AS recency_days,
+             CAST(count(*) AS BIGINT) AS frequency,
+             CAST(sum(CAST(line_total AS DECIMAL(18,2))) AS DOUBLE) AS monetary
+      FROM completed GROUP BY customer_id),
+r AS (SELECT *, count(*) OVER () AS n,
+             rank() OVER (ORDER BY frequency) - 1 AS f_below,
+             rank() OVER (ORDER BY monetary) - 1 AS m_below,
+             rank() OVER (ORDER BY recency_days DESC) - 1 AS r_above FROM t)
+SELECT customer_id, recency_days, frequency, monetary,
+       CAST(1 + (5 * r_above) // n AS INT) AS r_score,
+       CAST(1 + (5 * f_below) // n AS INT) AS f_score,
+       CAST(1 + (5 * m_below) // n AS INT) AS m_score,
+       CAST(1 + (5 * r_above) // n AS VARCHAR) || CAST(1 + (5 * f_below) // n AS VARCHAR)
+         || CAST(1 + (5 * m_below) // n AS VARCHAR) AS rfm_code
+FROM r"""
+
+MONTHLY_REVENUE_BY_STATE_SQL = _WITH_CUSTOMERS + """
+SELECT o.month, c.state, CAST(sum(CAST(o.line_total AS DECIMAL(18,2))) AS DOUBLE) AS revenue,
+       CAST(count(*) AS BIGINT) AS order_count, CAST(count(DISTINCT o.customer_id) AS BIGINT) AS customer_count
+FROM completed o LEFT JOIN silver_customers c USING (customer_id)
+GROUP BY o.month, c.state"""
+
+CATEGORY_MONTHLY_REVENUE_SQL = _BASE + f""",
+g AS (SELECT o.month, p.category, sum(CAST(o.line_total AS DECIMAL(18,2))) AS rev,
+             CAST(sum(o.quantity) AS BIGINT) AS quantity
+      FROM completed o LEFT JOIN products p ON o.product_sku = p.product_sku
+      GROUP BY o.month, p.category),
+s AS (SELECT *, sum(rev) OVER (PARTITION BY month) AS tot FROM g)
+SELECT month, category, CAST(rev AS DOUBLE) AS revenue, quantity, {pct('rev', 'tot')} AS share_pct FROM s"""
+
+MONTH_OVER_MONTH_GROWTH_SQL = _BASE + f""",
+m AS (SELECT month, sum(CAST(line_total AS DECIMAL(18,2))) AS rev FROM completed GROUP BY month),
+j AS (SELECT a.month, a.rev, b.rev AS prev FROM m a LEFT JOIN m b
+        ON b.month = strftime(CAST(a.month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m'))
+SELECT month, CAST(rev AS DOUBLE) AS revenue, CAST(prev AS DOUBLE) AS prev_revenue,
+       {pct('rev - prev', 'prev')} AS growth_pct FROM j"""
+
+ROLLING_7DAY_REVENUE_SQL = _BASE + """,
+d AS (SELECT order_date, sum(CAST(line_total AS DECIMAL(18,2))) AS rev FROM completed GROUP BY order_date)
+SELECT a.order_date, CAST(a.rev AS DOUBLE) AS daily_revenue,
+       CAST((SELECT sum(b.rev) FROM d b WHERE b.order_date BETWEEN a.order_date - 6 AND a.order_date)
+            AS DOUBLE) AS rolling_7d_revenue
+FROM d a"""
+
+FIRST_ORDER_LATENCY_SQL = _WITH_CUSTOMERS + """,
+f AS (SELECT customer_id, min(order_date) AS first_order_date FROM completed GROUP BY customer_id)
+SELECT c.customer_id, c.signup_date, f.first_order_date,
+       CAST(date_diff('day', c.signup_date, f.first_order_date) AS INT) AS days_to_first_order
+FROM silver_customers c JOIN f USING (customer_id) WHERE c.signup_date IS NOT NULL"""
+
+ORDER_CURRENT_STATE = VALID_ORDERS + """,
+order_current_state AS (
+  SELECT order_id, order_date, customer_id, lower(trim(status, ' ')) AS status, quantity, price,
+         product_sku, notes, channel, source_file, ingested_at, line_no,
+         CAST(CAST(quantity AS DECIMAL(10,0)) * CAST(price AS DECIMAL(18,2)) AS DOUBLE) AS line_total,
+         version_count
+  FROM (SELECT *, row_number() OVER (PARTITION BY order_id
+                                     ORDER BY ingested_at DESC, source_file DESC, line_no DESC) AS rn,
+               CAST(count(DISTINCT (source_file, line_no)) OVER (PARTITION BY order_id) AS BIGINT)
+                 AS version_count
+        FROM valid_orders)
+  WHERE rn = 1)"""
+
+ORDER_CURRENT_STATE_SQL = "WITH" + ORDER_CURRENT_STATE + " SELECT * FROM order_current_state"
+
+PRODUCT_RETURN_RATE_SQL = "WITH" + ORDER_CURRENT_STATE + f""",
+g AS (SELECT product_sku, CAST(count(*) AS BIGINT) AS orders,
+             CAST(count(*) FILTER (WHERE status = 'returned') AS BIGINT) AS returned,
+             CAST(count(*) FILTER (WHERE status = 'cancelled') AS BIGINT) AS cancelled
+      FROM order_current_state WHERE product_sku IS NOT NULL GROUP BY product_sku)
+SELECT *, {pct('returned + cancelled', 'orders')} AS return_rate_pct FROM g"""
+
+CHANNEL_MIX_SQL = _BASE + f""",
+g AS (SELECT month, channel, CAST(count(*) AS BIGINT) AS order_count,
+             CAST(sum(CAST(line_total AS DECIMAL(18,2))) AS DOUBLE) AS revenue
+      FROM completed WHERE channel IS NOT NULL GROUP BY month, channel),
+s AS (SELECT *, sum(order_count) OVER (PARTITION BY month) AS tot FROM g)
+SELECT month, channel, order_count, revenue, {pct('order_count', 'tot')} AS share_pct FROM s"""
+
+SIGNUP_CONVERSION_SQL = _WITH_CUSTOMERS + f""",
+c AS (SELECT customer_id, signup_date FROM silver_customers
+      WHERE signup_date IS NOT NULL AND signup_date <= DATE '2025-01-01'),
+f AS (SELECT c.customer_id, c.signup_date,
+             EXISTS (SELECT 1 FROM completed o WHERE o.customer_id = c.customer_id
+                     AND o.order_date BETWEEN c.signup_date AND c.signup_date + 30) AS hit
+      FROM c),
+g AS (SELECT strftime(signup_date, '%Y-%m') AS signup_month, CAST(count(*) AS BIGINT) AS signups,
+             CAST(count(*) FILTER (WHERE hit) AS BIGINT) AS converted FROM f GROUP BY 1)
+SELECT *, {pct('converted', 'signups')} AS conversion_pct FROM g"""
+
+RAW_MONTHLY_REVENUE_SQL = """
+SELECT strftime(order_date, '%Y-%m') AS month,
+       CAST(coalesce(sum(CASE WHEN NOT isnan(price)
+                              THEN CAST(quantity AS DECIMAL(10,0)) * CAST(price AS DECIMAL(18,2)) END), 0)
+            AS DOUBLE) AS revenue
+FROM order_feed WHERE lower(trim(status, ' ')) = 'complete' GROUP BY 1"""
+
+ORPHAN_RATE_SQL = "WITH" + SILVER_ORDERS + f""",
+g AS (SELECT CAST(count(*) AS BIGINT) AS total_orders,
+             CAST(count(*) FILTER (WHERE NOT has_customer_data) AS BIGINT) AS orphan_orders FROM silver_orders)
+SELECT *, {pct('orphan_orders', 'total_orders')} AS orphan_pct FROM g"""
+
+REFERENTIAL_INTEGRITY_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS total_orders,
+       CAST(count(*) FILTER (WHERE customer_id IS NULL OR customer_id NOT IN
+              (SELECT customer_id FROM customer_feed WHERE customer_id IS NOT NULL)) AS BIGINT) AS orphan_orders
+FROM order_feed"""
+
+CUSTOMER_CHURN_SQL = _BASE + """
+SELECT customer_id, max(order_date) AS last_order_date,
+       CAST(date_diff('day', max(order_date), DATE '2025-01-01') AS INT) AS days_since_last_order,
+       date_diff('day', max(order_date), DATE '2025-01-01') >= 90 AS is_churned
+FROM completed GROUP BY customer_id"""
+
+ORDER_SEQUENCE_SQL = _BASE + """
+SELECT order_id, customer_id, order_date,
+       CAST(row_number() OVER (PARTITION BY customer_id ORDER BY order_date, order_id) AS INT) AS order_number,
+       CAST(CASE WHEN row_number() OVER (PARTITION BY customer_id ORDER BY order_date, order_id) > 1
+                 THEN 1 ELSE 0 END AS INT) AS is_repeat_customer
+FROM completed"""
+
+REPEAT_RATE_MULTI_MONTH_SQL = _BASE + f""",
+cm AS (SELECT DISTINCT customer_id, month FROM completed),
+r AS (SELECT *, dense_rank() OVER (PARTITION BY customer_id ORDER BY month) AS k FROM cm),
+g AS (SELECT month, CAST(count(*) AS BIGINT) AS total_customers,
+             CAST(count(*) FILTER (WHERE k >= 2) AS BIGINT) AS repeat_customers FROM r GROUP BY month)
+SELECT *, {pct('repeat_customers', 'total_customers')} AS repeat_customer_rate FROM g"""
+
+RANK_IN_SEGMENT_SQL = _WITH_CUSTOMERS + CUSTOMER_METRICS + """
+SELECT customer_id, customer_segment, total_spent,
+       CAST(row_number() OVER (PARTITION BY customer_segment ORDER BY total_spent DESC, customer_id) AS INT)
+         AS segment_rank
+FROM customer_metrics"""
+
+RUNNING_TOTAL_SQL = _BASE + """
+SELECT order_id, customer_id, order_date, line_total,
+       CAST(sum(CAST(line_total AS DECIMAL(18,2))) OVER (PARTITION BY customer_id ORDER BY order_date, order_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS running_spent
+FROM completed"""
+
+TOP_CUSTOMERS_SQL = _WITH_CUSTOMERS + CUSTOMER_METRICS + """
+SELECT CAST(row_number() OVER (ORDER BY total_spent DESC, customer_id) AS INT) AS rank,
+       customer_id, name, total_spent, order_count
+FROM customer_metrics ORDER BY total_spent DESC, customer_id LIMIT 20"""
+
+TOP_PRODUCTS_SQL = _BASE + """,
+g AS (SELECT o.product_sku, p.product_name,
+             CAST(sum(CAST(o.line_total AS DECIMAL(18,2))) AS DOUBLE) AS total_revenue,
+             CAST(sum(o.quantity) AS BIGINT) AS total_quantity, CAST(count(*) AS BIGINT) AS order_count
+      FROM completed o JOIN products p ON o.product_sku = p.product_sku
+      GROUP BY o.product_sku, p.product_name)
+SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC, product_sku) AS INT) AS rank, *
+FROM g ORDER BY total_revenue DESC, product_sku LIMIT 10"""
+
+TABLE_PREVIEW_SQL = _BASE + """
+SELECT order_id, order_date, customer_id, status, line_total
+FROM silver_orders_base ORDER BY order_id LIMIT 20"""
