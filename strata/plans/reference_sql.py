@@ -299,3 +299,169 @@ FROM g ORDER BY total_revenue DESC, product_sku LIMIT 10"""
 TABLE_PREVIEW_SQL = _BASE + """
 SELECT order_id, order_date, customer_id, status, line_total
 FROM silver_orders_base ORDER BY order_id LIMIT 20"""
+
+_ORDER_COLS = ["order_id", "order_date", "customer_id", "status", "quantity", "price", "product_sku",
+               "notes", "channel", "source_file", "ingested_at", "line_no"]
+
+NULL_PROFILE_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) AS BIGINT) AS row_count, "
+    f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count, "
+    f"{pct(f'count(*) FILTER (WHERE {c} IS NULL)', 'count(*)')} AS null_pct FROM order_feed"
+    for c in _ORDER_COLS) + ")"
+
+
+def _missing(c: str, kind: str) -> str:
+    if kind == "string":
+        return f"({c} IS NULL OR {c} = '')"
+    if kind == "double":
+        return f"({c} IS NULL OR isnan({c}))"
+    return f"({c} IS NULL)"
+
+
+_ORDER_KINDS = {"order_id": "string", "order_date": "date", "customer_id": "string", "status": "string",
+                "quantity": "int", "price": "double", "product_sku": "string", "notes": "string",
+                "channel": "string", "source_file": "string", "ingested_at": "ts", "line_no": "long"}
+_CUSTOMER_KINDS = {"customer_id": "string", "name": "string", "email": "string", "phone": "string",
+                   "signup_date": "date", "city": "string", "state": "string", "extra_info": "string",
+                   "source_file": "string", "ingested_at": "ts", "line_no": "long"}
+
+REQUIRED_CHECK_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{feed}' AS table_name, '{c}' AS column_name, "
+    f"CAST(count(*) FILTER (WHERE {_missing(c, k)}) AS BIGINT) AS missing_count, "
+    f"{pct(f'count(*) FILTER (WHERE {_missing(c, k)})', 'count(*)')} AS missing_pct FROM {feed} "
+    f"WHERE EXISTS (SELECT 1 FROM column_policies WHERE table_name = '{contract}' "
+    f"AND column_name = '{c}' AND required)"
+    for feed, contract, kinds in (("order_feed", "bronze.orders", _ORDER_KINDS),
+                                  ("customer_feed", "bronze.customers", _CUSTOMER_KINDS))
+    for c, k in kinds.items()) + ") WHERE missing_count > 0"
+
+DUPLICATE_KEYS_SQL = " UNION ALL ".join(
+    f"SELECT '{feed}' AS table_name, '{key}' AS key_column, "
+    f"CAST(count(*) FILTER (WHERE n > 1) AS BIGINT) AS duplicate_keys, "
+    f"CAST(sum(n) - count(*) AS BIGINT) AS surplus_rows "
+    f"FROM (SELECT {key}, count(*) AS n FROM {feed} GROUP BY {key})"
+    for feed, key in (("order_feed", "order_id"), ("customer_feed", "customer_id")))
+
+INVALID_VALUES_SQL = """
+SELECT * FROM (
+  SELECT 'negative_quantity' AS rule, 'quantity' AS column_name,
+         CAST(count(*) FILTER (WHERE quantity < 0) AS BIGINT) AS row_count FROM order_feed
+  UNION ALL SELECT 'zero_quantity', 'quantity', CAST(count(*) FILTER (WHERE quantity = 0) AS BIGINT) FROM order_feed
+  UNION ALL SELECT 'negative_price', 'price',
+         CAST(count(*) FILTER (WHERE price < 0 AND NOT isnan(price)) AS BIGINT) FROM order_feed
+  UNION ALL SELECT 'zero_price', 'price', CAST(count(*) FILTER (WHERE price = 0) AS BIGINT) FROM order_feed)
+WHERE row_count > 0"""
+
+FUTURE_DATES_SQL = """
+SELECT 'order_feed' AS table_name, 'order_date' AS column_name,
+       CAST(count(*) FILTER (WHERE order_date > DATE '2025-01-01') AS BIGINT) AS future_count FROM order_feed
+UNION ALL
+SELECT 'customer_feed', 'signup_date',
+       CAST(count(*) FILTER (WHERE signup_date > DATE '2025-01-01') AS BIGINT) FROM customer_feed"""
+
+SIGMA_OUTLIERS_SQL = """
+WITH v AS (SELECT price FROM order_feed WHERE price IS NOT NULL AND NOT isnan(price)),
+s AS (SELECT avg(price) AS mean_price, stddev_samp(price) AS stddev_price FROM v),
+t AS (SELECT *, CASE WHEN stddev_price IS NULL OR stddev_price = 0 THEN NULL
+                     ELSE mean_price + 3 * stddev_price END AS threshold FROM s)
+SELECT mean_price, stddev_price, threshold,
+       CAST((SELECT count(*) FROM v WHERE v.price > t.threshold) AS BIGINT) AS outlier_count FROM t"""
+
+
+def _report_sql(table: str, feed: str, required: list[str], kinds: dict, key: str, orders: bool,
+                by: str | None = None) -> str:
+    grp = f"{by}, " if by else ""
+    group_by = f" GROUP BY {by}" if by else ""
+    join_on = f" USING ({by})" if by else " ON TRUE"
+    nulls = " + ".join(f"count(*) FILTER (WHERE {_missing(c, kinds[c])})" for c in required)
+    complete = " AND ".join(f"NOT {_missing(c, kinds[c])}" for c in required)
+    src = f"(SELECT *, strftime(ingested_at AT TIME ZONE 'UTC', '%Y-%m') AS slice FROM {feed})" if by else feed
+    inv = ""
+    if orders:
+        inv = """,
+       CAST(count(*) FILTER (WHERE quantity < 0) AS BIGINT) AS negative_quantity,
+       CAST(count(*) FILTER (WHERE quantity = 0) AS BIGINT) AS zero_quantity,
+       CAST(count(*) FILTER (WHERE price < 0 AND NOT isnan(price)) AS BIGINT) AS negative_price,
+       CAST(count(*) FILTER (WHERE price = 0) AS BIGINT) AS zero_price,
+       CAST(count(*) FILTER (WHERE order_date > DATE '2025-01-01') AS BIGINT) AS future_dates"""
+    else:
+        inv = """,
+       CAST(NULL AS BIGINT) AS negative_quantity, CAST(NULL AS BIGINT) AS zero_quantity,
+       CAST(NULL AS BIGINT) AS negative_price, CAST(NULL AS BIGINT) AS zero_price,
+       CAST(NULL AS BIGINT) AS future_dates"""
+    miss_cols = ", ".join(f"CAST(count(*) FILTER (WHERE {_missing(c, kinds[c])}) AS BIGINT) AS m_{c}"
+                          for c in required)
+    main = f"""SELECT {grp}CAST(count(*) AS BIGINT) AS total_rows,
+       CAST(count(*) FILTER (WHERE {complete}) AS BIGINT) AS complete_rows,
+       CAST({nulls} AS BIGINT) AS null_issues, {miss_cols}{inv}
+FROM {src} x{group_by}"""
+    dup = f"""SELECT {grp}CAST(count(*) FILTER (WHERE n > 1) AS BIGINT) AS duplicate_keys
+FROM (SELECT {grp}{key}, count(*) AS n FROM {src} y GROUP BY {grp}{key}) z{group_by}"""
+    if orders:
+        out = f"""SELECT {grp}CAST(count(*) FILTER (WHERE p.price > s.th) AS BIGINT) AS price_outliers
+FROM (SELECT {grp}price FROM {src} w WHERE price IS NOT NULL AND NOT isnan(price)) p
+JOIN (SELECT {grp}CASE WHEN stddev_samp(price) IS NULL OR stddev_samp(price) = 0 THEN NULL
+              ELSE avg(price) + 3 * stddev_samp(price) END AS th
+      FROM {src} v WHERE price IS NOT NULL AND NOT isnan(price){group_by}) s{join_on}{group_by}"""
+    else:
+        out = "SELECT CAST(NULL AS BIGINT) AS price_outliers"
+    return f"""SELECT '{table}' AS table_name, m.*, d.duplicate_keys, o.price_outliers,
+       m.total_rows - m.null_issues AS valid_rows,
+       {pct('m.total_rows - m.null_issues', 'm.total_rows')} AS quality_score
+FROM ({main}) m JOIN ({dup}) d{join_on} LEFT JOIN ({out}) o{join_on}"""
+
+
+_REPORT_COLS = ("table_name, total_rows, valid_rows, complete_rows, quality_score, null_issues, "
+                "duplicate_keys, negative_quantity, zero_quantity, negative_price, zero_price, "
+                "future_dates, price_outliers")
+_ORDER_REQ = ["order_id", "customer_id", "order_date", "quantity", "price"]
+
+BRONZE_QUALITY_REPORTS_SQL = (
+    f"SELECT {_REPORT_COLS} FROM ("
+    + _report_sql("customers", "customer_feed", ["customer_id", "name", "email"], _CUSTOMER_KINDS,
+                  "customer_id", False)
+    + f") UNION ALL SELECT {_REPORT_COLS} FROM ("
+    + _report_sql("orders", "order_feed", _ORDER_REQ, _ORDER_KINDS, "order_id", True) + ")")
+
+QUALITY_TRIAGE_SQL = "WITH r AS (" + _report_sql("orders", "order_feed", _ORDER_REQ, _ORDER_KINDS,
+                                                 "order_id", True, by="slice") + """)
+SELECT slice, total_rows, quality_score,
+       CASE WHEN quality_score >= 90 THEN 'excellent' WHEN quality_score >= 70 THEN 'acceptable'
+            ELSE 'significant_issues' END AS grade,
+       CAST((m_order_id > 0)::INT + (m_customer_id > 0)::INT + (m_order_date > 0)::INT
+            + (m_quantity > 0)::INT + (m_price > 0)::INT + (duplicate_keys > 0)::INT AS INT) AS critical_issues,
+       CAST((negative_quantity > 0)::INT + (zero_quantity > 0)::INT + (negative_price > 0)::INT
+            + (zero_price > 0)::INT + (future_dates > 0)::INT + (coalesce(price_outliers, 0) > 0)::INT AS INT)
+         AS warnings,
+       CASE WHEN m_order_id + m_customer_id + m_order_date + m_quantity + m_price > 0 THEN 'validate_missing'
+            WHEN duplicate_keys > 0 THEN 'deduplicate'
+            WHEN negative_quantity + zero_quantity + negative_price + zero_price + future_dates > 0
+              THEN 'validate_values'
+            WHEN coalesce(price_outliers, 0) > 0 THEN 'cap_outliers' END AS priority_action
+FROM r"""
+
+
+def _gate_sql(layer: str, table: str, rel: str, required: list[str], kinds: dict, target: float) -> str:
+    miss = " + ".join(f"count(*) FILTER (WHERE {_missing(c, kinds[c])})" for c in required)
+    score = pct(f"count(*) - ({miss})", "count(*)")
+    return (f"SELECT '{layer}' AS layer, '{table}' AS table_name, {score} AS quality_score, "
+            f"CAST({target} AS DOUBLE) AS target, coalesce({score} >= {target}, false) AS passed FROM {rel}")
+
+
+QUALITY_GATE_SQL = "WITH" + SILVER_ORDERS + "\n" + " UNION ALL ".join([
+    _gate_sql("bronze", "customers", "customer_feed", ["customer_id", "name", "email"], _CUSTOMER_KINDS, 70.0),
+    _gate_sql("bronze", "orders", "order_feed", _ORDER_REQ, _ORDER_KINDS, 65.0),
+    _gate_sql("silver", "customers", "silver_customers", ["customer_id", "name", "email"], _CUSTOMER_KINDS, 95.0),
+    _gate_sql("silver", "orders", "silver_orders", _ORDER_REQ, _ORDER_KINDS, 90.0),
+])
+
+SKU_PRICE_OUTLIERS_SQL = """
+WITH v AS (SELECT product_sku, price FROM order_feed
+           WHERE product_sku IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)),
+s AS (SELECT product_sku, CAST(count(*) AS BIGINT) AS rows, avg(price) AS mean_price,
+             stddev_samp(price) AS stddev_price, max(price) AS max_price FROM v GROUP BY product_sku),
+o AS (SELECT s.*, CAST(count(*) FILTER (WHERE s.stddev_price IS NOT NULL AND s.stddev_price <> 0
+                        AND abs(v.price - s.mean_price) > 3 * s.stddev_price) AS BIGINT) AS outlier_rows
+      FROM v JOIN s USING (product_sku)
+      GROUP BY s.product_sku, s.rows, s.mean_price, s.stddev_price, s.max_price)
+SELECT product_sku, rows, mean_price, stddev_price, outlier_rows, max_price FROM o WHERE outlier_rows > 0"""
