@@ -465,3 +465,149 @@ o AS (SELECT s.*, CAST(count(*) FILTER (WHERE s.stddev_price IS NOT NULL AND s.s
       FROM v JOIN s USING (product_sku)
       GROUP BY s.product_sku, s.rows, s.mean_price, s.stddev_price, s.max_price)
 SELECT product_sku, rows, mean_price, stddev_price, outlier_rows, max_price FROM o WHERE outlier_rows > 0"""
+
+LINEAGE_STAMP_SQL = _BASE + """
+SELECT order_id, 'silver' AS source_layer, TIMESTAMPTZ '2025-01-01 00:00:00+00' AS transformation_date,
+       '1.0.0' AS pipeline_version FROM silver_orders_base"""
+
+_SUBJECTS = """
+subjects AS (SELECT DISTINCT upper(trim(customer_id, ' ')) AS sid FROM privacy_requests
+             WHERE lower(trim(request_type, ' ')) = '{kind}' AND status <> 'rejected')"""
+
+ERASE_SUBJECTS_SQL = "WITH" + _SUBJECTS.format(kind="erasure") + "\n" + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows_before, "
+    f"CAST(count(*) FILTER (WHERE upper(trim(customer_id, ' ')) IN (SELECT sid FROM subjects)) AS BIGINT) "
+    f"AS rows_removed, CAST(count(*) FILTER (WHERE customer_id IS NULL OR upper(trim(customer_id, ' ')) "
+    f"NOT IN (SELECT sid FROM subjects)) AS BIGINT) AS rows_after FROM {t}"
+    for t in ("customer_feed", "order_feed", "consent_events"))
+
+SUBJECT_EXPORT_SQL = "WITH" + _SUBJECTS.format(kind="access") + """,
+c AS (SELECT upper(trim(customer_id, ' ')) AS sid, count(*) AS n, min(ingested_at) AS f FROM customer_feed
+      WHERE upper(trim(customer_id, ' ')) IN (SELECT sid FROM subjects) GROUP BY 1),
+o AS (SELECT upper(trim(customer_id, ' ')) AS sid, count(*) AS n, min(ingested_at) AS f FROM order_feed
+      WHERE upper(trim(customer_id, ' ')) IN (SELECT sid FROM subjects) GROUP BY 1),
+e AS (SELECT upper(trim(customer_id, ' ')) AS sid, count(*) AS n, min(recorded_at) AS f FROM consent_events
+      WHERE upper(trim(customer_id, ' ')) IN (SELECT sid FROM subjects) GROUP BY 1),
+ids AS (SELECT sid FROM c UNION SELECT sid FROM o UNION SELECT sid FROM e)
+SELECT ids.sid AS customer_id, CAST(coalesce(c.n, 0) AS BIGINT) AS customer_rows,
+       CAST(coalesce(o.n, 0) AS BIGINT) AS order_rows, CAST(coalesce(e.n, 0) AS BIGINT) AS consent_rows,
+       least(c.f, o.f, e.f) AS first_seen
+FROM ids LEFT JOIN c USING (sid) LEFT JOIN o USING (sid) LEFT JOIN e USING (sid)"""
+
+_PREF = "replace(lower(trim(preference, ' ')), '-', '_')"
+
+CONSENT_CURRENT_STATE_SQL = f"""
+WITH p AS (SELECT customer_id, channel, recorded_at, {_PREF} AS pref FROM consent_events
+           WHERE preference IS NOT NULL)
+SELECT customer_id, channel,
+       arg_max(pref, (epoch_us(recorded_at), CASE WHEN pref = 'opt_out' THEN 1 ELSE 0 END)) AS preference,
+       max(recorded_at) AS recorded_at, CAST(count(*) AS BIGINT) AS event_count
+FROM p GROUP BY customer_id, channel"""
+
+_OPT_OUTS = f"""
+opt_outs AS (
+  SELECT customer_id FROM (
+    SELECT customer_id,
+           arg_max({_PREF}, (epoch_us(recorded_at), CASE WHEN {_PREF} = 'opt_out' THEN 1 ELSE 0 END)) AS pref
+    FROM consent_events WHERE preference IS NOT NULL AND channel IN ('email', 'all') GROUP BY customer_id)
+  WHERE pref = 'opt_out')"""
+
+OPT_OUT_FILTER_SQL = "WITH" + SILVER_CUSTOMERS + "," + _OPT_OUTS + """
+SELECT customer_id, name, email FROM silver_customers
+WHERE customer_id NOT IN (SELECT customer_id FROM opt_outs)"""
+
+MARKETING_AUDIENCE_SQL = "WITH" + SILVER_CUSTOMERS + "," + _OPT_OUTS + """
+SELECT customer_id, email FROM silver_customers
+WHERE customer_id NOT IN (SELECT customer_id FROM opt_outs)
+  AND email IS NOT NULL AND email <> ''
+  AND upper(trim(customer_id, ' ')) NOT IN (
+    SELECT upper(trim(customer_id, ' ')) FROM privacy_requests WHERE lower(trim(request_type, ' ')) = 'erasure')"""
+
+CUSTOMER_360_SQL = _WITH_CUSTOMERS + CUSTOMER_METRICS + "," + _OPT_OUTS + """
+SELECT c.customer_id, c.name, c.email, c.state, coalesce(m.total_spent, 0.0) AS total_spent,
+       CAST(coalesce(m.order_count, 0) AS BIGINT) AS order_count, m.last_order_date, m.customer_segment,
+       c.customer_id IN (SELECT customer_id FROM opt_outs) AS email_opted_out,
+       upper(trim(c.customer_id, ' ')) IN (SELECT upper(trim(customer_id, ' ')) FROM privacy_requests)
+         AS has_privacy_request
+FROM silver_customers c LEFT JOIN customer_metrics m USING (customer_id)"""
+
+RETENTION_POLICY_SQL = _BASE + MONTHLY_REVENUE + """,
+l AS (
+  SELECT 'bronze' AS layer, CASE WHEN order_date IS NULL THEN 'unknown'
+              WHEN order_date >= DATE '2025-06-30' - INTERVAL 84 MONTH THEN 'active' ELSE 'expired' END AS s
+  FROM order_feed
+  UNION ALL
+  SELECT 'silver', CASE WHEN order_date >= DATE '2025-06-30' - INTERVAL 36 MONTH THEN 'active' ELSE 'expired' END
+  FROM silver_orders_base
+  UNION ALL
+  SELECT 'gold', CASE WHEN CAST(month || '-01' AS DATE) >= DATE '2025-06-30' - INTERVAL 12 MONTH THEN 'active'
+                      WHEN CAST(month || '-01' AS DATE) >= DATE '2025-06-30' - INTERVAL 36 MONTH THEN 'archive'
+                      ELSE 'expired' END
+  FROM monthly_revenue)
+SELECT layer, s AS retention_status, CAST(count(*) AS BIGINT) AS row_count FROM l GROUP BY 1, 2"""
+
+
+def _pii_col(c: str) -> str:
+    v = f"trim({c}, ' \t')"
+    present = f"{c} IS NOT NULL AND {v} <> ''"
+    email = f"regexp_matches({v}, '^[^@\\s]+@[^@\\s]+\\.[^@\\s]+$')"
+    phone = (f"regexp_matches({v}, '^\\+?[0-9 ()\\-]+$') AND "
+             f"length(regexp_replace({v}, '[^0-9]', '', 'g')) BETWEEN 7 AND 15")
+    cid = f"regexp_matches({v}, '^C[0-9]{{12}}$')"
+    return f"""SELECT '{c}' AS column_name,
+  coalesce(count(*) FILTER (WHERE {present} AND {email}) / nullif(count(*) FILTER (WHERE {present}), 0), 0.0) AS e,
+  coalesce(count(*) FILTER (WHERE {present} AND {phone}) / nullif(count(*) FILTER (WHERE {present}), 0), 0.0) AS p,
+  coalesce(count(*) FILTER (WHERE {present} AND {cid}) / nullif(count(*) FILTER (WHERE {present}), 0), 0.0) AS i
+FROM customer_feed"""
+
+
+PII_SCAN_SQL = "WITH s AS (" + " UNION ALL ".join(
+    _pii_col(c) for c in ("customer_id", "name", "email", "phone", "city", "state", "extra_info", "source_file")
+) + """),
+d AS (SELECT *, CASE WHEN greatest(e, p, i) < 0.5 THEN 'none' WHEN e = greatest(e, p, i) THEN 'email'
+                     WHEN p = greatest(e, p, i) THEN 'phone' ELSE 'customer_id' END AS detected FROM s)
+SELECT column_name, CAST(e AS DOUBLE) AS email_share, CAST(p AS DOUBLE) AS phone_share,
+       CAST(i AS DOUBLE) AS id_share, detected,
+       CASE WHEN detected IN ('email', 'phone') THEN 'Highly Confidential'
+            WHEN detected = 'customer_id' THEN 'Confidential' ELSE 'General' END AS sensitivity
+FROM d"""
+
+ROLE_VIEW_SQL = "WITH" + SILVER_CUSTOMERS + """
+SELECT customer_id, name, CAST(NULL AS VARCHAR) AS email, CAST(NULL AS VARCHAR) AS phone, signup_date, city, state
+FROM silver_customers WHERE state = 'TX'"""
+
+ACCESS_AUDIT_SQL = """
+WITH ev AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id) AS rn FROM access_log) WHERE rn = 1),
+pii AS (SELECT table_name, list(column_name) AS cols FROM column_policies WHERE is_pii GROUP BY table_name),
+f AS (SELECT ev.user_id, lower(ev.action) AS a, ev.succeeded,
+             coalesce(ev.succeeded AND lower(ev.action) IN ('read', 'export')
+                      AND len(list_intersect(ev.columns_read, pii.cols)) > 0, false) AS is_pii
+      FROM ev LEFT JOIN pii USING (table_name)),
+u AS (SELECT user_id, CAST(count(*) AS BIGINT) AS total_events,
+             CAST(count(*) FILTER (WHERE is_pii) AS BIGINT) AS pii_reads,
+             CAST(count(*) FILTER (WHERE NOT succeeded) AS BIGINT) AS failed_attempts,
+             CAST(count(*) FILTER (WHERE a = 'delete') AS BIGINT) AS deletions FROM f GROUP BY user_id),
+s AS (SELECT avg(pii_reads) AS m, stddev_samp(pii_reads) AS sd FROM u)
+SELECT u.*, coalesce(s.sd IS NOT NULL AND s.sd <> 0 AND u.pii_reads > s.m + 3 * s.sd, false) AS unusual_pii
+FROM u, s"""
+
+_ERASED = "WITH" + _SUBJECTS.format(kind="erasure") + """,
+cf AS (SELECT * FROM customer_feed WHERE customer_id IS NULL OR upper(trim(customer_id, ' ')) NOT IN (SELECT sid FROM subjects)),
+of AS (SELECT * FROM order_feed WHERE customer_id IS NULL OR upper(trim(customer_id, ' ')) NOT IN (SELECT sid FROM subjects)),
+ce AS (SELECT * FROM consent_events WHERE upper(trim(customer_id, ' ')) NOT IN (SELECT sid FROM subjects))"""
+
+_ERASED_LAYERS = (SILVER_ORDERS + CUSTOMER_METRICS).replace("FROM order_feed", "FROM of").replace(
+    "FROM customer_feed", "FROM cf")
+
+
+def _remaining(name: str, rel: str) -> str:
+    return (f"SELECT '{name}' AS table_name, CAST(count(*) FILTER (WHERE upper(trim(customer_id, ' ')) IN "
+            f"(SELECT sid FROM subjects)) AS BIGINT) AS remaining_rows, CAST(count(*) AS BIGINT) AS rows_after "
+            f"FROM {rel}")
+
+
+ERASURE_VERIFICATION_SQL = _ERASED + "," + _ERASED_LAYERS + "\n" + " UNION ALL ".join([
+    _remaining("bronze.customers", "cf"), _remaining("bronze.orders", "of"),
+    _remaining("bronze.consent_events", "ce"), _remaining("silver.customers", "silver_customers"),
+    _remaining("silver.orders", "silver_orders"), _remaining("gold.customer_metrics", "customer_metrics"),
+])
