@@ -87,3 +87,21 @@ def bucketed_rank(df: DataFrame, value: str, groups: Sequence[str] = (),
         w = part.orderBy(order_value)
         out = out.withColumn(better_col, (F.rank().over(w) - 1 + F.col("_off")).cast("bigint"))
     return out.drop("_bucket", "_off")
+
+
+def exact_quantile(df: DataFrame, value: str, p: float) -> DataFrame:
+    """One row: the exact ``p`` quantile of ``value``, interpolating linearly
+    between the values at 0-based positions floor(p * (n - 1)) and the next.
+
+    The values are ranked by :func:`bucketed_rank`, so no task holds more
+    than one bucket of them.
+    """
+    vals = df.select(value).filter(F.col(value).isNotNull())
+    n = vals.agg(F.count(F.lit(1)).alias("_n"))
+    ranked = bucketed_rank(vals, value, position_col="_pos").crossJoin(F.broadcast(n))
+    lo = F.floor(F.lit(p) * (F.col("_n") - 1)).cast("long")
+    picked = ranked.filter((F.col("_pos") - 1 == lo) | (F.col("_pos") - 1 == lo + 1))
+    agg = picked.agg(F.min_by(value, "_pos").alias("_lo"), F.max_by(value, "_pos").alias("_hi"),
+                     F.first("_n").alias("_n"))
+    frac = F.lit(p) * (F.col("_n") - 1) - F.floor(F.lit(p) * (F.col("_n") - 1))
+    return agg.select((F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac).alias("quantile"))

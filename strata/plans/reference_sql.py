@@ -611,3 +611,173 @@ ERASURE_VERIFICATION_SQL = _ERASED + "," + _ERASED_LAYERS + "\n" + " UNION ALL "
     _remaining("bronze.consent_events", "ce"), _remaining("silver.customers", "silver_customers"),
     _remaining("silver.orders", "silver_orders"), _remaining("gold.customer_metrics", "customer_metrics"),
 ])
+
+_CUST_COLS = ("customer_id, name, email, phone, signup_date, city, state, extra_info, "
+              "source_file, ingested_at, line_no")
+
+CUSTOMER_CURRENT_STATE_SQL = f"""
+SELECT {_CUST_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id
+                               ORDER BY ingested_at DESC, source_file DESC, line_no DESC) AS rn
+  FROM customer_feed WHERE customer_id IS NOT NULL AND customer_id <> '')
+WHERE rn = 1"""
+
+SCD2 = """
+scd AS (
+  SELECT customer_id, name, email, phone, city, state, signup_date, ingested_at, source_file, line_no,
+         row_number() OVER w AS rn,
+         lag(name) OVER w AS p_name, lag(email) OVER w AS p_email, lag(phone) OVER w AS p_phone,
+         lag(city) OVER w AS p_city, lag(state) OVER w AS p_state
+  FROM customer_feed WHERE customer_id IS NOT NULL AND customer_id <> ''
+  WINDOW w AS (PARTITION BY customer_id ORDER BY ingested_at, source_file, line_no)),
+opened AS (
+  SELECT * FROM scd WHERE rn = 1 OR name IS DISTINCT FROM p_name OR email IS DISTINCT FROM p_email
+     OR phone IS DISTINCT FROM p_phone OR city IS DISTINCT FROM p_city OR state IS DISTINCT FROM p_state),
+history AS (
+  SELECT customer_id, name, email, phone, city, state, signup_date, ingested_at AS effective_from,
+         lead(ingested_at) OVER (PARTITION BY customer_id ORDER BY ingested_at, source_file, line_no)
+           AS effective_to
+  FROM opened)"""
+
+SCD2_HISTORY_SQL = "WITH" + SCD2 + """
+SELECT *, effective_to IS NULL AS is_current FROM history"""
+
+SNAPSHOT_AS_OF_SQL = "WITH" + SCD2 + """
+SELECT * FROM history WHERE effective_from <= TIMESTAMPTZ '2024-01-01 00:00:00+00'
+  AND (effective_to IS NULL OR TIMESTAMPTZ '2024-01-01 00:00:00+00' < effective_to)"""
+
+
+def _snap_sql(name: str, t: str) -> str:
+    return f"""
+{name} AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id
+                                 ORDER BY ingested_at DESC, source_file DESC, line_no DESC) AS rn
+    FROM customer_feed WHERE customer_id IS NOT NULL AND customer_id <> '' AND ingested_at < TIMESTAMPTZ '{t}')
+  WHERE rn = 1 AND upper(trim(customer_id, ' ')) NOT IN (
+    SELECT upper(trim(customer_id, ' ')) FROM privacy_requests
+    WHERE lower(trim(request_type, ' ')) = 'erasure' AND received_at < TIMESTAMPTZ '{t}'))"""
+
+
+CHANGE_CAPTURE_SQL = ("WITH" + _snap_sql("b", "2023-01-01 00:00:00+00") + ","
+                      + _snap_sql("a", "2024-01-01 00:00:00+00") + """
+SELECT coalesce(a.customer_id, b.customer_id) AS customer_id,
+       CASE WHEN b.customer_id IS NULL THEN 'insert' WHEN a.customer_id IS NULL THEN 'delete'
+            ELSE 'update' END AS change_type
+FROM b FULL JOIN a ON a.customer_id = b.customer_id
+WHERE b.customer_id IS NULL OR a.customer_id IS NULL
+   OR a.name IS DISTINCT FROM b.name OR a.email IS DISTINCT FROM b.email OR a.phone IS DISTINCT FROM b.phone
+   OR a.signup_date IS DISTINCT FROM b.signup_date OR a.city IS DISTINCT FROM b.city
+   OR a.state IS DISTINCT FROM b.state OR a.extra_info IS DISTINCT FROM b.extra_info""")
+
+_OCOLS = ("order_id, order_date, customer_id, status, quantity, price, product_sku, notes, channel, "
+          "source_file, ingested_at, line_no")
+
+INCREMENTAL_ORDER_REFRESH_SQL = "WITH" + VALID_ORDERS + f""",
+t0 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id
+                                 ORDER BY ingested_at, source_file, line_no) AS rn
+                      FROM valid_orders WHERE ingested_at < TIMESTAMPTZ '2024-07-01 00:00:00+00') WHERE rn = 1),
+hwm AS (SELECT max(ingested_at) AS m FROM t0),
+inc AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id
+                                  ORDER BY ingested_at DESC, source_file DESC, line_no DESC) AS rn
+                       FROM valid_orders WHERE ingested_at > (SELECT m FROM hwm)
+                          OR (SELECT m FROM hwm) IS NULL) WHERE rn = 1),
+merged AS (SELECT {_OCOLS} FROM t0 WHERE order_id NOT IN (SELECT order_id FROM inc)
+           UNION ALL SELECT {_OCOLS} FROM inc)
+SELECT order_id, order_date, customer_id, lower(trim(status, ' ')) AS status, quantity, price, product_sku,
+       notes, channel, source_file, ingested_at, line_no,
+       CAST(CAST(quantity AS DECIMAL(10,0)) * CAST(price AS DECIMAL(18,2)) AS DOUBLE) AS line_total
+FROM merged"""
+
+_REJECTED = """(order_id IS NULL OR order_id = '' OR customer_id IS NULL OR customer_id = ''
+  OR order_date IS NULL OR quantity IS NULL OR quantity <= 0 OR price IS NULL OR isnan(price) OR price < 0
+  OR order_date > DATE '2025-01-01')"""
+
+BATCH_METRICS_SQL = f"""
+WITH f AS (SELECT *, date_diff('day', order_date, CAST(ingested_at AT TIME ZONE 'UTC' AS DATE)) AS lag FROM order_feed),
+g AS (SELECT source_file, CAST(count(*) AS BIGINT) AS rows_ingested,
+             CAST(count(*) FILTER (WHERE {_REJECTED}) AS BIGINT) AS rows_rejected,
+             count(*) FILTER (WHERE order_id IS NOT NULL AND order_id <> '' AND customer_id IS NOT NULL
+               AND customer_id <> '' AND order_date IS NOT NULL AND status IS NOT NULL AND status <> ''
+               AND quantity IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)
+               AND product_sku IS NOT NULL AND product_sku <> '') AS c,
+             avg(lag) AS avg_lag_days, CAST(max(lag) AS INT) AS max_lag_days
+      FROM f GROUP BY source_file)
+SELECT source_file, rows_ingested, rows_rejected, {pct('c', 'rows_ingested')} AS completeness_pct,
+       avg_lag_days, max_lag_days FROM g"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH f AS (SELECT *, date_diff('day', order_date, CAST(ingested_at AT TIME ZONE 'UTC' AS DATE)) AS lag
+           FROM order_feed WHERE order_date IS NOT NULL AND order_date <= DATE '2025-01-01'),
+g AS (SELECT strftime(order_date, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS total_rows,
+             CAST(count(*) FILTER (WHERE lag > 7) AS BIGINT) AS late_rows, CAST(max(lag) AS INT) AS max_lag_days
+      FROM f GROUP BY 1)
+SELECT month, total_rows, late_rows, {pct('late_rows', 'total_rows')} AS late_pct, max_lag_days FROM g"""
+
+_PUB = (SILVER_ORDERS_BASE + MONTHLY_REVENUE).replace("FROM order_feed", "FROM pub_feed")
+GOLD_RESTATEMENT_SQL = ("WITH pub_feed AS (SELECT * FROM order_feed WHERE ingested_at < TIMESTAMPTZ '2024-07-01 00:00:00+00'),"
+                        + _PUB.replace("silver_orders_base", "p_silver").replace("completed", "p_completed")
+                        .replace("monthly_revenue", "p_monthly").replace("valid_orders", "p_valid")
+                        + "," + SILVER_ORDERS_BASE + MONTHLY_REVENUE + """
+SELECT coalesce(c.month, p.month) AS month, p.revenue AS published_revenue, c.revenue AS current_revenue,
+       CAST(coalesce(p.order_count, 0) AS BIGINT) AS published_orders,
+       CAST(coalesce(c.order_count, 0) AS BIGINT) AS current_orders,
+       CAST(CAST(coalesce(c.revenue, 0) AS DECIMAL(18,2)) - CAST(coalesce(p.revenue, 0) AS DECIMAL(18,2)) AS DOUBLE)
+         AS revenue_delta
+FROM p_monthly p FULL JOIN monthly_revenue c ON p.month = c.month""")
+
+FILE_RECONCILIATION_SQL = "WITH" + SILVER_ORDERS_BASE + """,
+k AS (SELECT source_file, count(*) AS kept FROM silver_orders_base GROUP BY source_file),
+l AS (SELECT source_file, CAST(count(*) AS BIGINT) AS rows_in,
+             CAST(count(*) - count(DISTINCT line_no) AS BIGINT) AS repeated_lines,
+             min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+      FROM order_feed GROUP BY source_file)
+SELECT l.source_file, l.rows_in, CAST(coalesce(k.kept, 0) AS BIGINT) AS rows_kept,
+       CAST(l.rows_in - coalesce(k.kept, 0) AS BIGINT) AS rows_rejected, l.repeated_lines,
+       l.first_ingested_at, l.last_ingested_at
+FROM l LEFT JOIN k USING (source_file)"""
+
+ORDER_REJECTS_SQL = f"""
+WITH r AS (
+  SELECT *, list_filter([
+      CASE WHEN order_id IS NULL OR order_id = '' THEN 'missing_order_id' END,
+      CASE WHEN customer_id IS NULL OR customer_id = '' THEN 'missing_customer_id' END,
+      CASE WHEN order_date IS NULL THEN 'missing_order_date' END,
+      CASE WHEN quantity IS NULL OR quantity <= 0 THEN 'bad_quantity' END,
+      CASE WHEN price IS NULL OR isnan(price) OR price < 0 THEN 'bad_price' END,
+      CASE WHEN order_date IS NULL OR order_date > DATE '2025-01-01' THEN 'future_date' END], lambda x: x IS NOT NULL)
+    AS reasons
+  FROM order_feed),
+d AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at, source_file, line_no) AS rn
+      FROM r WHERE len(reasons) = 0)
+SELECT {_OCOLS}, reasons FROM r WHERE len(reasons) > 0
+UNION ALL SELECT {_OCOLS}, ['duplicate'] FROM d WHERE rn > 1"""
+
+IMPUTE_DEFAULTS_SQL = f"""
+SELECT customer_id, name, email,
+       CASE WHEN phone IS NULL OR phone = '' THEN 'unknown' ELSE phone END AS phone, signup_date,
+       CASE WHEN city IS NULL OR city = '' THEN 'unknown' ELSE city END AS city,
+       CASE WHEN state IS NULL OR state = '' THEN 'unknown' ELSE state END AS state,
+       extra_info, source_file, ingested_at, line_no
+FROM customer_feed"""
+
+BEST_RECORD_CUSTOMERS_SQL = f"""
+WITH k AS (SELECT *, CASE WHEN lower(trim(email, ' ')) <> '' THEN lower(trim(email, ' ')) END AS match_key,
+                  (customer_id IS NOT NULL AND customer_id <> '')::INT + (name IS NOT NULL AND name <> '')::INT
+                  + (email IS NOT NULL AND email <> '')::INT + (phone IS NOT NULL AND phone <> '')::INT
+                  + (signup_date IS NOT NULL)::INT + (city IS NOT NULL AND city <> '')::INT
+                  + (state IS NOT NULL AND state <> '')::INT AS score
+           FROM customer_feed),
+b AS (SELECT *, row_number() OVER (PARTITION BY match_key ORDER BY score DESC, ingested_at, source_file, line_no) AS rn
+      FROM k WHERE match_key IS NOT NULL)
+SELECT {_CUST_COLS}, match_key FROM b WHERE rn = 1
+UNION ALL SELECT {_CUST_COLS}, match_key FROM k WHERE match_key IS NULL"""
+
+CAP_PRICE_OUTLIERS_SQL = "WITH" + SILVER_ORDERS_BASE + """,
+c AS (SELECT quantile_cont(price, 0.99) AS price_cap FROM silver_orders_base)
+SELECT order_id, least(price, price_cap) AS price,
+       CASE WHEN price <= price_cap THEN line_total ELSE quantity * price_cap END AS line_total, price_cap
+FROM silver_orders_base, c"""
+
+STATUS_DISTRIBUTION_SQL = """
+SELECT status, CAST(count(*) AS BIGINT) AS row_count FROM order_feed GROUP BY status"""
