@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 
 log = logging.getLogger("strata")
 
+#: How a NULL field is written to CSV, so that it stays apart from ''.
+NULL_TOKEN = "\\N"
+
 
 def layer_path(root: str, layer: str, table: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{table}"
@@ -61,15 +64,14 @@ def with_row_id(df: DataFrame, name: str = "bronze_layer_id") -> DataFrame:
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write header CSV that keeps NULL apart from '' and spaces intact.
 
-    NULL is written as an empty field and '' as a quoted empty string;
-    fields are quoted and escaped, so commas, quotes and line breaks survive.
+    NULL is written as the token ``\\N`` and '' as a quoted empty string;
+    fields with separators, quotes or line breaks are quoted and escaped.
     Timestamps keep microseconds and their zone offset.
     """
     (df.write.mode(mode)
        .option("header", True)
-       .option("nullValue", None)
+       .option("nullValue", NULL_TOKEN)
        .option("emptyValue", '""')
-       .option("quoteAll", True)
        .option("escape", '"')
        .option("ignoreLeadingWhiteSpace", False)
        .option("ignoreTrailingWhiteSpace", False)
@@ -81,14 +83,15 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read header CSV files, with a declared schema or else inferred types.
 
-    With a schema nothing is inferred; empty unquoted fields are NULL and
-    quoted empty fields are ''.
+    With a schema nothing is inferred; ``\\N`` reads as NULL and a quoted
+    empty field as ''.
     """
     reader = (spark.read.option("header", True)
               .option("multiLine", True)
               .option("escape", '"')
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False)
+              .option("nullValue", NULL_TOKEN)
               .option("emptyValue", "")
               .option("nanValue", "NaN")
               .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
