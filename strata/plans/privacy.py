@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import governance as gov
 from strata.operators.quality import sigma_stats
+from strata.operators.sessions import session_starts
 from strata.plans import retail
 from strata.session import workspace
 from strata.sources.files import read_layer, write_table
@@ -23,6 +24,9 @@ ERASABLE = ("customer_feed", "order_feed", "consent_events")
 RUN_TIME = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 RETENTION_AS_OF = dt.date(2025, 6, 30)
 
+#: Inactivity that ends an access session; a gap of exactly this stays in it.
+SESSION_GAP_SECONDS = 30 * 60
+
 
 def _requests(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "privacy_requests")
@@ -242,3 +246,19 @@ def access_audit(spark: SparkSession, root: str) -> DataFrame:
     flagged = per_user.crossJoin(F.broadcast(stats.select("threshold")))
     return flagged.select("user_id", "total_events", "pii_reads", "failed_attempts", "deletions",
                           F.coalesce(F.col("pii_reads") > F.col("threshold"), F.lit(False)).alias("unusual_pii"))
+
+
+def access_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's access events grouped into sessions split by 30 idle minutes.
+
+    One row per session with its first and last event time, events, PII
+    reads and failed attempts. Sessions are found without windowing a whole
+    user at once, and the per-session counts are combined in every task
+    before the shuffle, so a busy service account does not load one task.
+    """
+    tagged = session_starts(access_events(spark, root), ["user_id"], "event_ts", SESSION_GAP_SECONDS)
+    return tagged.groupBy("user_id", "session_start").agg(
+        F.max("event_ts").alias("session_end"),
+        F.count(F.lit(1)).cast("bigint").alias("events"),
+        F.count_if("is_pii_read").cast("bigint").alias("pii_reads"),
+        F.count_if(~F.col("succeeded")).cast("bigint").alias("failed"))

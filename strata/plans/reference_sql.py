@@ -591,6 +591,22 @@ s AS (SELECT avg(pii_reads) AS m, stddev_samp(pii_reads) AS sd FROM u)
 SELECT u.*, coalesce(s.sd IS NOT NULL AND s.sd <> 0 AND u.pii_reads > s.m + 3 * s.sd, false) AS unusual_pii
 FROM u, s"""
 
+ACCESS_SESSIONS_SQL = """
+WITH ev AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id) AS rn FROM access_log) WHERE rn = 1),
+pii AS (SELECT table_name, list(column_name) AS cols FROM column_policies WHERE is_pii GROUP BY table_name),
+f AS (SELECT ev.user_id, ev.event_ts, ev.succeeded,
+             coalesce(ev.succeeded AND lower(ev.action) IN ('read', 'export')
+                      AND len(list_intersect(ev.columns_read, pii.cols)) > 0, false) AS is_pii
+      FROM ev LEFT JOIN pii USING (table_name)),
+g AS (SELECT *, lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts) AS prev FROM f),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR event_ts - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+                OVER (PARTITION BY user_id ORDER BY event_ts ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT user_id, min(event_ts) AS session_start, max(event_ts) AS session_end,
+       CAST(count(*) AS BIGINT) AS events,
+       CAST(count(*) FILTER (WHERE is_pii) AS BIGINT) AS pii_reads,
+       CAST(count(*) FILTER (WHERE NOT succeeded) AS BIGINT) AS failed
+FROM s GROUP BY user_id, sid"""
+
 _ERASED = "WITH" + _SUBJECTS.format(kind="erasure") + """,
 cf AS (SELECT * FROM customer_feed WHERE customer_id IS NULL OR upper(trim(customer_id, ' ')) NOT IN (SELECT sid FROM subjects)),
 of AS (SELECT * FROM order_feed WHERE customer_id IS NULL OR upper(trim(customer_id, ' ')) NOT IN (SELECT sid FROM subjects)),

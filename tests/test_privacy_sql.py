@@ -18,6 +18,7 @@ CASES = [
     ("pii_scan", p.pii_scan, ref.PII_SCAN_SQL),
     ("role_view", p.role_view, ref.ROLE_VIEW_SQL),
     ("access_audit", p.access_audit, ref.ACCESS_AUDIT_SQL),
+    ("access_sessions", p.access_sessions, ref.ACCESS_SESSIONS_SQL),
 ]
 
 
