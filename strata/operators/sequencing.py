@@ -105,3 +105,20 @@ def exact_quantile(df: DataFrame, value: str, p: float) -> DataFrame:
                      F.first("_n").alias("_n"))
     frac = F.lit(p) * (F.col("_n") - 1) - F.floor(F.lit(p) * (F.col("_n") - 1))
     return agg.select((F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac).alias("quantile"))
+
+
+def count_beyond(df: DataFrame, value: str, descending: bool = False,
+                 out_col: str = "_beyond") -> DataFrame:
+    """Add, per row, the number of rows with a strictly smaller ``value``
+    (strictly larger when ``descending``).
+
+    Counts are taken per distinct value and accumulated in one task, so use
+    this only where the value has a bounded number of distinct values, such
+    as a day count or an order count (at most sqrt(2 x orders) of them);
+    :func:`bucketed_rank` serves unbounded ones.
+    """
+    per_value = df.groupBy(value).agg(F.count(F.lit(1)).alias("_c"))
+    order = F.col(value).desc() if descending else F.col(value).asc()
+    before = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_value.select(value, F.coalesce(F.sum("_c").over(before), F.lit(0)).cast("bigint").alias(out_col))
+    return df.join(offsets, value, "left")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import line_total_expr, month_of, normalized, pct_half_up
 from strata.operators.cleaning import first_per_key
-from strata.operators.sequencing import bucketed_rank, number_within
+from strata.operators.sequencing import bucketed_rank, count_beyond, number_within
 from strata.plans import retail
 from strata.sources.tables import read_table
 
@@ -55,9 +55,12 @@ def rfm_scores(spark: SparkSession, root: str, as_of: dt.date = CUTOFF) -> DataF
         F.datediff(F.lit(as_of), F.col("last_order_date")).cast("int").alias("recency_days"),
         F.col("order_count").alias("frequency"),
         F.col("spent_exact").cast("double").alias("monetary"))
-    ranked = bucketed_rank(base, "frequency", better_col="_f_below")
+    # Three exact ranks each scan the customer table several times; write it
+    # once to the shared checkpoint folder instead of re-cleaning the feed.
+    base = base.checkpoint()
+    ranked = count_beyond(base, "frequency", out_col="_f_below")
+    ranked = count_beyond(ranked, "recency_days", descending=True, out_col="_r_above")
     ranked = bucketed_rank(ranked, "monetary", better_col="_m_below")
-    ranked = bucketed_rank(ranked, "recency_days", descending=True, better_col="_r_above")
     n = base.agg(F.count(F.lit(1)).alias("_n"))
     scored = ranked.crossJoin(F.broadcast(n))
 
