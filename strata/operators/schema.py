@@ -89,7 +89,7 @@ def _fits(c: Column) -> dict[str, Column]:
         "bigint": int_text & c.try_cast("bigint").isNotNull(),
         "double": (c.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$") | (c == "NaN"))
         & c.try_cast("double").isNotNull(),
-        "date": c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(c, F.lit("yyyy-MM-dd")).isNotNull(),
+        "date": c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(c, "yyyy-MM-dd").isNotNull(),
         "timestamp": c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$")
         & c.try_cast("timestamp").isNotNull(),
     }
