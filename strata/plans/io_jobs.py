@@ -40,6 +40,10 @@ def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return read_csv(spark, path, ORDER_FEED_SCHEMA)
 
 
+#: Lines of one export that a single write task takes on.
+ROWS_PER_WRITE_TASK = 1_000_000
+
+
 def with_batch_columns(df: DataFrame) -> DataFrame:
     """Bronze partition columns: UTC ingestion date and the batch (file)."""
     return df.withColumns({"ingestion_date": utc_date("ingested_at"), "batch_id": F.col("source_file")})
@@ -51,7 +55,8 @@ def append_orders(df: DataFrame, path: str) -> None:
     Each batch lands in its own (ingestion_date, batch_id) partitions and
     a replayed batch replaces them, so replays add nothing.
     """
-    append_batch(with_batch_columns(df), path, ["ingestion_date", "batch_id"])
+    chunk = F.floor(F.col("line_no") / F.lit(ROWS_PER_WRITE_TASK))
+    append_batch(with_batch_columns(df), path, ["ingestion_date", "batch_id"], chunk=chunk)
 
 
 def read_batches(spark: SparkSession, paths: list[str]) -> DataFrame:

@@ -104,12 +104,17 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return reader.csv(path)
 
 
-def append_batch(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def append_batch(df: DataFrame, path: str, partition_by: Sequence[str],
+                 chunk: Column | None = None) -> None:
     """Append a batch into its own partitions, replacing them if they exist.
 
     Dynamic partition overwrite rewrites only the partitions the batch
-    holds, so replaying a batch adds nothing and other batches stay.
+    holds, so replaying a batch adds nothing and other batches stay. Rows
+    are first gathered by partition, and by ``chunk`` within one, so each
+    task writes whole partitions (or whole chunks of a large one) instead
+    of every task writing a small file into every partition.
     """
+    df = df.repartition(*partition_by, *([chunk] if chunk is not None else []))
     (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
