@@ -797,3 +797,26 @@ FROM silver_orders_base, c"""
 
 STATUS_DISTRIBUTION_SQL = """
 SELECT status, CAST(count(*) AS BIGINT) AS row_count FROM order_feed GROUP BY status"""
+
+
+#: The order feed read back from CSV: exactly the input rows.
+CSV_ROUND_TRIP_SQL = "SELECT * FROM order_feed"
+
+#: A clustered rewrite holds exactly the Silver orders.
+CLUSTERED_WRITE_SQL = SILVER_ORDERS_SQL
+
+
+def _count_of(layer: str, table: str, sql: str) -> str:
+    return (f"SELECT '{layer}' AS layer, '{table}' AS table_name, CAST(count(*) AS BIGINT) AS row_count "
+            f"FROM ({sql})")
+
+
+LAYERED_REFRESH_SQL = " UNION ALL ".join([
+    _count_of("bronze", "customers", "SELECT * FROM customer_feed"),
+    _count_of("bronze", "orders", "SELECT * FROM order_feed"),
+    _count_of("silver", "customers", SILVER_CUSTOMERS_SQL),
+    _count_of("silver", "orders", SILVER_ORDERS_SQL),
+    _count_of("gold", "monthly_revenue", GOLD_MONTHLY_REVENUE_SQL),
+    _count_of("gold", "customer_metrics", GOLD_CUSTOMER_METRICS_SQL),
+    _count_of("gold", "repeat_customer_rate", GOLD_REPEAT_CUSTOMER_RATE_SQL),
+])

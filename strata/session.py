@@ -17,6 +17,14 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+#: For streams whose state grows with the data (first arrivals per order,
+#: distinct lines per day), keep state in RocksDB on local disk rather than
+#: on the JVM heap. Set before a stream first starts; a checkpoint keeps it.
+LARGE_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   checkpoint_dir: str | None = None, **conf: str) -> SparkSession:

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from strata.plans import io_jobs, retail
+from strata.plans import reference_sql as ref
 from strata.sources.files import read_layer
 from strata.sources.tables import read_table
 
@@ -77,3 +78,9 @@ def test_layered_refresh_counts(spark, sf01, tmp_path):
     assert first == again and len(first) == 7
     assert first[("bronze", "orders")] == read_table(spark, sf01, "order_feed").count()
     assert first[("bronze", "customers")] == read_table(spark, sf01, "customer_feed").count()
+
+
+def test_io_jobs_match_sql(spark, sf01, compare):
+    compare(io_jobs.csv_round_trip(spark, sf01), ref.CSV_ROUND_TRIP_SQL)
+    compare(io_jobs.clustered_orders(spark, sf01), ref.CLUSTERED_WRITE_SQL)
+    compare(io_jobs.layered_refresh(spark, sf01), ref.LAYERED_REFRESH_SQL)
