@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,11 +47,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Written tables and checkpoints go here so that they survive the loss of
-    an executor. The setting is read, never invented.
+    an executor. On a cluster the setting is read, never invented. A
+    session with a local master and no setting, such as a test, gets a new
+    folder of its own under the system temporary folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
+    if not configured and spark.sparkContext.master.startswith("local"):
+        configured = tempfile.mkdtemp(prefix="strata-")
+        spark.sparkContext.setCheckpointDir(configured)
+        configured = spark.sparkContext.getCheckpointDir() or configured
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
