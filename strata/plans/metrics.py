@@ -316,3 +316,55 @@ def table_preview(spark: SparkSession, root: str, n: int = 20,
     silver = retail.silver_orders_base(read_table(spark, root, "order_feed"))
     return silver.select(*cols).orderBy("order_id").limit(n)
 
+
+
+def segment_migration(spark: SparkSession, root: str) -> DataFrame:
+    """Customers moving between segments, per month.
+
+    A customer's segment at the end of a month follows their completed
+    orders so far (the Gold segment tiers). Each month counts the customers
+    whose segment changed in it, by old and new segment; ``from_segment``
+    is NULL for customers placing their first completed order. Orders are
+    first reduced to (customer, month), so the running count per customer
+    windows over months, never over a customer's orders.
+    """
+    per_month = _completed(spark, root).groupBy("customer_id", "month").agg(
+        F.count(F.lit(1)).alias("_n"))
+    upto = Window.partitionBy("customer_id").orderBy("month").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    running = per_month.withColumn("_after", F.sum("_n").over(upto))
+    before = F.col("_after") - F.col("_n")
+    moves = running.select(
+        "month",
+        F.when(before > 0, retail.segment_of(before)).alias("from_segment"),
+        retail.segment_of(F.col("_after")).alias("to_segment"))
+    changed = moves.filter(~F.col("from_segment").eqNullSafe(F.col("to_segment")))
+    return changed.groupBy("month", "from_segment", "to_segment").agg(
+        F.count(F.lit(1)).cast("bigint").alias("customers"))
+
+
+#: Windows after a customer's first completed order, in days.
+VALUE_WINDOWS = (90, 365)
+
+
+def customer_lifetime_value(spark: SparkSession, root: str, windows=VALUE_WINDOWS) -> DataFrame:
+    """Per customer: completed orders and revenue to date and within the
+    first N days after their first completed order (day 0 to N - 1).
+
+    Orders are reduced to (customer, day) before the first order date is
+    joined back, so each customer brings at most one row per day to the
+    join and the reseller account does not skew it.
+    """
+    per_day = _completed(spark, root).groupBy("customer_id", "order_date").agg(
+        retail.money_sum().alias("_rev"), F.count(F.lit(1)).alias("_n"))
+    first = per_day.groupBy("customer_id").agg(F.min("order_date").alias("first_order_date"))
+    joined = per_day.join(first, "customer_id")
+    age = F.datediff("order_date", "first_order_date")
+    aggs = [F.sum("_n").cast("bigint").alias("orders_to_date"),
+            F.sum("_rev").cast("double").alias("revenue_to_date")]
+    for days in windows:
+        inside = age < F.lit(days)
+        aggs += [F.coalesce(F.sum(F.when(inside, F.col("_n"))), F.lit(0)).cast("bigint").alias(f"orders_first_{days}d"),
+                 F.coalesce(F.sum(F.when(inside, F.col("_rev"))), F.lit(0)).cast("double")
+                 .alias(f"revenue_first_{days}d")]
+    return joined.groupBy("customer_id", "first_order_date").agg(*aggs)

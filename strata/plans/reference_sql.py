@@ -820,3 +820,37 @@ LAYERED_REFRESH_SQL = " UNION ALL ".join([
     _count_of("gold", "customer_metrics", GOLD_CUSTOMER_METRICS_SQL),
     _count_of("gold", "repeat_customer_rate", GOLD_REPEAT_CUSTOMER_RATE_SQL),
 ])
+
+
+def _segment_sql(n: str) -> str:
+    return (f"CASE WHEN {n} >= 5 THEN 'VIP' WHEN {n} >= 3 THEN 'Regular' "
+            f"WHEN {n} = 2 THEN 'Repeat' ELSE 'One-time' END")
+
+
+SEGMENT_MIGRATION_SQL = _BASE + f""",
+cm AS (SELECT customer_id, month, count(*) AS n FROM completed GROUP BY customer_id, month),
+run AS (SELECT month, n, sum(n) OVER (PARTITION BY customer_id ORDER BY month
+                                      ROWS UNBOUNDED PRECEDING) AS after_n FROM cm),
+moves AS (SELECT month,
+                 CASE WHEN after_n - n > 0 THEN {_segment_sql('after_n - n')} END AS from_segment,
+                 {_segment_sql('after_n')} AS to_segment FROM run)
+SELECT month, from_segment, to_segment, CAST(count(*) AS BIGINT) AS customers
+FROM moves WHERE from_segment IS DISTINCT FROM to_segment
+GROUP BY month, from_segment, to_segment"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = _BASE + """,
+d AS (SELECT customer_id, order_date, sum(CAST(line_total AS DECIMAL(18,2))) AS rev, count(*) AS n
+      FROM completed GROUP BY customer_id, order_date),
+f AS (SELECT customer_id, min(order_date) AS first_order_date FROM d GROUP BY customer_id)
+SELECT d.customer_id, f.first_order_date,
+       CAST(sum(n) AS BIGINT) AS orders_to_date, CAST(sum(rev) AS DOUBLE) AS revenue_to_date,
+       CAST(coalesce(sum(n) FILTER (WHERE date_diff('day', f.first_order_date, d.order_date) < 90), 0) AS BIGINT)
+         AS orders_first_90d,
+       CAST(coalesce(sum(rev) FILTER (WHERE date_diff('day', f.first_order_date, d.order_date) < 90), 0) AS DOUBLE)
+         AS revenue_first_90d,
+       CAST(coalesce(sum(n) FILTER (WHERE date_diff('day', f.first_order_date, d.order_date) < 365), 0) AS BIGINT)
+         AS orders_first_365d,
+       CAST(coalesce(sum(rev) FILTER (WHERE date_diff('day', f.first_order_date, d.order_date) < 365), 0) AS DOUBLE)
+         AS revenue_first_365d
+FROM d JOIN f USING (customer_id)
+GROUP BY d.customer_id, f.first_order_date"""

@@ -8,6 +8,8 @@ from strata.plans import reference_sql as ref
 CASES = [
     ("cohort_retention", m.cohort_retention, ref.COHORT_RETENTION_SQL),
     ("rfm_scores", m.rfm_scores, ref.RFM_SCORES_SQL),
+    ("segment_migration", m.segment_migration, ref.SEGMENT_MIGRATION_SQL),
+    ("customer_lifetime_value", m.customer_lifetime_value, ref.CUSTOMER_LIFETIME_VALUE_SQL),
     ("monthly_revenue_by_state", m.monthly_revenue_by_state, ref.MONTHLY_REVENUE_BY_STATE_SQL),
     ("category_monthly_revenue", m.category_monthly_revenue, ref.CATEGORY_MONTHLY_REVENUE_SQL),
     ("month_over_month_growth", m.month_over_month_growth, ref.MONTH_OVER_MONTH_GROWTH_SQL),
