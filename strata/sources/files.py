@@ -61,6 +61,27 @@ def with_row_id(df: DataFrame, name: str = "bronze_layer_id") -> DataFrame:
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
+def with_lineage(df: DataFrame, ingested_at, source_file: str | None = None) -> DataFrame:
+    """Stamp freshly read export rows for Bronze.
+
+    Adds ``ingestion_timestamp`` (the given instant), ``source_file`` (the
+    base name of the file each row came from, or ``source_file`` when the
+    rows did not come from files), ``source_offset`` (the start of the
+    file split that held the row, which orders rows of one file by arrival
+    together with the id) and a unique ``bronze_layer_id``. Call it on the
+    DataFrame a file reader returned, before other steps, so that Spark's
+    file metadata is still at hand.
+    """
+    stamped = {"ingestion_timestamp": F.lit(ingested_at).cast("timestamp")}
+    if source_file is None:
+        stamped["source_file"] = F.col("_metadata.file_name")
+        stamped["source_offset"] = F.col("_metadata.file_block_start")
+    else:
+        stamped["source_file"] = F.lit(source_file)
+        stamped["source_offset"] = F.lit(0).cast("bigint")
+    return with_row_id(df.withColumns(stamped))
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write header CSV that keeps NULL apart from '' and spaces intact.
 

@@ -84,3 +84,24 @@ def test_io_jobs_match_sql(spark, sf01, compare):
     compare(io_jobs.csv_round_trip(spark, sf01), ref.CSV_ROUND_TRIP_SQL)
     compare(io_jobs.clustered_orders(spark, sf01), ref.CLUSTERED_WRITE_SQL)
     compare(io_jobs.layered_refresh(spark, sf01), ref.LAYERED_REFRESH_SQL)
+
+
+def test_csv_ingest_with_lineage(spark, tmp_path):
+    import datetime as dt
+
+    from strata.sources.files import read_csv, with_lineage, write_csv
+    # Made-up export rows for the test.
+    rows = [("O1", "C1", " complete"), ("O2", None, ""), ("O3", "C3", "a,b\nc")]
+    src = spark.createDataFrame(rows, "order_id string, customer_id string, status string")
+    path = str(tmp_path / "orders_20240101_000")
+    write_csv(src.coalesce(1), path)
+    at = dt.datetime(2024, 1, 2, 3, 4, 5, tzinfo=dt.timezone.utc)
+    read = read_csv(spark, path, src.schema)
+    stamped = with_lineage(read, at)
+    got = stamped.collect()
+    assert sorted((r["order_id"], r["customer_id"], r["status"]) for r in got) == sorted(rows)
+    assert len({r["bronze_layer_id"] for r in got}) == 3
+    assert all(r["source_file"].startswith("part-") and r["source_file"].endswith(".csv") for r in got)
+    assert {r["ingestion_timestamp"].replace(tzinfo=None) for r in got} == {at.replace(tzinfo=None)}
+    named = with_lineage(read, at, source_file="orders_20240101_000.csv").select("source_file").distinct()
+    assert [r[0] for r in named.collect()] == ["orders_20240101_000.csv"]
