@@ -45,11 +45,16 @@ def normalize_text(df: DataFrame, cols: Iterable[str]) -> DataFrame:
 
 
 def apply_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Keep the rows that pass every rule."""
-    cond = F.lit(True)
+    """Keep the rows that pass every rule.
+
+    A rule that is NULL on a row fails it: a filter keeps only rows whose
+    condition is true. The rules are given to the filter as they are, so
+    comparisons on plain columns reach the Parquet scan as pushed filters.
+    """
+    cond = None
     for r in rules:
-        cond = cond & F.coalesce(r.passes, F.lit(False))
-    return df.filter(cond)
+        cond = r.passes if cond is None else cond & r.passes
+    return df if cond is None else df.filter(cond)
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
