@@ -80,20 +80,32 @@ def rejected_rows(df: DataFrame, rules: Sequence[Rule], keys: Sequence[str],
 
     Rows failing a rule list all the rules they fail, in rule order. A row
     passing every rule is a duplicate when an earlier passing row in
-    ``order`` has the same key. Kept rows plus rejected rows equal the input.
+    ``order`` has the same key; of identical copies of the kept line, all
+    but one are duplicates. Kept rows plus rejected rows equal the input.
+
+    No step gathers all rows of one key: the kept row per key is chosen
+    with a per-task limit before the shuffle, the other rows meet it in a
+    join that adaptive execution splits when a key is hot, and only copies
+    of the kept line read by the same input task are numbered together.
     """
     failed = F.array_compact(F.array(*[F.when(r.failed(), F.lit(r.name)) for r in rules]))
-    flagged = df.withColumn("reasons", failed)
+    flagged = df.withColumns({"reasons": failed, "_split": F.spark_partition_id()})
     passing = F.size("reasons") == 0
-    # Failing rows need no position; spreading them over their own line
-    # identity keeps, say, all NULL keys from landing in one task.
-    spread = [F.when(~passing, F.col(c)) for c in line_cols]
-    w = Window.partitionBy(passing, *[F.when(passing, F.col(k)) for k in keys], *spread).orderBy(*order)
-    pos = F.row_number().over(w)
-    out = flagged.withColumn(
-        "reasons",
-        F.when(passing & (pos > 1), F.array(F.lit(duplicate_reason))).otherwise(F.col("reasons")))
-    return out.filter(F.size("reasons") > 0)
+    failing = flagged.filter(~passing)
+    ok = flagged.filter(passing)
+    first = first_per_key(ok, keys, [*order, F.col("_split").asc()])
+    first = first.select(*keys, *[F.col(c).alias(f"_kept_{c}") for c in (*line_cols, "_split")])
+    matched = ok.join(first, list(keys), "inner")
+    same_line = F.lit(True)
+    for c in (*line_cols, "_split"):
+        same_line = same_line & F.col(c).eqNullSafe(F.col(f"_kept_{c}"))
+    others = matched.filter(~same_line)
+    copies = matched.filter(same_line)
+    copy_no = F.row_number().over(Window.partitionBy(*keys, *line_cols, "_split").orderBy(*order))
+    extra = copies.withColumn("_copy", copy_no).filter(F.col("_copy") > 1).drop("_copy")
+    duplicates = others.unionByName(extra).withColumn("reasons", F.array(F.lit(duplicate_reason)))
+    columns = [*df.columns, "reasons"]
+    return failing.select(*columns).unionByName(duplicates.select(*columns))
 
 
 def impute_defaults(df: DataFrame, defaults: dict[str, str]) -> DataFrame:
