@@ -53,8 +53,15 @@ def customer_current_state(spark: SparkSession, root: str, split: dt.datetime =
 
 
 def scd2_frame(customer_feed: DataFrame) -> DataFrame:
+    """Type-2 versions of each customer id from the feed.
+
+    Repeated deliveries of a line are exact copies and open no version, so
+    they are dropped first; the aggregate that drops them combines copies
+    within each task, and only distinct lines reach the per-customer window.
+    """
     keyed = customer_feed.filter(is_present(customer_feed, "customer_id"))
-    return history.scd2(keyed, "customer_id", TRACKED, ARRIVAL, "ingested_at", carry=("signup_date",))
+    lines = keyed.dropDuplicates(["customer_id", "source_file", "line_no"])
+    return history.scd2(lines, "customer_id", TRACKED, ARRIVAL, "ingested_at", carry=("signup_date",))
 
 
 def scd2_history(spark: SparkSession, root: str) -> DataFrame:
