@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import (
-    ARRIVAL, arrival_order, is_missing, is_present, normalized, pct_half_up, utc_date,
+    ARRIVAL, arrival_order, is_missing, is_present, normalized, pct_half_up, utc_date, utc_month,
 )
 from strata.operators import cleaning, history
 from strata.operators.governance import subject_key
@@ -158,6 +158,20 @@ def late_arrivals(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
                       pct_half_up(F.col("late_rows"), F.col("total_rows")).alias("late_pct"), "max_lag_days")
 
 
+def late_revenue_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Per export file and order month, the completed Silver orders that the
+    file delivered after that month had ended, and their exact revenue.
+
+    These are the rows by which a file restates months already reported.
+    Only first arrivals count, as in Silver, so a resend adds nothing.
+    """
+    completed = retail.completed_orders(retail.silver_orders_base(read_table(spark, root, "order_feed")))
+    late = completed.filter(utc_month("ingested_at") > F.col("month"))
+    return late.groupBy("source_file", "month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("late_orders"),
+        retail.money_sum().cast("double").alias("late_revenue"))
+
+
 def _monthly_exact(feed: DataFrame) -> DataFrame:
     completed = retail.completed_orders(retail.silver_orders_base(feed))
     return retail.gold_monthly_revenue(completed)

@@ -262,3 +262,25 @@ def access_sessions(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("events"),
         F.count_if("is_pii_read").cast("bigint").alias("pii_reads"),
         F.count_if(~F.col("succeeded")).cast("bigint").alias("failed"))
+
+
+def consent_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Preference events of one customer and channel, recorded in the same
+    second, that give opposite answers, with the answer that stands.
+
+    One row per such (customer, channel, second): the events, opt-ins and
+    opt-outs in it, and the resolved preference by the rule of the current
+    consent state (latest instant first, an opt-out at a tie). Events are
+    combined per group in each task before the shuffle.
+    """
+    events = read_table(spark, root, "consent_events")
+    pref = events.withColumn("_pref", gov.normalized_preference()).filter(F.col("_pref").isNotNull())
+    second = F.date_trunc("second", F.col("recorded_at"))
+    grouped = pref.groupBy("customer_id", "channel", second.alias("recorded_second")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("events"),
+        F.count_if(F.col("_pref") == "opt_in").cast("bigint").alias("opt_ins"),
+        F.count_if(F.col("_pref") == "opt_out").cast("bigint").alias("opt_outs"),
+        F.count_distinct("_pref").alias("_answers"),
+        F.max_by("_pref", F.struct(F.col("recorded_at"), F.col("_pref") == "opt_out"))
+        .alias("resolved_preference"))
+    return grouped.filter(F.col("_answers") > 1).drop("_answers")

@@ -854,3 +854,21 @@ SELECT d.customer_id, f.first_order_date,
          AS revenue_first_365d
 FROM d JOIN f USING (customer_id)
 GROUP BY d.customer_id, f.first_order_date"""
+
+
+LATE_REVENUE_BY_FILE_SQL = _BASE + """
+SELECT source_file, month, CAST(count(*) AS BIGINT) AS late_orders,
+       CAST(sum(CAST(line_total AS DECIMAL(18,2))) AS DOUBLE) AS late_revenue
+FROM completed WHERE strftime(timezone('UTC', ingested_at), '%Y-%m') > month
+GROUP BY source_file, month"""
+
+CONSENT_CONFLICTS_SQL = f"""
+WITH p AS (SELECT customer_id, channel, recorded_at, date_trunc('second', recorded_at) AS recorded_second,
+                  {_PREF} AS pref
+           FROM consent_events WHERE preference IS NOT NULL)
+SELECT customer_id, channel, recorded_second, CAST(count(*) AS BIGINT) AS events,
+       CAST(count(*) FILTER (WHERE pref = 'opt_in') AS BIGINT) AS opt_ins,
+       CAST(count(*) FILTER (WHERE pref = 'opt_out') AS BIGINT) AS opt_outs,
+       arg_max(pref, (epoch_us(recorded_at), CASE WHEN pref = 'opt_out' THEN 1 ELSE 0 END)) AS resolved_preference
+FROM p GROUP BY customer_id, channel, recorded_second
+HAVING count(DISTINCT pref) > 1"""

@@ -13,6 +13,7 @@ CASES = [
     ("incremental_order_refresh", f.incremental_order_refresh, ref.INCREMENTAL_ORDER_REFRESH_SQL),
     ("batch_metrics", f.batch_metrics, ref.BATCH_METRICS_SQL),
     ("late_arrivals", f.late_arrivals, ref.LATE_ARRIVALS_SQL),
+    ("late_revenue_by_file", f.late_revenue_by_file, ref.LATE_REVENUE_BY_FILE_SQL),
     ("gold_restatement", f.gold_restatement, ref.GOLD_RESTATEMENT_SQL),
     ("file_reconciliation", f.file_reconciliation, ref.FILE_RECONCILIATION_SQL),
     ("order_rejects", f.order_rejects, ref.ORDER_REJECTS_SQL),
