@@ -7,7 +7,8 @@ operators split the work instead:
 
 * :func:`number_within` numbers rows per key in (day, tiebreak) order from
   per-(key, day) counts. Only the small per-day table is windowed by key;
-  the rows themselves are windowed by (key, day).
+  the rows themselves are windowed by (key, day), or by finer parts of a
+  day that follow the tiebreak order.
 * :func:`bucketed_rank` ranks rows by a value over the whole table, or per
   group from a bounded set, by cutting the value range into buckets at
   approximate quantiles. Bucket offsets come from a tiny table; each bucket
@@ -24,29 +25,43 @@ from pyspark.sql import functions as F
 
 def number_within(df: DataFrame, key: str, day: str, tiebreak: Sequence[str],
                   amount: str | None = None, number_col: str = "order_number",
-                  running_col: str | None = None) -> DataFrame:
+                  running_col: str | None = None, split_by: Column | None = None) -> DataFrame:
     """Number each key's rows from 1 by (day, *tiebreak); optionally add the
     running exact sum of ``amount`` in the same order.
 
-    ``amount`` must be a cent amount; sums are exact decimals.
+    Rows are numbered in windows of (key, day), or of (key, day, part) with
+    ``split_by``: an expression that never decreases along ``tiebreak``,
+    such as a fixed-length prefix of the first tiebreak column, so that one
+    key's busy day is spread over several tasks. Offsets come from counts
+    per (key, day) windowed by key, and per (key, day, part) windowed by
+    (key, day); both tables are small. ``amount`` must be a cent amount;
+    sums are exact decimals.
     """
+    part = F.coalesce(split_by.cast("string"), F.lit("")) if split_by is not None else F.lit("")
+    df = df.withColumn("_part", part)
     aggs = [F.count(F.lit(1)).alias("_n")]
     if amount:
         aggs.append(F.sum(F.col(amount).cast("decimal(18,2)")).alias("_s"))
-    per_day = df.groupBy(key, day).agg(*aggs)
-    before = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select(
-        key, day,
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
-        *([F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_s_before")] if amount else []))
-    within = Window.partitionBy(key, day).orderBy(*tiebreak)
-    out = df.join(offsets, [key, day], "inner")
+    sums = ["_n", *(["_s"] if amount else [])]
+    per_part = df.groupBy(key, day, "_part").agg(*aggs)
+    per_day = per_part.groupBy(key, day).agg(*[F.sum(c).alias(c) for c in sums])
+    days_before = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    parts_before = Window.partitionBy(key, day).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    day_offsets = per_day.select(key, day, *[F.coalesce(F.sum(c).over(days_before), F.lit(0)).alias(f"{c}_d")
+                                             for c in sums])
+    part_offsets = per_part.select(key, day, "_part",
+                                   *[F.coalesce(F.sum(c).over(parts_before), F.lit(0)).alias(f"{c}_p")
+                                     for c in sums])
+    offsets = part_offsets.join(day_offsets, [key, day]).select(
+        key, day, "_part", *[(F.col(f"{c}_d") + F.col(f"{c}_p")).alias(f"{c}_before") for c in sums])
+    within = Window.partitionBy(key, day, "_part").orderBy(*tiebreak)
+    out = df.join(offsets, [key, day, "_part"], "inner")
     out = out.withColumn(number_col, (F.row_number().over(within) + F.col("_n_before")).cast("int"))
     if amount and running_col:
         upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         running = F.sum(F.col(amount).cast("decimal(18,2)")).over(upto) + F.col("_s_before")
         out = out.withColumn(running_col, running.cast("double"))
-    return out.drop("_n_before", *(["_s_before"] if amount else []))
+    return out.drop("_part", *[f"{c}_before" for c in sums])
 
 
 def _bucket_of(value: Column, descending: bool) -> Column:
@@ -110,14 +125,15 @@ def exact_quantile(df: DataFrame, value: str, p: float) -> DataFrame:
 def count_beyond(df: DataFrame, value: str, descending: bool = False,
                  out_col: str = "_beyond") -> DataFrame:
     """Add, per row, the number of rows with a strictly smaller ``value``
-    (strictly larger when ``descending``).
+    (strictly larger when ``descending``); NULL values are not compared and
+    get NULL.
 
     Counts are taken per distinct value and accumulated in one task, so use
     this only where the value has a bounded number of distinct values, such
     as a day count or an order count (at most sqrt(2 x orders) of them);
     :func:`bucketed_rank` serves unbounded ones.
     """
-    per_value = df.groupBy(value).agg(F.count(F.lit(1)).alias("_c"))
+    per_value = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_c"))
     order = F.col(value).desc() if descending else F.col(value).asc()
     before = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_value.select(value, F.coalesce(F.sum("_c").over(before), F.lit(0)).cast("bigint").alias(out_col))

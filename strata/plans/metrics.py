@@ -21,6 +21,15 @@ from strata.sources.tables import read_table
 
 CUTOFF = retail.CUTOFF
 
+#: Order ids sort as text. Numbering one customer's day in parts of this
+#: many leading characters keeps a reseller's busy day out of a single
+#: task; for ids of an 'O' and 13 digits, a part holds up to 1,000 ids.
+ORDER_ID_PART_PREFIX = 11
+
+
+def _order_id_part() -> F.Column:
+    return F.substring("order_id", 1, ORDER_ID_PART_PREFIX)
+
 
 def _feeds(spark: SparkSession, root: str):
     return read_table(spark, root, "order_feed"), read_table(spark, root, "customer_feed")
@@ -249,7 +258,8 @@ def customer_churn(spark: SparkSession, root: str, as_of: dt.date = CUTOFF, days
 
 def order_sequence(spark: SparkSession, root: str) -> DataFrame:
     """Each customer's completed orders numbered by (order_date, order_id)."""
-    numbered = number_within(_completed(spark, root), "customer_id", "order_date", ["order_id"])
+    numbered = number_within(_completed(spark, root), "customer_id", "order_date", ["order_id"],
+                             split_by=_order_id_part())
     return numbered.select("order_id", "customer_id", "order_date", "order_number",
                            (F.col("order_number") > 1).cast("int").alias("is_repeat_customer"))
 
@@ -276,7 +286,7 @@ def rank_in_segment(spark: SparkSession, root: str) -> DataFrame:
 def running_total(spark: SparkSession, root: str) -> DataFrame:
     """Cumulative spend per customer over completed orders in date order."""
     out = number_within(_completed(spark, root), "customer_id", "order_date", ["order_id"],
-                        amount="line_total", running_col="running_spent")
+                        amount="line_total", running_col="running_spent", split_by=_order_id_part())
     return out.select("order_id", "customer_id", "order_date", "line_total", "running_spent")
 
 
