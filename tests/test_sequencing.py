@@ -57,3 +57,28 @@ def test_count_beyond(spark):
         else:
             assert below[i] == sum(1 for w in present if w < v)
             assert above[i] == sum(1 for w in present if w > v)
+
+
+def _brute_quantile(values, p):
+    xs = sorted(v for v in values if v is not None and v == v)
+    pos = p * (len(xs) - 1)
+    lo = int(pos // 1)
+    hi = min(lo + 1, len(xs) - 1)
+    return xs[lo] + (xs[hi] - xs[lo]) * (pos - lo)
+
+
+def test_exact_quantile_searches_in_rounds(spark):
+    from strata.operators.sequencing import exact_quantile
+    rng = random.Random(11)
+    values = [round(rng.uniform(0, 100), 2) for _ in range(700)]
+    values += [9.99] * 400 + [None, float("nan"), 250.0, 250.0]
+    df = spark.createDataFrame([(v,) for v in values], "price double").repartition(4)
+    for p in (0.0, 0.25, 0.5, 0.99, 1.0):
+        got = exact_quantile(df, "price", p, buckets=4, max_sorted_rows=20).first()["quantile"]
+        assert abs(got - _brute_quantile(values, p)) < 1e-9, p
+
+
+def test_exact_quantile_of_nothing(spark):
+    from strata.operators.sequencing import exact_quantile
+    df = spark.createDataFrame([(None,)], "price double")
+    assert exact_quantile(df, "price", 0.5).first()["quantile"] is None
