@@ -7,7 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import (
@@ -231,19 +231,21 @@ def file_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def order_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine every order row Silver drops, with all its reasons.
 
-    The quarantine is written, and the write's row count plus the Silver
-    row count is checked against the input.
+    The quarantine is written, and its row count plus the Silver row count
+    is checked against the input. The counts are taken from the tables
+    themselves, not from metrics gathered while running, so a stage run
+    again after a lost executor cannot upset the check.
     """
     feed = read_table(spark, root, "order_feed")
-    seen = Observation("order_feed_rows")
-    counted = feed.observe(seen, F.count(F.lit(1)).alias("n"))
-    rejects = cleaning.rejected_rows(counted, retail.order_rules(feed), ["order_id"], arrival_order())
+    rejects = cleaning.rejected_rows(feed, retail.order_rules(feed), ["order_id"], arrival_order())
     path = f"{workspace(spark, 'quarantine')}/orders"
-    stats = write_table(rejects, path, metrics={"n": F.count(F.lit(1))})
+    write_table(rejects, path)
+    quarantine = read_layer(spark, path)
+    rows_in, rejected = feed.count(), quarantine.count()
     kept = retail.silver_orders_base(feed).count()
-    if seen.get["n"] != stats["n"] + kept:
-        raise AssertionError(f"kept {kept} + rejected {stats['n']} != input {seen.get['n']}")
-    return read_layer(spark, path)
+    if rows_in != rejected + kept:
+        raise AssertionError(f"kept {kept} + rejected {rejected} != input {rows_in}")
+    return quarantine
 
 
 def impute_defaults(spark: SparkSession, root: str) -> DataFrame:

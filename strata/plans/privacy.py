@@ -7,7 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import governance as gov
@@ -44,17 +44,17 @@ def erase_subjects(spark: SparkSession, root: str) -> DataFrame:
 
     Erased copies go to new paths, since a Parquet table cannot be
     rewritten in place by a plan that reads it; this is the only job that
-    changes Bronze. Counts come from observations of the write itself.
+    changes Bronze. The audit counts the source and the written copy
+    themselves (Parquet answers both from file footers), so a stage that is
+    run again after a lost executor cannot inflate them.
     """
     subject_ids = gov.subjects(_requests(spark, root), "erasure")
     base = workspace(spark, "erasure")
     audit = []
     for table in ERASABLE:
-        before = Observation(f"before-{table}")
-        src = read_table(spark, root, table).observe(before, F.count(F.lit(1)).alias("n"))
-        stats = write_table(gov.without_subjects(src, subject_ids), f"{base}/{table}",
-                            metrics={"n": F.count(F.lit(1))})
-        rows_before, rows_after = before.get["n"], stats["n"]
+        src = read_table(spark, root, table)
+        write_table(gov.without_subjects(src, subject_ids), f"{base}/{table}")
+        rows_before, rows_after = src.count(), read_layer(spark, f"{base}/{table}").count()
         audit.append((table, rows_before, rows_before - rows_after, rows_after))
         log.info("erasure %s: %s rows removed", table, rows_before - rows_after)
     schema = "table_name string, rows_before bigint, rows_removed bigint, rows_after bigint"
