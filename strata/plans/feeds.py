@@ -242,7 +242,8 @@ def order_rejects(spark: SparkSession, root: str) -> DataFrame:
     write_table(rejects, path)
     quarantine = read_layer(spark, path)
     rows_in, rejected = feed.count(), quarantine.count()
-    kept = retail.silver_orders_base(feed).count()
+    # Silver keeps one row per order_id among rows passing the rules.
+    kept = retail.valid_orders(feed).select("order_id").distinct().count()
     if rows_in != rejected + kept:
         raise AssertionError(f"kept {kept} + rejected {rejected} != input {rows_in}")
     return quarantine
