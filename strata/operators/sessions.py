@@ -11,9 +11,9 @@ open session across chunk borders.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _MICROS = 1_000_000
@@ -62,3 +62,53 @@ def session_starts(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int
     start = F.coalesce("_inner_start", F.when(F.col("_first_starts"), F.col("_first")), "_carried")
     return (out.withColumn(start_col, F.timestamp_micros(start))
                .drop("_us", "_chunk", "_prev", "_inner_start", "_first", "_first_starts", "_carried"))
+
+
+def session_totals(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int,
+                   sums: Mapping[str, Column], chunk_seconds: int = 3600) -> DataFrame:
+    """One row per session: ``session_start``, ``session_end``, ``events``
+    and the sum of each column in ``sums`` over the session's events.
+
+    Sessions are as in :func:`session_starts`, but the events are read once:
+    each (key, chunk) window splits its events into segments at the starts
+    it can see, the segments are aggregated, and only the small segment
+    table is stitched across chunk borders and summed per session. Rows
+    with a NULL ``ts`` belong to no session.
+    """
+    k = list(keys)
+    gap = F.lit(gap_seconds * _MICROS)
+    us = F.unix_micros(F.col(ts))
+    ev = df.filter(F.col(ts).isNotNull()).select(
+        *k, us.alias("_us"), F.floor(us / F.lit(chunk_seconds * _MICROS)).alias("_chunk"),
+        *[c.alias(f"_sum_{n}") for n, c in sums.items()])
+    in_chunk = Window.partitionBy(*k, "_chunk").orderBy("_us")
+    upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev = F.lag("_us").over(in_chunk)
+    ev = ev.withColumn("_prev", prev)
+    inner_start = F.col("_prev").isNotNull() & (F.col("_us") - F.col("_prev") > gap)
+    ev = ev.withColumn("_local", F.max(F.when(inner_start, F.col("_us"))).over(upto))
+    segments = ev.groupBy(*k, "_chunk", "_local").agg(
+        F.min("_us").alias("_smin"), F.max("_us").alias("_smax"), F.count(F.lit(1)).alias("_n"),
+        *[F.sum(f"_sum_{n}").alias(f"_sum_{n}") for n in sums])
+
+    chunks = segments.groupBy(*k, "_chunk").agg(
+        F.min("_smin").alias("_first"), F.max("_smax").alias("_last"),
+        F.max("_local").alias("_last_inner"))
+    by_chunk = Window.partitionBy(*k).orderBy("_chunk")
+    before = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    prev_last = F.lag("_last").over(by_chunk)
+    chunks = chunks.withColumn(
+        "_first_starts", prev_last.isNull() | (F.col("_first") - prev_last > gap))
+    last_start = F.coalesce("_last_inner", F.when(F.col("_first_starts"), F.col("_first")))
+    chunks = chunks.withColumn("_carried", F.max(last_start).over(before))
+    chunks = chunks.select(*[F.col(c).alias(f"_key_{i}") for i, c in enumerate(k)],
+                           F.col("_chunk").alias("_key_chunk"), "_first", "_first_starts", "_carried")
+
+    match = [F.col(c).eqNullSafe(F.col(f"_key_{i}")) for i, c in enumerate(k)]
+    placed = segments.join(chunks, [*match, F.col("_chunk") == F.col("_key_chunk")], "inner")
+    start = F.coalesce("_local", F.when(F.col("_first_starts"), F.col("_first")), "_carried")
+    totals = placed.groupBy(*k, start.alias("_start")).agg(
+        F.max("_smax").alias("_end"), F.sum("_n").cast("bigint").alias("events"),
+        *[F.sum(f"_sum_{n}").alias(n) for n in sums])
+    return totals.select(*k, F.timestamp_micros("_start").alias("session_start"),
+                         F.timestamp_micros("_end").alias("session_end"), "events", *sums)

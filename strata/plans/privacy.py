@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import governance as gov
 from strata.operators.quality import sigma_stats
-from strata.operators.sessions import session_starts
+from strata.operators.sessions import session_totals
 from strata.plans import retail
 from strata.session import workspace
 from strata.sources.files import read_layer, write_table
@@ -253,15 +253,17 @@ def access_sessions(spark: SparkSession, root: str) -> DataFrame:
 
     One row per session with its first and last event time, events, PII
     reads and failed attempts. Sessions are found without windowing a whole
-    user at once, and the per-session counts are combined in every task
-    before the shuffle, so a busy service account does not load one task.
+    user at once: events are windowed per user and hour and summed into
+    segments, and only the segments are stitched into sessions, so the log
+    is read once and a busy service account does not load one task.
     """
-    tagged = session_starts(access_events(spark, root), ["user_id"], "event_ts", SESSION_GAP_SECONDS)
-    return tagged.groupBy("user_id", "session_start").agg(
-        F.max("event_ts").alias("session_end"),
-        F.count(F.lit(1)).cast("bigint").alias("events"),
-        F.count_if("is_pii_read").cast("bigint").alias("pii_reads"),
-        F.count_if(~F.col("succeeded")).cast("bigint").alias("failed"))
+    events = access_events(spark, root)
+    sessions = session_totals(events, ["user_id"], "event_ts", SESSION_GAP_SECONDS, {
+        "pii_reads": F.col("is_pii_read").cast("bigint"),
+        "failed": (~F.col("succeeded")).cast("bigint")})
+    return sessions.select("user_id", "session_start", "session_end", "events",
+                           F.col("pii_reads").cast("bigint").alias("pii_reads"),
+                           F.col("failed").cast("bigint").alias("failed"))
 
 
 def consent_conflicts(spark: SparkSession, root: str) -> DataFrame:

@@ -72,3 +72,28 @@ def test_plan_has_no_python(spark):
     plan = session_starts(df, ["user_id"], "event_ts", 60).select(F.col("session_start"))
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_session_totals_against_brute_force(spark):
+    from strata.operators.sessions import session_totals
+    rng = random.Random(5)
+    rows = []
+    for i in range(500):
+        k = rng.choice(["u1", "u2", "svc", None])
+        minutes = rng.choice([rng.randint(0, 300), rng.randint(0, 5000)])
+        rows.append((k, BASE + dt.timedelta(minutes=minutes, seconds=rng.choice([0, 30])), i))
+    rows.append(("u1", None, 999))
+    starts = brute_force([(k, ts) for k, ts, _ in rows], 30 * 60)
+    want = {}
+    for idx, (k, ts, n) in enumerate(rows):
+        if ts is None:
+            continue
+        key = (k, starts[idx])
+        end, count, total = want.get(key, (ts, 0, 0))
+        want[key] = (max(end, ts), count + 1, total + n)
+    df = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    for chunk in (900, 3600):
+        got = session_totals(df, ["user_id"], "event_ts", 30 * 60, {"n_sum": F.col("n").cast("bigint")},
+                             chunk_seconds=chunk).collect()
+        assert {(r["user_id"], r["session_start"]): (r["session_end"], r["events"], r["n_sum"])
+                for r in got} == want, chunk
