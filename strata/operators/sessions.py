@@ -71,9 +71,10 @@ def session_totals(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int
 
     Sessions are as in :func:`session_starts`, but the events are read once:
     each (key, chunk) window splits its events into segments at the starts
-    it can see, the segments are aggregated, and only the small segment
-    table is stitched across chunk borders and summed per session. Rows
-    with a NULL ``ts`` belong to no session.
+    it can see, the segments are aggregated and checkpointed (this runs a
+    job when called), and only the small segment table is stitched across
+    chunk borders and summed per session. Rows with a NULL ``ts`` belong to
+    no session.
     """
     k = list(keys)
     gap = F.lit(gap_seconds * _MICROS)
@@ -90,6 +91,9 @@ def session_totals(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int
     segments = ev.groupBy(*k, "_chunk", "_local").agg(
         F.min("_us").alias("_smin"), F.max("_us").alias("_smax"), F.count(F.lit(1)).alias("_n"),
         *[F.sum(f"_sum_{n}").alias(f"_sum_{n}") for n in sums])
+    # Segments are few next to events; written once to the checkpoint folder,
+    # they feed both the stitching and the sums without a second read of df.
+    segments = segments.checkpoint()
 
     chunks = segments.groupBy(*k, "_chunk").agg(
         F.min("_smin").alias("_first"), F.max("_smax").alias("_last"),
