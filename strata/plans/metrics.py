@@ -378,3 +378,22 @@ def customer_lifetime_value(spark: SparkSession, root: str, windows=VALUE_WINDOW
                  F.coalesce(F.sum(F.when(inside, F.col("_rev"))), F.lit(0)).cast("double")
                  .alias(f"revenue_first_{days}d")]
     return joined.groupBy("customer_id", "first_order_date").agg(*aggs)
+
+
+def catalog_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: completed orders and revenue whose sku is missing from the
+    product catalog (NULL or unknown), and their share of the month's orders.
+
+    The catalog has a bounded number of skus, so its keys are broadcast and
+    the orders are never shuffled for the lookup.
+    """
+    known = _products(spark, root).select("product_sku", F.lit(True).alias("_known"))
+    orders = _completed(spark, root).join(known, "product_sku", "left")
+    missing = F.col("_known").isNull()
+    per_month = orders.groupBy("month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("total_orders"),
+        F.count_if(missing).cast("bigint").alias("uncatalogued_orders"),
+        F.coalesce(F.sum(F.when(missing, F.col("line_total").cast("decimal(18,2)"))), F.lit(0))
+        .cast("double").alias("uncatalogued_revenue"))
+    return per_month.withColumn(
+        "uncatalogued_pct", pct_half_up(F.col("uncatalogued_orders"), F.col("total_orders")))

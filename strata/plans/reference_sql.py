@@ -872,3 +872,13 @@ SELECT customer_id, channel, recorded_second, CAST(count(*) AS BIGINT) AS events
        arg_max(pref, (epoch_us(recorded_at), CASE WHEN pref = 'opt_out' THEN 1 ELSE 0 END)) AS resolved_preference
 FROM p GROUP BY customer_id, channel, recorded_second
 HAVING count(DISTINCT pref) > 1"""
+
+
+CATALOG_COVERAGE_SQL = _BASE + f"""
+SELECT month, CAST(count(*) AS BIGINT) AS total_orders,
+       CAST(count(*) FILTER (WHERE p.product_sku IS NULL) AS BIGINT) AS uncatalogued_orders,
+       CAST(coalesce(sum(CAST(line_total AS DECIMAL(18,2))) FILTER (WHERE p.product_sku IS NULL), 0) AS DOUBLE)
+         AS uncatalogued_revenue,
+       {pct('count(*) FILTER (WHERE p.product_sku IS NULL)', 'count(*)')} AS uncatalogued_pct
+FROM completed c LEFT JOIN products p ON c.product_sku = p.product_sku
+GROUP BY month"""

@@ -8,6 +8,7 @@ from strata.plans import reference_sql as ref
 CASES = [
     ("cohort_retention", m.cohort_retention, ref.COHORT_RETENTION_SQL),
     ("rfm_scores", m.rfm_scores, ref.RFM_SCORES_SQL),
+    ("catalog_coverage", m.catalog_coverage, ref.CATALOG_COVERAGE_SQL),
     ("segment_migration", m.segment_migration, ref.SEGMENT_MIGRATION_SQL),
     ("customer_lifetime_value", m.customer_lifetime_value, ref.CUSTOMER_LIFETIME_VALUE_SQL),
     ("monthly_revenue_by_state", m.monthly_revenue_by_state, ref.MONTHLY_REVENUE_BY_STATE_SQL),
