@@ -1,0 +1,208 @@
+"""Personal data in texts: direct identifiers, and words that give them away.
+
+Emails, IP addresses, payment cards and phone numbers are found by pattern.
+A capitalised word that keeps appearing beside one of them reveals it even
+where the identifier itself is absent. How much it reveals is estimated from
+the whole corpus: the pointwise mutual information of word and identifier, as
+a share of the identifier's own information content. Words above a threshold
+are generalised to their first letter, and above a higher one removed.
+
+Everything is built from Spark's own functions.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from strata.session import workspace
+
+#: Identifier kinds in order. Possessive loops and look-behinds keep matching
+#: linear on very long runs; they match what the plain patterns would.
+PATTERNS = {
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
+    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+}
+SIGNS = {"email": "@", "ip": ".", "phone": "+"}
+_OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+WORD = r"(?<![\p{L}\p{N}])\p{Lu}[\p{L}'-]{2,}"
+SPAN = "struct<kind:string,start:int,end:int,value:string>"
+
+
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]", "")
+
+
+def _valid(kind: str) -> Callable[[Column], Column]:
+    """The check that a matched span of ``kind`` has to pass."""
+    return {
+        "email": lambda s: F.lit(True),
+        "ip": lambda s: s["value"].rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"),
+        "card": lambda s: F.length(_digits(s["value"])).between(16, 19) & F.call_function("luhn_check", _digits(s["value"])),
+        "phone": lambda s: F.length(_digits(s["value"])).between(8, 15),
+    }[kind]
+
+
+def _of_kind(*kinds: str) -> Callable[[Column], Column]:
+    return lambda span: span["kind"].isin(*kinds)
+
+
+def _matches(text: Column, pattern: str, sign: str | None = None) -> Column:
+    """All matches of ``pattern``; texts without ``sign``, which every match has, are not searched."""
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    nothing = F.array().cast("array<string>")
+    return F.coalesce(F.when(F.contains(text, F.lit(sign)), found).otherwise(nothing) if sign else found, nothing)
+
+
+def _spans(text: Column, matches: Column, pattern: str, kind: str) -> Column:
+    """Place ``matches`` of ``pattern`` in ``text``: the text between them gives their offsets."""
+    between = F.split(text, pattern, -1)
+    steps = F.zip_with(F.slice(between, 1, F.size(matches)), matches,
+                       lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+
+    def place(done: Column, step: Column) -> Column:
+        start = done["at"] + step["gap"]
+        end = start + F.length(step["value"])
+        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), step["value"].alias("value"))
+        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+
+    found = F.aggregate(steps, nothing, place, lambda done: done["spans"])
+    return F.when(F.size(matches) > 0, found).otherwise(nothing["spans"])
+
+
+def with_identifiers(rows: DataFrame, text: str = "text", name: str = "ids") -> DataFrame:
+    """Add ``name``, the spans of all identifiers in ``text``, by kind and then by position.
+
+    Matches are leftmost and do not overlap within a kind; those that fail
+    their kind's check (octet range, Luhn, digit count) are dropped. Offsets
+    count code points; ends are exclusive. A NULL text has none.
+    """
+    # Matches get columns of their own, so that each pattern runs once per text.
+    matches = {f"_{name}_{kind}": _matches(F.col(text), pattern, SIGNS.get(kind)) for kind, pattern in PATTERNS.items()}
+    spans = [F.filter(_spans(F.col(text), F.col(f"_{name}_{kind}"), pattern, kind), _valid(kind))
+             for kind, pattern in PATTERNS.items()]
+    return rows.withColumns(matches).withColumn(name, F.concat(*spans)).drop(*matches)
+
+
+def _words(text: Column) -> Column:
+    return F.array_distinct(_matches(text, WORD))
+
+
+def _exploded(rows: DataFrame, items: Column, name: str, *keep: str) -> DataFrame:
+    """One row per item. A plain explode would compute ``items`` twice, once to filter out empty arrays."""
+    return rows.select(*keep, F.explode_outer(items).alias(name)).where(F.col(name).isNotNull())
+
+
+def _written(df: DataFrame, job: str) -> DataFrame:
+    """A copy of ``df`` in the shared folder: computed once, of known size, and safe from lost executors."""
+    path = workspace(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def revealing_words(docs: DataFrame, text: str = "text", context: int = 80, min_contexts: int = 3,
+                    threshold: float = 0.85) -> DataFrame:
+    """Capitalised words that disclose an identifier, with the ``strength`` of their strongest disclosure.
+
+    A word appears with an identifier when it stands within ``context``
+    characters of it. With ``p`` as shares of all documents, its strength is
+    ``log(p(word, id) / (p(word) p(id))) / -log p(id)``: 1 when the word never
+    appears without the identifier, 0 when they are independent. Pairs seen in
+    fewer than ``min_contexts`` different surroundings, such as copies of one
+    text, are no evidence.
+    """
+    total = float(docs.count())
+    body = docs.select(F.col(text).alias("text"), F.monotonically_increasing_id().alias("row"))
+    around = F.concat_ws("\n", F.expr(f"substring(text, greatest(id.start - {context}, 0) + 1, least(id.start, {context}))"),
+                         F.substring("text", F.col("id.end") + 1, F.lit(context)))
+    value = F.when(F.col("id.kind").isin("card", "phone"), _digits(F.col("id.value"))).otherwise(F.lower("id.value"))
+    beside = _written(_exploded(with_identifiers(body), F.col("ids"), "id", "row", "text")
+                      .select("row", value.alias("id"), around.alias("around")), "identifiers")
+    pairs = (_exploded(beside.withColumn("context", F.xxhash64("around")), _words(F.col("around")), "word",
+                       "row", "id", "context")
+             .groupBy("id", "word").agg(F.count_distinct("row").alias("together"),
+                                        F.count_distinct("context").alias("contexts"))
+             .where(F.col("contexts") >= min_contexts))
+    seen = beside.groupBy("id").agg(F.count_distinct("row").alias("with_id")).where(F.col("with_id") < total)
+    words = _exploded(body, _words(F.col("text")), "word").groupBy("word").agg(F.count(F.lit(1)).alias("with_word"))
+    strength = (F.log(F.col("together") * total / (F.col("with_word") * F.col("with_id")))
+                / F.log(total / F.col("with_id")))
+    return (words.join(_written(pairs.join(seen, "id"), "surroundings"), "word")
+            .groupBy("word").agg(F.max(strength).alias("strength")).where(F.col("strength") >= threshold))
+
+
+def find_disclosures(docs: DataFrame, text: str = "text", key: str = "doc_id", remove_at: float = 0.97,
+                     **evidence: float) -> DataFrame:
+    """Every row of ``docs`` as ``row``, with its ``text`` and the ``spans`` that disclose a person.
+
+    ``spans`` holds the identifiers by kind, then the words found by
+    ``revealing_words`` (which takes ``evidence``) as kind ``word``, or
+    ``name`` when their strength is ``remove_at`` or more; each kind is in
+    text order. Words inside an identifier are part of it.
+    """
+    words = _written(revealing_words(docs, text, **evidence), "revealing-words")
+    holders = _written(
+        _exploded(docs.select(F.col(key).alias("holder"), F.col(text).alias("text")), _words(F.col("text")), "word", "holder")
+        .join(words, "word")
+        .groupBy("holder").agg(F.map_from_entries(F.collect_set(F.struct("word", "strength"))).alias("words")),
+        "holders")
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
+    rows = with_identifiers(rows.join(holders, F.col("key").eqNullSafe(F.col("holder")), "left"))
+    rows = rows.withColumn("matches", F.when(F.col("words").isNotNull(), _matches(F.col("text"), WORD)))
+    telling = F.filter(_spans(F.col("text"), F.col("matches"), WORD, "word"), lambda s: F.map_contains_key(
+        "words", s["value"]) & ~F.exists("ids", lambda other: (other["start"] < s["end"]) & (s["start"] < other["end"])))
+    telling = F.transform(telling, lambda s: s.withField(
+        "kind", F.when(F.element_at("words", s["value"]) >= remove_at, F.lit("name")).otherwise(F.lit("word"))))
+    rows = rows.withColumn("telling", F.when(F.col("words").isNotNull(), telling))
+    names, others = (F.filter("telling", _of_kind(kind)) for kind in ("name", "word"))
+    return rows.select("row", "text", F.when(F.col("words").isNull(), F.col("ids"))
+                       .otherwise(F.concat("ids", names, others)).alias("spans"))
+
+
+def sanitised_text(text: Column, spans: Column) -> Column:
+    """``text`` with identifiers replaced by their kind, names removed and other telling words cut to an initial.
+
+    Spans that overlap are replaced together, under the kind of the first.
+    """
+    order = F.array_sort(F.transform(spans, lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"), s["value"].alias("value"))))
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def replace(done: Column, span: Column) -> Column:
+        label = (F.when(span["kind"] == "name", F.lit("")).when(span["kind"] == "word", F.concat(F.left(span["value"], F.lit(1)), F.lit(".")))
+                 .otherwise(F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))))
+        kept = F.substring(text, done["at"] + 1, span["start"] - done["at"])
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
+                        F.when(span["start"] < done["at"], done["parts"])
+                        .otherwise(F.concat(done["parts"], F.array(kept, label))).alias("parts"))
+
+    done = F.aggregate(order, nothing, replace,
+                       lambda d: F.concat(F.array_join(d["parts"], ""), F.substring(text, d["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, done).otherwise(text)
+
+
+def sanitise(docs: DataFrame, text: str = "text", key: str = "doc_id", **options: float) -> DataFrame:
+    """``docs`` with personal data taken out of ``text``; all rows and columns stay, and NULL texts stay NULL."""
+    found = find_disclosures(docs, text, key, **options)
+    clean = F.when(F.col(f"row.`{text}`").isNotNull(), sanitised_text(F.col("text"), F.col("spans")))
+    return found.select(*(clean.alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in docs.columns))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Identifiers and disclosing words in every document, as counts and spans ``kind:start:end``.
+
+    ``base_sha256`` is the digest of the identifiers' spans alone.
+    """
+    found = find_disclosures(spark.read.parquet(f"{root}/documents.parquet"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    base = F.filter("spans", _of_kind(*PATTERNS))
+    return found.select(
+        F.col("row.doc_id").alias("doc_id"),
+        *(F.size(F.filter("spans", _of_kind(kind))).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
