@@ -142,10 +142,11 @@ def _index_sets(docs: DataFrame, key: str, text: str, sets_of: Callable, percent
 
 
 def _shared_keys(index: DataFrame) -> DataFrame:
-    """Link sets that share a key. ``index`` has ``key`` and ``digest``.
+    """Link sets that share a key. ``index`` has ``key``, ``digest`` and ``salt``.
 
     All entries are sorted over all tasks by key and set, so that a key of
-    very many sets spans several tasks. Each task links the sets of a key to
+    very many sets spans several tasks; the salt also spreads the copies of
+    one set. Each task links the sets of a key to
     the first it sees, and returns its first and last entries to be linked
     with its neighbours'.
     """
@@ -172,7 +173,7 @@ def _shared_keys(index: DataFrame) -> DataFrame:
     spark = index.sparkSession
     path = workspace(spark, "shared-keys")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (index.repartitionByRange(parts, "key", "digest").sortWithinPartitions("key", "digest")
+    (index.repartitionByRange(parts, "key", "digest", "salt").sortWithinPartitions("key", "digest").select("key", "digest")
      .mapInArrow(link, "key long, a long, b long").write.parquet(path))
     found = spark.read.parquet(path)
     ends = found.where("b is null")  # two per task
@@ -233,9 +234,8 @@ def similar_sets(docs: DataFrame, sets_of: Callable, percent: int, text: str = "
     sets = _written(_index_sets(docs, key, text, sets_of, percent), "shingle-sets")
     distinct = sets.where("size > 0 and id is not null").groupBy("digest").agg(
         F.min("id").alias("first_id"), F.min("size").alias("size"), F.count(F.lit(1)).alias("copies"))
-    repeats = sets.join(distinct.where("copies > 1"), "digest").where("id <> first_id").select("id", "digest")
-    index = (sets.where("size > 0").join(repeats, ["id", "digest"], "left_anti")
-             .select(F.explode("keys").alias("key"), "digest"))
+    index = sets.where("size > 0").select(
+        F.explode("keys").alias("key"), "digest", F.pmod(F.xxhash64("id"), F.lit(128)).cast("byte").alias("salt"))
     clusters = linked_components(_shared_keys(index), "a", "b")
     links = _written(_verified_links(docs.select(F.col(key).alias("id"), F.col(text).alias("text")),
                                      clusters.join(distinct, F.col("node") == F.col("digest")), sets_of, percent), "links")
@@ -289,7 +289,8 @@ def _verified_links(docs: DataFrame, members: DataFrame, sets_of: Callable, perc
                 yield pa.RecordBatch.from_arrays([*part.columns[1:], packed],
                                                  names=[*part.schema.names[1:], "grams"]).filter(same)
 
-    loaded = docs.join(members, F.col("id") == F.col("first_id")).select(
+    # Members grow with the corpus, so they are never broadcast.
+    loaded = docs.join(members.hint("merge"), F.col("id") == F.col("first_id")).select(
         "text", "digest", "copies", "cluster", "blocks", "block").mapInArrow(
         load, "digest long, copies long, cluster long, blocks int, block int, grams binary")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
