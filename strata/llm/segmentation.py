@@ -17,6 +17,8 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
+from math import exp, log
 
 import numpy as np
 import pyarrow as pa
@@ -48,9 +50,10 @@ class Segmenter:
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         special = {i for i in range(size) if model.is_control(i) or model.is_unknown(i) or model.is_byte(i)}
         self.pieces = {i: model.id_to_piece(i).replace(SPACE, " ") for i in range(size) if i not in special}
-        self.ids = {p: i for i, p in self.pieces.items() if " " not in p[1:]}
-        self.log_p = [-float(np.log(i + 2)) for i in range(size)]
-        self.longest = max(map(len, self.ids))
+        log_p = (-np.log(np.arange(size) + 2)).tolist()
+        self.spelt_bytes = [(log_p[i], (i,)) for i in self.byte_ids]
+        self.costs = {p: (log_p[i], (i,)) for i, p in self.pieces.items() if " " not in p[1:]}
+        self.longest = max(map(len, self.costs))
         self.bytes_of = {i: b for b, i in enumerate(self.byte_ids)}
         self.options = options
         self.known: dict[str, int] = {}
@@ -58,43 +61,66 @@ class Segmenter:
 
     def forget(self) -> None:
         self.known.clear()
-        self.segmentations: list[list[list[int]]] = []
-        self.weights: list[list[float]] = []
+        #: Of each unit, its first option and how many it has; of each option, its ids and log-weight.
+        self.first, self.count = np.zeros(1 << 10, np.int64), np.zeros(1 << 10, np.int64)
+        self.weight = np.zeros(1 << 12)
+        self.spelt: list[list[int]] = []
 
     def segment(self, unit: str) -> list[tuple[float, list[int]]]:
         """The likeliest segmentations of ``unit`` with their log-probabilities, best first."""
-        best: list[list[tuple]] = [[(0.0, 0, 0, None)]]
+        best: list[list[tuple]] = [[(0.0, 0, 0, ())]]
+        find = self.costs.get
         for end in range(1, len(unit) + 1):
             found = []
             for start in range(max(0, end - self.longest), end):
-                piece = self.ids.get(unit[start:end])
-                if piece is None and start < end - 1:
-                    continue
-                spelt = (piece,) if piece is not None else tuple(self.byte_ids[b] for b in unit[start:end].encode())
-                log_p = sum(self.log_p[i] for i in spelt)
-                found += [(done[0] + log_p, start, rank, spelt) for rank, done in enumerate(best[start])]
-            found.sort(key=lambda f: -f[0])
+                piece = find(unit[start:end])
+                if piece is None:
+                    if start < end - 1:
+                        continue
+                    spelt = [self.spelt_bytes[b] for b in unit[start:end].encode()]
+                    piece = sum(p for p, _ in spelt), tuple(i for _, (i,) in spelt)
+                log_p, ids = piece
+                for rank, done in enumerate(best[start]):
+                    found.append((done[0] + log_p, start, rank, ids))
+            found.sort(reverse=True)
             best.append(found[:self.options])
         paths = []
-        for log_p, start, rank, spelt in best[-1]:
-            ids = [spelt]
+        for log_p, start, rank, ids in best[-1]:
+            parts = [ids]
             while start:
-                _, start, rank, spelt = best[start][rank]
-                ids.append(spelt)
-            paths.append((log_p, [i for part in reversed(ids) for i in part]))
+                _, start, rank, ids = best[start][rank]
+                parts.append(ids)
+            paths.append((log_p, [i for part in reversed(parts) for i in part]))
         return paths
 
     def unit(self, text: str) -> int:
-        """The number under which a unit's segmentations and log-weights are remembered."""
+        """The number under which a unit's segmentations are remembered."""
         found = self.known.get(text)
         if found is None:
             paths = self.segment(text)
-            log_p = np.array([p[0] for p in paths])
-            found = self.known[text] = len(self.segmentations)
-            self.segmentations.append([p[1] for p in paths])
-            self.weights.append((log_p - np.logaddexp.reduce(log_p)).tolist())
+            found, at = len(self.known), len(self.spelt)
+            self.known[text] = found
+            if found == len(self.first):
+                self.first, self.count = np.resize(self.first, 2 * found), np.resize(self.count, 2 * found)
+            while at + len(paths) > len(self.weight):
+                self.weight = np.resize(self.weight, 2 * len(self.weight))
+            self.first[found], self.count[found] = at, len(paths)
+            self.spelt += [ids for _, ids in paths]
+            total = log(sum(exp(p - paths[0][0]) for p, _ in paths)) + paths[0][0]
+            self.weight[at:at + len(paths)] = [p - total for p, _ in paths]
         return found
 
+    def sample(self, text: str, k: int, seed: int) -> Iterator[tuple[list[int], float, float]]:
+        """Up to ``k`` different segmentations of ``text``: ids, log-probability and inclusion score."""
+        if len(self.known) > REMEMBERED_UNITS:
+            self.forget()
+        units = np.array([self.unit(u) for u in UNIT.findall(" " + text)])
+        first, count = self.first[units], self.count[units]
+        options = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+        for choice, log_p, inclusion in sample_paths(self.weight[options], count, k, seed):
+            spelt = map(self.spelt.__getitem__, (first + choice).tolist())
+            yield list(chain.from_iterable(spelt)), log_p, inclusion
+
     def decode(self, ids: list[int]) -> str:
         """The text of a segmentation, exactly as it was encoded."""
         parts = [bytes([self.bytes_of[i]]) if i in self.bytes_of else self.pieces[i].encode() for i in ids]
@@ -107,16 +133,15 @@ def _exponentials(seed: int, n: int) -> np.ndarray:
     return -np.log((bits.astype(float) + 0.5) * 2.0 ** -53)
 
 
-def sample_paths(weights: list[list[float]], k: int, seed: int) -> list[tuple[list[int], float, float]]:
+def sample_paths(log_p: np.ndarray, counts: np.ndarray, k: int, seed: int) -> list[tuple[np.ndarray, float, float]]:
     """``k`` different choices of one option per unit, drawn without replacement.
 
-    ``weights`` are each unit's log-probabilities. Returns the options
-    chosen, the choice's log-probability and its inclusion score: the chance
-    of being among the ``k``, given how early the next one would have come.
-    Fewer are returned if there are no more.
+    Unit ``i`` has ``counts[i]`` options, whose log-probabilities follow each
+    other in ``log_p``. Returns the options chosen, the choice's
+    log-probability and its inclusion score: the chance of being among the
+    ``k``, given how early the next one would have come. Fewer are returned
+    if there are no more.
     """
-    counts = np.fromiter(map(len, weights), np.int64, len(weights))
-    log_p = np.fromiter((w for unit in weights for w in unit), float, int(counts.sum()))
     first = np.cumsum(counts) - counts
     unit = np.repeat(np.arange(len(counts)), counts)
     open_nodes = []  # per path: log arrival times of the nodes that leave it, and the path
@@ -125,8 +150,8 @@ def sample_paths(weights: list[list[float]], k: int, seed: int) -> list[tuple[li
     while True:
         # Refine one node to a single segmentation: each further unit's earliest option.
         race = np.log(_exponentials(seed + 2 * len(found) + 1, len(log_p))) - log_p
-        order = np.lexsort((race, unit))
-        chosen = order[first] if len(first) else first
+        chosen = np.flatnonzero(race == np.minimum.reduceat(race, first)[unit])
+        chosen = chosen[np.searchsorted(chosen, first)]  # the first of equals
         chosen[:len(forced)] = forced
         prefix = np.concatenate([[0.0], np.cumsum(log_p[chosen])])
         found.append((chosen - first, float(prefix[-1]), time))
@@ -139,7 +164,7 @@ def sample_paths(weights: list[list[float]], k: int, seed: int) -> list[tuple[li
         ahead = [(float(times.min(initial=np.inf)), i) for i, (times, _) in enumerate(open_nodes)]
         time, i = min(ahead)
         if len(found) == k or time == np.inf:
-            return [(choice.tolist(), p, float(-np.expm1(-np.exp(min(p + time, 700.0))))) for choice, p, _ in found]
+            return [(choice, p, float(-np.expm1(-np.exp(min(p + time, 700.0))))) for choice, p, _ in found]
         times, path = open_nodes[i]
         node = int(times.argmin())
         times[node] = np.inf
@@ -162,12 +187,7 @@ def sample_segmentations(docs: DataFrame, model_file: str, k: int = 2, text: str
                 part = batch.slice(start, 100)
                 rows = []
                 for at, (seed, body) in enumerate(zip(part.column(1).to_pylist(), part.column(2).to_pylist())):
-                    if len(segmenter.known) > REMEMBERED_UNITS:
-                        segmenter.forget()
-                    units = [segmenter.unit(u) for u in UNIT.findall(" " + (body or ""))]
-                    for number, (choice, log_p, inclusion) in enumerate(
-                            sample_paths([segmenter.weights[u] for u in units], k, seed)):
-                        ids = [i for u, option in zip(units, choice) for i in segmenter.segmentations[u][option]]
+                    for number, (ids, log_p, inclusion) in enumerate(segmenter.sample(body or "", k, seed)):
                         rows.append((at, number, np.array(ids, dtype=np.int32), log_p, inclusion))
                 at, number, ids, log_p, inclusion = zip(*rows)
                 yield pa.RecordBatch.from_arrays(

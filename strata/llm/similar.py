@@ -20,7 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.words import MULTIPLIER, mix, sequences, words_of
@@ -260,6 +260,20 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, text: str
     return found.withColumnRenamed("size", "n_shingles")
 
 
+def keep_one_of_each(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """``docs`` with one document, that of the smallest key, of each component of similar ones.
+
+    Of repeated rows with the same key and text one stays. Other rows pass
+    through unchanged, those with a NULL key included.
+    """
+    found = similar_documents(docs, n, percent, text, key)
+    others = _written(found.where(F.col("component_id") != F.col(key)).select(key).distinct(), "similar")
+    before = F.lag(F.coalesce(text, F.lit(""))).over(Window.partitionBy(key).orderBy(text))
+    repeated = F.coalesce(before == F.coalesce(text, F.lit("")), F.lit(False)) & F.col(key).isNotNull()
+    return (docs.join(others.hint("merge"), key, "left_anti").withColumn("_repeated", repeated)
+            .where(~F.col("_repeated")).select(*docs.columns))
+
+
 def _written(df: DataFrame, job: str) -> DataFrame:
     path = workspace(df.sparkSession, job)
     df.write.parquet(path)
