@@ -226,10 +226,9 @@ def remove_repeats(docs: DataFrame, window: int = 35, text: str = "text", key: s
 def cut_repeats(docs: DataFrame, window: int = 35, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``.
 
-    Texts without any stay exactly as they are; rows whose text is repeated
-    passages altogether are dropped.
+    All rows stay, and texts without repeated passages are unchanged.
     """
-    found = remove_repeats(docs, window, text, key).where("n_removed = 0 or n_removed < n_words")
+    found = remove_repeats(docs, window, text, key)
     own = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col(f"row.`{text}`"))
     return found.select(*(own.alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in docs.columns))
 

@@ -65,6 +65,8 @@ def band_plan(band: int, percent: int) -> tuple[int, int, int, int, bool]:
     Sets with Jaccard similarity J differ in at most ``(1 - J) / (1 + J)`` of
     their summed sizes. That many differences leave one segment equal if there
     are more segments; each spare one makes up for a segment empty in both.
+    There are enough to spare for nearly all sets, the smallest included that
+    look for larger partners here.
     """
     low, high = 1, 1
     for _ in range(band):
@@ -73,8 +75,12 @@ def band_plan(band: int, percent: int) -> tuple[int, int, int, int, bool]:
     plans = []
     for left_out in (False, True):
         needed = differ // 2 + 1 if left_out else differ + 1
-        spare = 0 if needed == 1 else 1 + int(3 * needed * np.exp(-low / needed))
-        segments = needed + spare
+        segments, least = needed, low * percent / 100
+        for _ in range(0 if needed == 1 else 20):
+            each = least / segments
+            weak = segments * np.exp(-each) * (1 + each * left_out)
+            segments = needed + 1 + int(weak + 3 * np.sqrt(weak))
+        spare = segments - needed
         entries = segments + high * left_out
         plans.append((entries + CANDIDATE_COST * segments * 0.3 ** (low / segments), left_out, segments, spare))
     _, left_out, segments, spare = min(plans)
