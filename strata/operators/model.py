@@ -8,7 +8,6 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,13 +42,19 @@ def churn_labels(features: DataFrame, orders: DataFrame, cut: dt.date, end: dt.d
             .withColumn("label", F.when(F.col("_active").isNull(), 1.0).otherwise(0.0)).drop("_active"))
 
 
-def fit_churn_model(train: DataFrame):
+def fit_churn_model(train: DataFrame) -> tuple[float, dict[str, float]]:
+    """Intercept and weight per feature of the log-odds of churn."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=200, regParam=1e-4)
-    return Pipeline(stages=[assembler, scaler, lr]).fit(train)
+    _, scale, fitted = Pipeline(stages=[assembler, scaler, lr]).fit(train).stages
+    weights = [float(c / s) if s else 0.0 for c, s in zip(fitted.coefficients, scale.std)]
+    return float(fitted.intercept - sum(w * m for w, m in zip(weights, scale.mean))), dict(zip(FEATURES, weights))
 
 
-def churn_probability(model, features: DataFrame) -> DataFrame:
-    scored = model.transform(features)
-    return scored.select("customer_id", vector_to_array("probability")[1].alias("churn_probability"))
+def churn_probability(model: tuple[float, dict[str, float]], features: DataFrame) -> DataFrame:
+    """Score with column expressions, so no fitted model travels to the executors."""
+    odds, weights = F.lit(model[0]), model[1]
+    for name, weight in weights.items():
+        odds = odds + F.col(name) * weight
+    return features.select("customer_id", (1 / (1 + F.exp(-odds))).alias("churn_probability"))

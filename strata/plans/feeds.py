@@ -132,7 +132,7 @@ def batch_metrics(spark: SparkSession, root: str) -> DataFrame:
         rejected = rejected | r.failed()
     complete = F.lit(True)
     for c in ("order_id", "customer_id", "order_date", "status", "quantity", "price", "product_sku"):
-        complete = complete & ~is_missing(df, c)
+        complete = complete & ~is_missing(df, c, nan_is_missing=False)
     lag = F.datediff(utc_date("ingested_at"), F.col("order_date"))
     agg = df.groupBy("source_file").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows_ingested"),

@@ -11,8 +11,9 @@ from pyspark.sql.types import StringType
 
 from strata.functions.columns import is_missing, pct_half_up, utc_month
 from strata.operators import quality as q
+from strata.operators.schema import contract_check
 from strata.plans import retail
-from strata.sources.tables import read_table
+from strata.sources.tables import read_table, table_path
 
 log = logging.getLogger("strata")
 
@@ -204,7 +205,7 @@ def quality_gate(spark: SparkSession, root: str) -> DataFrame:
         _gate_row(customers, "bronze", "customers", CUSTOMER_REQUIRED),
         _gate_row(orders, "bronze", "orders", ORDER_REQUIRED),
         _gate_row(retail.silver_customers(customers), "silver", "customers", CUSTOMER_REQUIRED),
-        _gate_row(retail.silver_orders(orders, customers), "silver", "orders", ORDER_REQUIRED),
+        _gate_row(retail.silver_orders_base(orders), "silver", "orders", ORDER_REQUIRED),
     ]
     out = rows[0]
     for r in rows[1:]:
@@ -225,9 +226,9 @@ def _contract(spark: SparkSession, root: str, table: str) -> list[tuple[str, str
 
 
 def schema_contract(spark: SparkSession, root: str) -> DataFrame:
-    """Check both raw feeds against the column contract of the policy table."""
-    from strata.operators.schema import contract_check
-    parts = [contract_check(spark, read_table(spark, root, feed), feed, _contract(spark, root, contract))
+    """Check both raw feeds, as delivered, against the column contract of the policy table."""
+    # Read with the files' own schema: the declared one would hide any change.
+    parts = [contract_check(spark, spark.read.parquet(table_path(root, feed)), feed, _contract(spark, root, contract))
              for feed, contract in (("order_feed", "bronze.orders"), ("customer_feed", "bronze.customers"))]
     return parts[0].unionByName(parts[1])
 

@@ -7,8 +7,10 @@ folder and runs the real job over that folder.
 import datetime as dt
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
-from strata.plans import layers, metrics, quality_jobs
+from strata.plans import analytics, layers, metrics, quality_jobs
 from strata.sources.tables import CUSTOMER_FEED_SCHEMA, ORDER_FEED_SCHEMA
 
 T0 = dt.datetime(2024, 3, 1, 8, 0, tzinfo=dt.timezone.utc)
@@ -91,3 +93,23 @@ def test_rules_apply_before_the_first_arrival_is_chosen(spark, landing):
     rows = layers.silver_orders_table(spark, root).collect()
     assert [(r["order_id"], r["quantity"], r["status"], r["line_total"]) for r in rows] == \
         [("O1", 2, "complete", 10.0)]
+
+
+def test_schema_contract_sees_the_delivered_schema(spark, sf01, tmp_path):
+    """A feed without a column, with a price as text and with a new column."""
+    orders = spark.read.parquet(f"{sf01}/order_feed.parquet").limit(50)
+    (orders.drop("notes").withColumn("price", F.lit("ten")).withColumn("extra", F.lit(1))
+     .write.parquet(f"{tmp_path}/order_feed.parquet"))
+    for table in ("customer_feed", "column_policies"):
+        spark.read.parquet(f"{sf01}/{table}.parquet").write.parquet(f"{tmp_path}/{table}.parquet")
+    found = {r.column_name: r.status for r in quality_jobs.schema_contract(spark, str(tmp_path)).collect()
+             if r.table_name == "order_feed"}
+    assert (found["notes"], found["price"], found["extra"]) == ("missing", "type_mismatch", "unexpected")
+
+
+def test_churn_scores_after_an_observed_job(spark, sf01):
+    seen = Observation("rows")
+    spark.range(5).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 5
+    scores = analytics.churn_propensity(spark, sf01)
+    assert scores.where("churn_probability between 0 and 1").count() == scores.count() > 0
