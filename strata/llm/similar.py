@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from math import exp, lgamma, log
 
 import numpy as np
 import pandas as pd
@@ -30,7 +31,7 @@ from strata.session import workspace
 #: Size bands grow by this factor.
 BAND_GROWTH = 1.4
 #: What one expected false candidate costs, in index entries.
-CANDIDATE_COST = 300.0
+CANDIDATE_COST = 40.0
 #: N-grams in a block of sets; two blocks at most are compared in one task.
 BLOCK_GRAMS = 1_000_000
 
@@ -65,25 +66,24 @@ def band_plan(band: int, percent: int) -> tuple[int, int, int, int, bool]:
     Sets with Jaccard similarity J differ in at most ``(1 - J) / (1 + J)`` of
     their summed sizes. That many differences leave one segment equal if there
     are more segments; each spare one makes up for a segment empty in both.
-    There are enough to spare for nearly all sets, the smallest included that
-    look for larger partners here.
+    A set with more of those is partitioned again, so the plan of least cost
+    weighs more segments against the chance that they do not suffice.
     """
     low, high = 1, 1
     for _ in range(band):
         low, high = high + 1, int((high + 1) * BAND_GROWTH)
     differ = (100 - percent) * 2 * high // (100 + percent)
+    least = low * percent / 100
     plans = []
     for left_out in (False, True):
         needed = differ // 2 + 1 if left_out else differ + 1
-        segments, least = needed, low * percent / 100
-        for _ in range(0 if needed == 1 else 20):
-            each = least / segments
-            weak = segments * np.exp(-each) * (1 + each * left_out)
-            segments = needed + 1 + int(weak + 3 * np.sqrt(weak))
-        spare = segments - needed
-        entries = segments + high * left_out
-        plans.append((entries + CANDIDATE_COST * segments * 0.3 ** (low / segments), left_out, segments, spare))
-    _, left_out, segments, spare = min(plans)
+        for segments in range(needed, 2 * needed + 7, 1 + needed // 50):
+            each, spare = least / segments, segments - needed
+            weak = segments * exp(-each) * (1 + each * left_out)  # expected; Poisson
+            enough = sum(exp(i * log(weak) - weak - lgamma(i + 1)) for i in range(spare + 1)) if segments > 1 else 1.0
+            entries = (segments + high * left_out) / max(enough, 1e-9)
+            plans.append((entries + CANDIDATE_COST * segments * 0.3 ** each, segments, spare, left_out))
+    _, segments, spare, left_out = min(plans)
     return low, high, segments, spare, left_out
 
 
