@@ -130,14 +130,14 @@ def _digests(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(running[first[1:]] - running[first[:-1]]).view(np.int64)
 
 
-def _index_sets(docs: DataFrame, key: str, text: str, sets_of: Callable, percent: int) -> DataFrame:
-    """Per document: its set's size, digest and index keys."""
+def _index_sets(docs: DataFrame, key: str, text: str, sets_of: Callable, percent: int | None = None) -> DataFrame:
+    """Per document: its set's size and digest and, given ``percent``, its index keys."""
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.slice(start, 500)
                 grams, first = sets_of(part.column(1))
-                keys = [segment_keys(grams[a:b], percent).view(np.int64) if b > a else None
+                keys = [segment_keys(grams[a:b], percent).view(np.int64) if b > a and percent else None
                         for a, b in zip(first[:-1], first[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(np.diff(first)), pa.array(_digests(grams, first)),
@@ -187,15 +187,18 @@ def _shared_keys(index: DataFrame) -> DataFrame:
         ends.join(ends.groupBy("key").agg(F.min("a").alias("head")), "key").select("a", F.col("head").alias("b"))).distinct()
 
 
-def verify_block(sets: pd.DataFrame, percent: int) -> pd.DataFrame:
+def verify_block(sets: pd.DataFrame, sets_of: Callable, percent: int) -> pd.DataFrame:
     """Compare every set of side 0 with every set of side 1, or with each other if there is one side.
 
     Sets of different clusters are never linked. Returns one row per linked
     set: the first set of its component here, and the documents it is linked to.
     """
-    sets = sets.drop_duplicates(["side", "digest"], ignore_index=True)
+    sets = sets.drop_duplicates(["side", "digest", "text"], ignore_index=True)
+    elements, first = sets_of(pa.array(sets["text"], pa.string()))
     cluster = mix(sets["cluster"].to_numpy().view(np.uint64))
-    grams = [np.frombuffer(g, dtype=np.uint64) ^ c for g, c in zip(sets["grams"], cluster)]
+    # Repeated keys may bring another text than the one that was indexed.
+    known = _digests(elements, first) == sets["digest"].to_numpy()
+    grams = [elements[a:b] ^ c if k else elements[:0] for a, b, c, k in zip(first[:-1], first[1:], cluster, known)]
     size = np.array([len(g) for g in grams])
     side = sets["side"].to_numpy()
     left = np.flatnonzero(side == 0)
@@ -237,10 +240,11 @@ def similar_sets(docs: DataFrame, sets_of: Callable, percent: int, text: str = "
     ``percent`` should be 70 or more: below, segments hold too few elements to
     tell sets apart. Elements and sets are compared as 64-bit hashes.
     """
-    sets = _written(_index_sets(docs, key, text, sets_of, percent), "shingle-sets")
+    sets = _written(_index_sets(docs, key, text, sets_of).drop("keys"), "shingle-sets")
     distinct = sets.where("size > 0 and id is not null").groupBy("digest").agg(
         F.min("id").alias("first_id"), F.min("size").alias("size"), F.count(F.lit(1)).alias("copies"))
-    index = sets.where("size > 0").select(
+    # Keys take as much room as the texts: they are made anew where they are sorted, not stored.
+    index = _index_sets(docs, key, text, sets_of, percent).where("size > 0").select(
         F.explode("keys").alias("key"), "digest", F.pmod(F.xxhash64("id"), F.lit(128)).cast("byte").alias("salt"))
     clusters = linked_components(_shared_keys(index), "a", "b")
     links = _written(_verified_links(docs.select(F.col(key).alias("id"), F.col(text).alias("text")),
@@ -298,28 +302,16 @@ def _verified_links(docs: DataFrame, members: DataFrame, sets_of: Callable, perc
         "block", F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int")), "clusters")
     bins = 1 + (members.agg(F.sum("size")).first()[0] or 0) // BLOCK_GRAMS
 
-    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
-                grams, first = sets_of(part.column(0))
-                packed = pa.array([grams[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())
-                # Repeated ids may bring another text than the one that was indexed.
-                same = pa.array(_digests(grams, first) == part.column(1).to_numpy())
-                yield pa.RecordBatch.from_arrays([*part.columns[1:], packed],
-                                                 names=[*part.schema.names[1:], "grams"]).filter(same)
-
-    # Members grow with the corpus, so they are never broadcast.
-    loaded = docs.join(members.hint("merge"), F.col("id") == F.col("first_id")).select(
-        "text", "digest", "copies", "cluster", "blocks", "block").mapInArrow(
-        load, "digest long, copies long, cluster long, blocks int, block int, grams binary")
+    # Members grow with the corpus, so they are never broadcast. Texts are
+    # shuffled rather than their sets, which take twice the room.
+    texts = docs.join(members.hint("merge"), F.col("id") == F.col("first_id"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     unit = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(bins))).otherwise(F.col("cluster"))
-    units = loaded.withColumn("other", other).select(
-        "digest", "copies", "cluster", "grams", unit.alias("unit"), F.least("block", "other").alias("i"),
+    units = texts.withColumn("other", other).select(
+        "digest", "copies", "cluster", "text", unit.alias("unit"), F.least("block", "other").alias("i"),
         F.greatest("block", "other").alias("j"), (F.col("block") > F.col("other")).cast("int").alias("side"))
     return units.groupBy("unit", "i", "j").applyInPandas(
-        lambda sets: verify_block(sets, percent), "a long, b long, links long")
+        lambda sets: verify_block(sets, sets_of, percent), "a long, b long, links long")
 
 
 def similar_document_components(spark: SparkSession, root: str) -> DataFrame:

@@ -110,7 +110,11 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, max
     nothing = SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.full(2, np.inf))
     if not len(grade) or not grade.any():
         return nothing
-    owner, word, count = _term_counts(rows.column("_text"))
+    found = []
+    for start in range(0, len(grade), 500):
+        owner, word, count = _term_counts(rows.column("_text").slice(start, 500))
+        found.append((owner + start, word, count))
+    owner, word, count = (np.concatenate(part) for part in zip(*found))
     terms, of_toxic = telling_terms(owner, word, (grade > 0).astype(float), max_terms)
     if not len(terms):
         return nothing
