@@ -3,9 +3,9 @@
 Documents are sets of hashed n-grams; two are linked when their Jaccard
 similarity reaches a threshold, which bounds how many n-grams can differ. The
 universe of n-grams is partitioned by hash into more segments than that, so
-similar sets agree on a whole segment. Short sets use fewer, longer segments
-and also index every segment with one n-gram left out, which stands for two
-differences. The cheaper of the two is chosen per band of set sizes.
+similar sets agree on a whole segment. Fewer, longer segments do if each is
+indexed without one of its parts, or without one of its n-grams, in turn. The
+cheapest of these is chosen per band of set sizes.
 
 Sets that agree on a segment, directly or through others, form a candidate
 cluster. Within clusters every pair is verified exactly, block by block, and
@@ -30,8 +30,14 @@ from strata.session import workspace
 
 #: Size bands grow by this factor.
 BAND_GROWTH = 1.4
-#: What one expected false candidate costs, in index entries.
-CANDIDATE_COST = 40.0
+#: Share of their n-grams that unrelated documents with a common passage have in common.
+COMMON_SHARE = 0.2
+#: What linking two such documents costs, in index entries; a passage may link very many.
+CANDIDATE_COST = 120.0
+#: Parts of a segment: each n-gram is one.
+EVERY = 1 << 30
+#: Spark's setting to delete the shuffle files of a query when it ends.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: N-grams in a block of sets; two blocks at most are compared in one task.
 BLOCK_GRAMS = 1_000_000
 
@@ -59,15 +65,17 @@ def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 @lru_cache(maxsize=None)
-def band_plan(band: int, percent: int) -> tuple[int, int, int, int, bool]:
+def band_plan(band: int, percent: int) -> tuple[int, int, int, int, int]:
     """For a band of set sizes: its least and largest size, segments, spare segments, and
-    whether segments are also indexed with one n-gram left out.
+    the parts of a segment, one of which is left out of each key.
 
     Sets with Jaccard similarity J differ in at most ``(1 - J) / (1 + J)`` of
     their summed sizes. That many differences leave one segment equal if there
-    are more segments; each spare one makes up for a segment empty in both.
-    A set with more of those is partitioned again, so the plan of least cost
-    weighs more segments against the chance that they do not suffice.
+    are more segments; with half as many, one segment differs in one n-gram at
+    most and agrees without the part that holds it. One part stands for keys
+    of whole segments, ``EVERY`` for one part per n-gram. Each spare segment
+    makes up for one that is empty in both sets; a set with more of those is
+    partitioned again. The plan of least expected cost is taken.
     """
     low, high = 1, 1
     for _ in range(band):
@@ -75,16 +83,20 @@ def band_plan(band: int, percent: int) -> tuple[int, int, int, int, bool]:
     differ = (100 - percent) * 2 * high // (100 + percent)
     least = low * percent / 100
     plans = []
-    for left_out in (False, True):
-        needed = differ // 2 + 1 if left_out else differ + 1
+    for parts in (1, 3, 4, 5, 6, EVERY):
+        needed = differ + 1 if parts == 1 else differ // 2 + 1
         for segments in range(needed, 2 * needed + 7, 1 + needed // 50):
             each, spare = least / segments, segments - needed
-            weak = segments * exp(-each) * (1 + each * left_out)  # expected; Poisson
+            rest = each if parts == 1 else max(each - 1, 0) if parts == EVERY else each * (parts - 1) / parts
+            empty = exp(-each / parts)  # chance of an empty part; Poisson
+            weak = segments * (exp(-each) if parts == 1 else exp(-each) * (1 + each) if parts == EVERY
+                               else empty ** parts + parts * empty ** (parts - 1) * (1 - empty))
             enough = sum(exp(i * log(weak) - weak - lgamma(i + 1)) for i in range(spare + 1)) if segments > 1 else 1.0
-            entries = (segments + high * left_out) / max(enough, 1e-9)
-            plans.append((entries + CANDIDATE_COST * segments * 0.3 ** each, segments, spare, left_out))
-    _, segments, spare, left_out = min(plans)
-    return low, high, segments, spare, left_out
+            keys = segments + high if parts == EVERY else segments * parts
+            chance = exp(-2 * rest * (1 - COMMON_SHARE))
+            plans.append((keys / max(enough, 1e-9) + CANDIDATE_COST * keys * chance, segments, spare, parts))
+    _, segments, spare, parts = min(plans)
+    return low, high, segments, spare, parts
 
 
 def _bands_of(size: int, percent: int) -> Iterator[int]:
@@ -100,27 +112,35 @@ def _bands_of(size: int, percent: int) -> Iterator[int]:
 def segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     """Index keys of one set: any two sets similar to ``percent`` percent share one at least.
 
-    Empty segments get no key, nor do single n-grams when left out, as too
-    many sets agree on nothing. A set with more such segments than its band
-    has to spare is partitioned again under another seed; two similar sets
-    that agree on nothing else both are, and therefore meet later.
+    Nothing left of a segment gives no key, as too many sets agree on that. A
+    set with more such segments than its band has to spare is partitioned
+    again under another seed; two similar sets that agree on nothing else both
+    are, and therefore meet later.
     """
     keys = []
     for band in _bands_of(len(grams), percent):
-        _, _, segments, spare, left_out = band_plan(band, percent)
+        _, _, segments, spare, parts = band_plan(band, percent)
+        cells = segments if parts == EVERY else segments * parts
         weak, seed = segments, 0
         while weak > spare:
             seed += 1
             salt = mix(np.uint64(band * 1_000_003 + seed))[0]
             mixed = mix(grams ^ salt)
-            segment = ((mixed >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)).astype(np.int64)
-            sums, counts = np.zeros(segments, dtype=np.uint64), np.bincount(segment, minlength=segments)
-            np.add.at(sums, segment, mixed)
-            place = mix(np.arange(segments, dtype=np.uint64) + salt)
+            cell = ((mixed >> np.uint64(32)) * np.uint64(cells) >> np.uint64(32)).astype(np.int64)
+            sums, counts = np.zeros(cells, dtype=np.uint64), np.bincount(cell, minlength=cells)
+            np.add.at(sums, cell, mixed)
+            place = mix(np.arange(cells, dtype=np.uint64) + salt)
+            if 1 < parts < EVERY:
+                sums, counts = sums.reshape(segments, parts), counts.reshape(segments, parts)
+                sums = (sums.sum(axis=1, keepdims=True) - sums).ravel()
+                counts = counts.sum(axis=1, keepdims=True) - counts
+                weak = int((counts.min(axis=1) == 0).sum())
+                counts = counts.ravel()
+            else:
+                weak = int((counts <= (parts == EVERY)).sum())
             keys.append(mix(sums + place)[counts > 0])
-            if left_out:
-                keys.append(mix(sums[segment] - mixed + place[segment])[counts[segment] > 1])
-            weak = int((counts <= left_out).sum())
+            if parts == EVERY:
+                keys.append(mix(sums[cell] - mixed + place[cell])[counts[cell] > 1])
     return np.unique(np.concatenate(keys))
 
 
@@ -177,18 +197,16 @@ def _shared_keys(index: DataFrame) -> DataFrame:
             yield row([key], [last], [None])
 
     spark = index.sparkSession
-    path = workspace(spark, "shared-keys")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (index.repartitionByRange(parts, "key", "digest", "salt").sortWithinPartitions("key", "digest").select("key", "digest")
-     .mapInArrow(link, "key long, a long, b long").write.parquet(path))
-    found = spark.read.parquet(path)
+    ordered = index.repartitionByRange(parts, "key", "digest", "salt").sortWithinPartitions("key", "digest")
+    found = _written(ordered.select("key", "digest").mapInArrow(link, "key long, a long, b long"), "shared-keys")
     ends = found.where("b is null")  # two per task
     return found.where("b is not null").select("a", "b").unionByName(
         ends.join(ends.groupBy("key").agg(F.min("a").alias("head")), "key").select("a", F.col("head").alias("b"))).distinct()
 
 
 def verify_block(sets: pd.DataFrame, sets_of: Callable, percent: int) -> pd.DataFrame:
-    """Compare every set of side 0 with every set of side 1, or with each other if there is one side.
+    """Compare all sets of side 0 with each other, or every set of side 1 with every set of side 2.
 
     Sets of different clusters are never linked. Returns one row per linked
     set: the first set of its component here, and the documents it is linked to.
@@ -201,8 +219,10 @@ def verify_block(sets: pd.DataFrame, sets_of: Callable, percent: int) -> pd.Data
     grams = [elements[a:b] ^ c if k else elements[:0] for a, b, c, k in zip(first[:-1], first[1:], cluster, known)]
     size = np.array([len(g) for g in grams])
     side = sets["side"].to_numpy()
-    left = np.flatnonzero(side == 0)
-    right = np.flatnonzero(side == 1) if (side == 1).any() else left
+    left = np.flatnonzero(side < 2)
+    right = np.flatnonzero(side > 0) if side.any() else left
+    if not len(left) or not len(right):
+        return pd.DataFrame({name: np.zeros(0, dtype=np.int64) for name in ("a", "b", "links")})
     owner = np.repeat(right, size[right])
     tokens = np.concatenate([grams[i] for i in right])
     order = np.argsort(tokens, kind="stable")
@@ -285,31 +305,51 @@ def keep_one_of_each(docs: DataFrame, n: int = 5, percent: int = 80, text: str =
 
 
 def _written(df: DataFrame, job: str) -> DataFrame:
-    path = workspace(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """``df``, written and read back. Its shuffle files are deleted at once, as the index takes more room than the texts."""
+    spark, path = df.sparkSession, workspace(df.sparkSession, job)
+    before = spark.conf.get(CLEAN_UP, "false")
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    return spark.read.parquet(path)
 
 
 def _verified_links(docs: DataFrame, members: DataFrame, sets_of: Callable, percent: int) -> DataFrame:
     """Compare the sets of each cluster; see ``verify_block`` for the result.
 
-    Clusters are cut into blocks of bounded size, each pair of which is one
-    unit of work. Small clusters share units.
+    Small clusters share units of work. A large one is cut into classes of set
+    sizes, so wide that similar sets lie in the same or in neighbouring ones,
+    and each class into blocks of bounded size; each pair of blocks that may
+    hold similar sets is one unit.
     """
-    members = members.select("first_id", "digest", "copies", "size", F.col("component").alias("cluster"))
-    of_cluster = members.groupBy("cluster").agg(F.ceil(F.sum("size") / BLOCK_GRAMS).cast("int").alias("blocks"))
-    members = _written(members.join(of_cluster, "cluster").withColumn(
-        "block", F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int")), "clusters")
+    size_class = F.floor(F.log("size") / log(101 / percent))
+    members = members.select("first_id", "digest", "copies", "size", F.col("component").alias("cluster"), size_class.alias("class"))
+    of_class = members.groupBy("cluster", "class").agg(F.sum("size").alias("grams"))
+    of_cluster = of_class.groupBy("cluster").agg(
+        (F.sum("grams") > BLOCK_GRAMS).alias("large"),
+        F.map_from_entries(F.collect_list(F.struct("class", F.ceil(F.col("grams") / BLOCK_GRAMS)))).alias("blocks"))
+    members = _written(members.join(of_cluster, "cluster"), "clusters")
     bins = 1 + (members.agg(F.sum("size")).first()[0] or 0) // BLOCK_GRAMS
 
+    # A block is numbered by its class and its place there.
+    number = lambda size_class, place: F.shiftleft(size_class, 32) + place
+    near = F.filter(F.array(*(F.col("class") + step for step in (-1, 0, 1))), lambda c: F.map_contains_key("blocks", c))
+    others = F.flatten(F.transform(near, lambda c: F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col("blocks")[c] - 1), lambda place: number(c, place))))
+    own = number(F.col("class"), F.pmod(F.xxhash64("digest"), F.col("blocks")[F.col("class")]))
+    none = F.lit(0).cast("long")
+    members = members.select(
+        "first_id", "digest", "copies", "cluster", F.when(F.col("large"), own).otherwise(none).alias("own"),
+        F.when(F.col("large"), others).otherwise(F.array(none)).alias("others"),
+        F.when(F.col("large"), F.col("cluster")).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(bins))).alias("unit"))
+
     # Members grow with the corpus, so they are never broadcast. Texts are
     # shuffled rather than their sets, which take twice the room.
-    texts = docs.join(members.hint("merge"), F.col("id") == F.col("first_id"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    unit = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(bins))).otherwise(F.col("cluster"))
-    units = texts.withColumn("other", other).select(
-        "digest", "copies", "cluster", "text", unit.alias("unit"), F.least("block", "other").alias("i"),
-        F.greatest("block", "other").alias("j"), (F.col("block") > F.col("other")).cast("int").alias("side"))
+    units = docs.join(members.hint("merge"), F.col("id") == F.col("first_id")).withColumn("other", F.explode("others")).select(
+        "digest", "copies", "cluster", "text", "unit", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+        F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side"))
     return units.groupBy("unit", "i", "j").applyInPandas(
         lambda sets: verify_block(sets, sets_of, percent), "a long, b long, links long")
 
