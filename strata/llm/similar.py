@@ -220,7 +220,7 @@ def verify_block(sets: pd.DataFrame, sets_of: Callable, percent: int) -> pd.Data
     size = np.array([len(g) for g in grams])
     side = sets["side"].to_numpy()
     left = np.flatnonzero(side < 2)
-    right = np.flatnonzero(side > 0) if side.any() else left
+    right = np.flatnonzero(side == 2) if side.any() else left
     if not len(left) or not len(right):
         return pd.DataFrame({name: np.zeros(0, dtype=np.int64) for name in ("a", "b", "links")})
     owner = np.repeat(right, size[right])

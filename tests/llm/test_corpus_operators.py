@@ -72,6 +72,14 @@ def test_similar_documents_match_brute_force(docs, rows, n, percent):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({reach(i) for i in sets})
 
 
+def test_links_are_counted_once_in_clusters_of_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similar, "BLOCK_GRAMS", 500)
+    base = _prose(random.Random(8), 120)
+    copies = spark.createDataFrame([(i, f"{base} tail{i}") for i in range(16)], "doc_id long, text string")
+    found = similar.similar_documents(copies, 4, 85).collect()
+    assert {(r.component_id, r.n_links) for r in found} == {(0, 15)} and len(found) == 16
+
+
 def test_repeated_passages_match_brute_force(docs, rows):
     words = {r[0]: WORD.findall(r[1] or "") for r in rows}
     seen = collections.Counter(tuple(w[i:i + 35]) for w in words.values() for i in range(len(w) - 34))
