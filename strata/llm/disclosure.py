@@ -1,7 +1,7 @@
 """Personal data in texts: direct identifiers, and words that give them away.
 
 Emails, IP addresses, payment cards and phone numbers are found by pattern.
-A capitalised word that keeps appearing beside one of them reveals it even
+A word that keeps appearing in one document with them reveals them even
 where the identifier itself is absent. How much it reveals is estimated from
 the whole corpus: the pointwise mutual information of word and identifier, as
 a share of the identifier's own information content. Words above a threshold
@@ -13,10 +13,12 @@ Everything is built from Spark's own functions.
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.graph import linked_components
 from strata.session import workspace
 
 #: Identifier kinds in order. Possessive loops and look-behinds keep matching
@@ -29,7 +31,10 @@ PATTERNS = {
 }
 SIGNS = {"email": "@", "ip": ".", "phone": "+"}
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-WORD = r"(?<![\p{L}\p{N}])\p{Lu}[\p{L}'-]{2,}"
+#: A character of a script that puts no spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
+_LETTERS = rf"(?:[A-Za-z0-9]++|[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED[1:-1]}]]++)++"
+WORD = rf"{_LETTERS}(?:['’-]{_LETTERS})*+"
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
 
 
@@ -89,8 +94,37 @@ def with_identifiers(rows: DataFrame, text: str = "text", name: str = "ids") ->
     return rows.withColumns(matches).withColumn(name, F.concat(*spans)).drop(*matches)
 
 
-def _words(text: Column) -> Column:
-    return F.array_distinct(_matches(text, WORD))
+def _masked(text: Column, spans: Column) -> Column:
+    """``text`` with spaces in the place of ``spans``, so that all else keeps its offset."""
+    order = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def mask(done: Column, span: Column) -> Column:
+        start, end = F.greatest(done["at"], span["start"]), F.greatest(done["at"], span["end"])
+        return F.struct(end.alias("at"), F.concat(done["parts"], F.array(
+            F.substring(text, done["at"] + 1, start - done["at"]), F.repeat(F.lit(" "), end - start))).alias("parts"))
+
+    masked = F.aggregate(order, nothing, mask,
+                         lambda d: F.concat(F.array_join(d["parts"], ""), F.substring(text, d["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, masked).otherwise(text)
+
+
+def _terms(text: Column) -> Column:
+    """The different terms of ``text`` in lower case: its words, and pairs of characters where words are not spaced."""
+    pairs = F.coalesce(F.regexp_extract_all(text, F.lit(f"(?=({UNSPACED}{{1,2}}))"), F.lit(1)), F.array().cast("array<string>"))
+    words = _matches(F.lower(text), WORD)
+    return F.array_distinct(F.when(F.rlike(text, F.lit(UNSPACED)), F.concat(words, pairs)).otherwise(words))
+
+
+def _term_spans(text: Column) -> Column:
+    """Where the terms of ``text`` stand; see ``_terms``."""
+    runs = _spans(text, _matches(text, f"{UNSPACED}+"), f"{UNSPACED}+", "word")
+    pairs = F.flatten(F.transform(runs, lambda run: F.transform(
+        F.sequence(F.lit(0), F.length(run["value"]) - 1), lambda i: F.struct(
+            F.lit("word").alias("kind"), (run["start"] + i).alias("start"),
+            F.least(run["start"] + i + 2, run["end"]).alias("end"), F.substring(run["value"], i + 1, F.lit(2)).alias("value")))))
+    words = _spans(text, _matches(text, WORD), WORD, "word")
+    return F.when(F.rlike(text, F.lit(UNSPACED)), F.array_sort(F.concat(words, pairs), lambda a, b: a["start"] - b["start"])).otherwise(words)
 
 
 def _exploded(rows: DataFrame, items: Column, name: str, *keep: str) -> DataFrame:
@@ -105,35 +139,63 @@ def _written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def revealing_words(docs: DataFrame, text: str = "text", context: int = 80, min_contexts: int = 3,
-                    threshold: float = 0.85) -> DataFrame:
-    """Capitalised words that disclose an identifier, with the ``strength`` of their strongest disclosure.
+def _subjects(held: DataFrame, min_contexts: int) -> DataFrame:
+    """What the documents in ``held`` disclose, as ``subject``, one row for each document and subject.
 
-    A word appears with an identifier when it stands within ``context``
-    characters of it. With ``p`` as shares of all documents, its strength is
-    ``log(p(word, id) / (p(word) p(id))) / -log p(id)``: 1 when the word never
-    appears without the identifier, 0 when they are independent. Pairs seen in
-    fewer than ``min_contexts`` different surroundings, such as copies of one
-    text, are no evidence.
+    Subjects are every identifier that enough documents have, all identifiers
+    that occur together, directly or through others, and each kind.
+    """
+    ids = held.select("context", "row", F.explode("ids").alias("id"), F.xxhash64(F.col("ids")[0]["value"]).alias("head"))
+    values = ids.select("context", "row", F.xxhash64("id.value").alias("subject"), "head").distinct()
+    common = values.groupBy("subject").count().where(F.col("count") >= min_contexts)
+    groups = linked_components(values.where("subject != head").select("subject", "head").distinct(), "subject", "head")
+    together = (held.select("context", F.xxhash64(F.col("ids")[0]["value"]).alias("head"))
+                .join(groups, F.col("head") == F.col("node"), "left")
+                .select("context", F.xxhash64(F.lit("together"), F.coalesce("component", "head")).alias("subject")))
+    kinds = held.select("context", F.explode(F.array_distinct(F.col("ids.kind"))).alias("kind"))
+    return (values.join(common, "subject", "left_semi").select("context", "subject").unionByName(together)
+            .unionByName(kinds.select("context", F.xxhash64(F.lit("kind"), "kind").alias("subject"))))
+
+
+def revealing_words(docs: DataFrame, text: str = "text", min_contexts: int = 3, threshold: float = 0.85) -> DataFrame:
+    """Terms that disclose an identifier, with the ``strength`` of their strongest disclosure.
+
+    A term appears with an identifier when one document has both. Most
+    identifiers are too rare to be judged alone, so those that occur together
+    are also judged as one, and so is each kind. With ``p`` as shares of all
+    documents, a term's strength is ``log(p(word, id) / (p(word) p(id))) /
+    -log p(id)``: 1 when it never appears without the identifier, 0 when they
+    are independent. Pairs seen in fewer than ``min_contexts`` different texts
+    are no evidence, nor are those so weak that chance would bring one about
+    among as many pairs.
     """
     total = float(docs.count())
-    body = docs.select(F.col(text).alias("text"), F.monotonically_increasing_id().alias("row"))
-    around = F.concat_ws("\n", F.expr(f"substring(text, greatest(id.start - {context}, 0) + 1, least(id.start, {context}))"),
-                         F.substring("text", F.col("id.end") + 1, F.lit(context)))
-    value = F.when(F.col("id.kind").isin("card", "phone"), _digits(F.col("id.value"))).otherwise(F.lower("id.value"))
-    beside = _written(_exploded(with_identifiers(body), F.col("ids"), "id", "row", "text")
-                      .select("row", value.alias("id"), around.alias("around")), "identifiers")
-    pairs = (_exploded(beside.withColumn("context", F.xxhash64("around")), _words(F.col("around")), "word",
-                       "row", "id", "context")
-             .groupBy("id", "word").agg(F.count_distinct("row").alias("together"),
-                                        F.count_distinct("context").alias("contexts"))
+    body = with_identifiers(docs.select(F.col(text).alias("text"), F.monotonically_increasing_id().alias("row")))
+    # A column of its own, so that texts are masked once.
+    body = body.select("row", "ids", _masked(F.col("text"), F.col("ids")).alias("rest"))
+    body = body.select("row", "ids", _terms(F.col("rest")).alias("terms"))
+    value = lambda s: F.when(s["kind"].isin("card", "phone"), _digits(s["value"])).otherwise(F.lower(s["value"]))
+    holder = F.struct("row", "terms", F.transform("ids", lambda s: F.struct(s["kind"].alias("kind"), value(s).alias("value"))).alias("ids"))
+    held = _written(_exploded(body, F.when(F.size("ids") > 0, F.array(holder)), "held").select(
+        "held.*", F.xxhash64(F.array_sort("held.terms")).alias("context")), "identifiers")
+    words = _written(_exploded(body, F.col("terms"), "word").groupBy("word").agg(F.count(F.lit(1)).alias("with_word"))
+                     .where(F.col("with_word") >= min_contexts), "words")
+
+    # Copies of a text have the same terms: they are counted, and looked into once.
+    subjects = _written(_subjects(held, min_contexts).groupBy("subject", "context").agg(F.count(F.lit(1)).alias("copies")), "subjects")
+    seen = subjects.groupBy("subject").agg(F.sum("copies").alias("with_id")).where(F.col("with_id").between(min_contexts, total - 1))
+    chance = log(max(words.count() * seen.count(), 1))
+    texts = held.groupBy("context").agg(F.first("terms").alias("terms"))
+    pairs = (_exploded(subjects.join(texts, "context"), F.col("terms"), "word", "subject", "copies")
+             .groupBy("subject", "word").agg(F.sum("copies").alias("together"), F.count(F.lit(1)).alias("contexts"))
              .where(F.col("contexts") >= min_contexts))
-    seen = beside.groupBy("id").agg(F.count_distinct("row").alias("with_id")).where(F.col("with_id") < total)
-    words = _exploded(body, _words(F.col("text")), "word").groupBy("word").agg(F.count(F.lit(1)).alias("with_word"))
-    strength = (F.log(F.col("together") * total / (F.col("with_word") * F.col("with_id")))
-                / F.log(total / F.col("with_id")))
-    return (words.join(_written(pairs.join(seen, "id"), "surroundings"), "word")
-            .groupBy("word").agg(F.max(strength).alias("strength")).where(F.col("strength") >= threshold))
+    share, expected = F.col("together") / F.col("with_word"), F.col("with_id") / total
+    without = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - expected))).otherwise(0.0)
+    surprise = F.col("with_word") * (share * F.log(share / expected) + without)
+    return (words.join(_written(pairs.join(seen, "subject"), "surroundings"), "word")
+            .where((share > expected) & (surprise > chance))
+            .groupBy("word").agg(F.max(F.log(share / expected) / -F.log(expected)).alias("strength"))
+            .where(F.col("strength") >= threshold))
 
 
 def find_disclosures(docs: DataFrame, text: str = "text", key: str = "doc_id", remove_at: float = 0.97,
@@ -147,17 +209,16 @@ def find_disclosures(docs: DataFrame, text: str = "text", key: str = "doc_id", r
     """
     words = _written(revealing_words(docs, text, **evidence), "revealing-words")
     holders = _written(
-        _exploded(docs.select(F.col(key).alias("holder"), F.col(text).alias("text")), _words(F.col("text")), "word", "holder")
+        _exploded(docs.select(F.col(key).alias("holder"), F.col(text).alias("text")), _terms(F.col("text")), "word", "holder")
         .join(words, "word")
         .groupBy("holder").agg(F.map_from_entries(F.collect_set(F.struct("word", "strength"))).alias("words")),
         "holders")
     rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
     rows = with_identifiers(rows.join(holders, F.col("key").eqNullSafe(F.col("holder")), "left"))
-    rows = rows.withColumn("matches", F.when(F.col("words").isNotNull(), _matches(F.col("text"), WORD)))
-    telling = F.filter(_spans(F.col("text"), F.col("matches"), WORD, "word"), lambda s: F.map_contains_key(
-        "words", s["value"]) & ~F.exists("ids", lambda other: (other["start"] < s["end"]) & (s["start"] < other["end"])))
+    rows = rows.withColumn("terms", F.when(F.col("words").isNotNull(), _term_spans(_masked(F.col("text"), F.col("ids")))))
+    telling = F.filter("terms", lambda s: F.map_contains_key("words", F.lower(s["value"])))
     telling = F.transform(telling, lambda s: s.withField(
-        "kind", F.when(F.element_at("words", s["value"]) >= remove_at, F.lit("name")).otherwise(F.lit("word"))))
+        "kind", F.when(F.element_at("words", F.lower(s["value"])) >= remove_at, F.lit("name")).otherwise(F.lit("word"))))
     rows = rows.withColumn("telling", F.when(F.col("words").isNotNull(), telling))
     names, others = (F.filter("telling", _of_kind(kind)) for kind in ("name", "word"))
     return rows.select("row", "text", F.when(F.col("words").isNull(), F.col("ids"))

@@ -144,6 +144,18 @@ def test_words_that_disclose_an_identifier_are_removed(spark):
     assert all(clean[i] == t for i, t in rows[8:])
 
 
+def test_rare_identifiers_are_judged_together_and_by_all_terms(spark):
+    rng = random.Random(4)
+    # Made-up people: one whose address, phone and card each occur once or twice, and lower-case and unspaced names.
+    held = ["z@mail.example", "z@mail.example, +1 555 010 7788", "+1 555 010 7788, 4111 1111 1111 1111", "4111 1111 1111 1111"]
+    rows = [(i, f"quillamor {_prose(rng, 60, 3000)} {value} {_prose(rng, 9, 3000)} 山田太郎。") for i, value in enumerate(held)]
+    rows += [(i, f"{_prose(rng, 60, 3000)} u{i}@mail.example") for i in range(4, 8)]
+    rows += [(i, _prose(rng, 60, 3000)) for i in range(8, 200)] + [(200, "Seen: Quillamor, 山田 and others")]
+    clean = {r.doc_id: r.text for r in disclosure.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not any(name in clean[i].lower() for i in (*range(4), 200) for name in ("quillamor", "山田"))
+    assert all(clean[i] == t for i, t in rows[8:-1]) and clean[200].startswith("Seen: ")
+
+
 def test_severity_and_languages_on_held_out_rows(spark, sf01, docs, none):
     corpus, labels = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "labels"))
     model = toxicity.fit_severity(corpus, labels)
