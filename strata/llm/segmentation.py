@@ -17,7 +17,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
 from math import exp, log
 
 import numpy as np
@@ -31,95 +30,84 @@ from strata.llm.words import mix
 SPACE = "▁"
 #: No piece crosses into another of these units: a space with its word, a word, or other white space.
 UNIT = re.compile(rf" [^\s{SPACE}]*|[^\s{SPACE}]+|[\s{SPACE}]")
-#: Units whose segmentations a worker remembers before it starts afresh.
-REMEMBERED_UNITS = 200_000
+#: Pieces placed in units that a worker remembers before it starts afresh.
+REMEMBERED_PIECES = 2_000_000
 
 
 class Segmenter:
-    """Pieces of one model file and the likeliest segmentations of units.
+    """Pieces of one model file and the lattices of all segmentations of units.
 
     The model ranks its pieces without giving probabilities; a piece's is
     taken as inverse to its rank. A character without a piece is spelt in
     bytes, and so is the character that stands for a space, which makes
-    decoding exact. ``options`` is how many segmentations a unit may have.
+    decoding exact.
     """
 
-    def __init__(self, model_file: str, options: int = 4):
+    def __init__(self, model_file: str):
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         size = model.get_piece_size()
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         special = {i for i in range(size) if model.is_control(i) or model.is_unknown(i) or model.is_byte(i)}
         self.pieces = {i: model.id_to_piece(i).replace(SPACE, " ") for i in range(size) if i not in special}
-        log_p = (-np.log(np.arange(size) + 2)).tolist()
-        self.spelt_bytes = [(log_p[i], (i,)) for i in self.byte_ids]
-        self.costs = {p: (log_p[i], (i,)) for i, p in self.pieces.items() if " " not in p[1:]}
+        self.log_p = (-np.log(np.arange(size) + 2)).tolist()
+        self.costs = {p: (self.log_p[i], i) for i, p in self.pieces.items() if " " not in p[1:]}
         self.longest = max(map(len, self.costs))
         self.bytes_of = {i: b for b, i in enumerate(self.byte_ids)}
-        self.options = options
-        self.known: dict[str, int] = {}
-        self.forget()
-
-    def forget(self) -> None:
-        self.known.clear()
-        #: Of each unit, its first option and how many it has; of each option, its ids and log-weight.
-        self.first, self.count = np.zeros(1 << 10, np.int64), np.zeros(1 << 10, np.int64)
-        self.weight = np.zeros(1 << 12)
-        self.spelt: list[list[int]] = []
-
-    def segment(self, unit: str) -> list[tuple[float, list[int]]]:
-        """The likeliest segmentations of ``unit`` with their log-probabilities, best first."""
-        best: list[list[tuple]] = [[(0.0, 0, 0, ())]]
-        find = self.costs.get
-        for end in range(1, len(unit) + 1):
-            found = []
-            for start in range(max(0, end - self.longest), end):
+        self.known: dict[str, np.ndarray] = {}
+        self.remembered = 0
+
+    def lattice(self, unit: str) -> np.ndarray:
+        """Every piece that fits somewhere in ``unit``, by its start.
+
+        Rows are the log-probability that a segmentation which has come to the
+        start goes on with the piece, the piece's id, its start and its length.
+        The id of a character spelt in bytes is its negative code point.
+        """
+        find, n = self.costs.get, len(unit)
+        ahead = [0.0] * (n + 1)  # the log of the summed probability of all ways to go on
+        weights, ids, starts, lengths = [], [], [], []
+        for start in range(n - 1, -1, -1):
+            own = []
+            for end in range(start + 1, min(n, start + self.longest) + 1):
                 piece = find(unit[start:end])
                 if piece is None:
-                    if start < end - 1:
+                    if end > start + 1:
                         continue
-                    spelt = [self.spelt_bytes[b] for b in unit[start:end].encode()]
-                    piece = sum(p for p, _ in spelt), tuple(i for _, (i,) in spelt)
-                log_p, ids = piece
-                for rank, done in enumerate(best[start]):
-                    found.append((done[0] + log_p, start, rank, ids))
-            found.sort(reverse=True)
-            best.append(found[:self.options])
-        paths = []
-        for log_p, start, rank, ids in best[-1]:
-            parts = [ids]
-            while start:
-                _, start, rank, ids = best[start][rank]
-                parts.append(ids)
-            paths.append((log_p, [i for part in reversed(parts) for i in part]))
-        return paths
-
-    def unit(self, text: str) -> int:
-        """The number under which a unit's segmentations are remembered."""
-        found = self.known.get(text)
-        if found is None:
-            paths = self.segment(text)
-            found, at = len(self.known), len(self.spelt)
-            self.known[text] = found
-            if found == len(self.first):
-                self.first, self.count = np.resize(self.first, 2 * found), np.resize(self.count, 2 * found)
-            while at + len(paths) > len(self.weight):
-                self.weight = np.resize(self.weight, 2 * len(self.weight))
-            self.first[found], self.count[found] = at, len(paths)
-            self.spelt += [ids for _, ids in paths]
-            total = log(sum(exp(p - paths[0][0]) for p, _ in paths)) + paths[0][0]
-            self.weight[at:at + len(paths)] = [p - total for p, _ in paths]
-        return found
-
-    def sample(self, text: str, k: int, seed: int) -> Iterator[tuple[list[int], float, float]]:
+                    piece = sum(self.log_p[self.byte_ids[b]] for b in unit[start].encode()), -ord(unit[start])
+                own.append(piece[0] + ahead[end])
+                ids.append(piece[1])
+                lengths.append(end - start)
+            if len(own) == 1:
+                ahead[start] = own[0]
+                weights.append(0.0)
+            else:
+                top = max(own)
+                ahead[start] = total = top + log(sum([exp(p - top) for p in own]))
+                weights += [p - total for p in own]
+            starts += [start] * len(own)
+        return np.array([weights, ids, starts, lengths])[:, ::-1]
+
+    def sample(self, text: str, k: int, seed: int) -> Iterator[tuple[np.ndarray, float, float]]:
         """Up to ``k`` different segmentations of ``text``: ids, log-probability and inclusion score."""
-        if len(self.known) > REMEMBERED_UNITS:
-            self.forget()
-        units = np.array([self.unit(u) for u in UNIT.findall(" " + text)])
-        first, count = self.first[units], self.count[units]
-        options = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
-        for choice, log_p, inclusion in sample_paths(self.weight[options], count, k, seed):
-            spelt = map(self.spelt.__getitem__, (first + choice).tolist())
-            yield list(chain.from_iterable(spelt)), log_p, inclusion
+        if self.remembered > REMEMBERED_PIECES:
+            self.known.clear()
+            self.remembered = 0
+        units, parts = UNIT.findall(" " + text), []
+        for unit in units:
+            part = self.known.get(unit)
+            if part is None:
+                part = self.known[unit] = self.lattice(unit)
+                self.remembered += part.shape[1]
+            parts.append(part)
+        log_p, ids, start, length = np.concatenate(parts, axis=1)
+        sizes = np.array([len(unit) for unit in units])
+        start = start.astype(np.int64) + np.repeat(np.cumsum(sizes) - sizes, [part.shape[1] for part in parts])
+        for _, total, inclusion, taken in sample_paths(log_p, np.bincount(start), k, seed, start + length.astype(np.int64)):
+            found = ids[taken].astype(np.int32)
+            if (found < 0).any():
+                found = np.array([i for piece in found.tolist() for i in (
+                    (piece,) if piece >= 0 else [self.byte_ids[b] for b in chr(-piece).encode()])], dtype=np.int32)
+            yield found, total, inclusion
 
     def decode(self, ids: list[int]) -> str:
         """The text of a segmentation, exactly as it was encoded."""
@@ -133,43 +121,62 @@ def _exponentials(seed: int, n: int) -> np.ndarray:
     return -np.log((bits.astype(float) + 0.5) * 2.0 ** -53)
 
 
-def sample_paths(log_p: np.ndarray, counts: np.ndarray, k: int, seed: int) -> list[tuple[np.ndarray, float, float]]:
-    """``k`` different choices of one option per unit, drawn without replacement.
+def sample_paths(log_p: np.ndarray, counts: np.ndarray, k: int, seed: int,
+                 after: np.ndarray | None = None) -> list[tuple[np.ndarray, float, float, np.ndarray]]:
+    """``k`` different paths through a row of places, drawn without replacement.
 
-    Unit ``i`` has ``counts[i]`` options, whose log-probabilities follow each
-    other in ``log_p``. Returns the options chosen, the choice's
-    log-probability and its inclusion score: the chance of being among the
-    ``k``, given how early the next one would have come. Fewer are returned
-    if there are no more.
+    Place ``i`` has ``counts[i]`` options, whose log-probabilities follow each
+    other in ``log_p``. ``after`` is the place that each leads to: a later one,
+    by default the next. Returns, per path, its option at each place it comes
+    to, its log-probability, its inclusion score (the chance of being among
+    the ``k``, given how early the next one would have come), and its options
+    as positions in ``log_p``. Fewer are returned if there are no more.
     """
     first = np.cumsum(counts) - counts
-    unit = np.repeat(np.arange(len(counts)), counts)
-    open_nodes = []  # per path: log arrival times of the nodes that leave it, and the path
-    found = []
-    start, forced, time = 0, np.zeros(0, dtype=np.int64), float(np.log(_exponentials(seed, 1)[0]))
+    place = np.repeat(np.arange(len(counts)), counts)
+    after = place + 1 if after is None else after
+    p = np.exp(log_p)
+    found, open_nodes = [], []  # a node: all paths that leave a found one at one step; per path, the nodes' log arrival times
+    barred: dict[tuple[int, int], list[int]] = {}  # options already taken at a node
+    begun, at, time = np.zeros(0, dtype=np.int64), 0, float(np.log(_exponentials(seed, 1)[0]))
     while True:
-        # Refine one node to a single segmentation: each further unit's earliest option.
+        # Complete the path: at every place, the option that comes first.
         race = np.log(_exponentials(seed + 2 * len(found) + 1, len(log_p))) - log_p
-        chosen = np.flatnonzero(race == np.minimum.reduceat(race, first)[unit])
+        if found:
+            race[barred[node]] = np.inf
+        chosen = np.flatnonzero(race == np.minimum.reduceat(race, first)[place])
         chosen = chosen[np.searchsorted(chosen, first)]  # the first of equals
-        chosen[:len(forced)] = forced
-        prefix = np.concatenate([[0.0], np.cumsum(log_p[chosen])])
-        found.append((chosen - first, float(prefix[-1]), time))
-        # The options passed over are new nodes; each comes later than the node it was part of.
-        leaves = np.log(_exponentials(seed + 2 * len(found), len(log_p))) - prefix[:-1][unit] - log_p
-        leaves = np.logaddexp(time, leaves)
-        leaves[chosen] = np.inf
-        leaves[:first[start] if start < len(first) else len(leaves)] = np.inf
-        open_nodes.append((leaves, chosen))
-        ahead = [(float(times.min(initial=np.inf)), i) for i, (times, _) in enumerate(open_nodes)]
-        time, i = min(ahead)
+        options, leads = chosen.tolist(), after[chosen].tolist()
+        rest = []
+        while at < len(leads):
+            rest.append(options[at])
+            at = leads[at]
+        path = np.concatenate([begun, np.array(rest, dtype=np.int64)])
+        prefix = np.concatenate([[0.0], np.cumsum(log_p[path])])
+        # What is left at each step comes later than the path itself.
+        others = p.copy()
+        others[path] = 0
+        left = np.add.reduceat(others, first)[place[path]]
+        waits = np.log(_exponentials(seed + 2 * len(found) + 2, len(path) + 1))
+        with np.errstate(divide="ignore"):
+            times = np.logaddexp(time, waits[:-1] - prefix[:-1] - np.log(left))
+            if found:
+                times[:len(begun) + 1] = np.inf
+                barred[node].append(int(path[len(begun)]))
+                own = place[path[len(begun)]]
+                others = p[first[own]:first[own] + counts[own]].copy()
+                others[np.array(barred[node]) - first[own]] = 0
+                open_nodes[node[0]][node[1]] = np.logaddexp(time, waits[-1] - prefix[len(begun)] - np.log(others.sum()))
+        found.append((path, float(prefix[-1]), time))
+        open_nodes.append(times)
+        time, i = min((float(times.min()), i) for i, times in enumerate(open_nodes))
         if len(found) == k or time == np.inf:
-            return [(choice, p, float(-np.expm1(-np.exp(min(p + time, 700.0))))) for choice, p, _ in found]
-        times, path = open_nodes[i]
-        node = int(times.argmin())
-        times[node] = np.inf
-        start = int(unit[node]) + 1
-        forced = np.append(path[:start - 1], node)
+            return [(path - first[place[path]], total, float(-np.expm1(-np.exp(min(total + time, 700.0)))), path)
+                    for path, total, _ in found]
+        step = int(open_nodes[i].argmin())
+        node = i, step
+        barred.setdefault(node, [int(found[i][0][step])])
+        begun, at = found[i][0][:step], int(place[found[i][0][step]])
 
 
 def sample_segmentations(docs: DataFrame, model_file: str, k: int = 2, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -188,7 +195,7 @@ def sample_segmentations(docs: DataFrame, model_file: str, k: int = 2, text: str
                 rows = []
                 for at, (seed, body) in enumerate(zip(part.column(1).to_pylist(), part.column(2).to_pylist())):
                     for number, (ids, log_p, inclusion) in enumerate(segmenter.sample(body or "", k, seed)):
-                        rows.append((at, number, np.array(ids, dtype=np.int32), log_p, inclusion))
+                        rows.append((at, number, ids, log_p, inclusion))
                 at, number, ids, log_p, inclusion = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(at)), pa.array(number, pa.int32()), pa.array(ids, pa.list_(pa.int32())),

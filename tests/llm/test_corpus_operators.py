@@ -189,6 +189,21 @@ def test_drawing_without_replacement():
         assert abs(second[path] / len(draws) - expected) < 0.03
 
 
+def test_every_segmentation_of_a_word_can_be_drawn():
+    segmenter = segmentation.Segmenter(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+    def ways(text):
+        if not text:
+            return {(): 0.0}
+        return {(piece[1], *rest): piece[0] + log_p for end in range(1, len(text) + 1)
+                if (piece := segmenter.costs.get(text[:end])) for rest, log_p in ways(text[end:]).items()}
+
+    weights = ways(" there")
+    total = np.log(np.exp(list(weights.values())).sum())
+    drawn = {tuple(ids.tolist()): log_p for ids, log_p, _ in segmenter.sample("there", 1000, 3)}
+    assert len(drawn) > 4 and drawn == pytest.approx({ids: log_p - total for ids, log_p in weights.items()})
+
+
 def test_fingerprints_follow_the_next_document(spark, tmp_path, docs, rows):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     found = {r.doc_id: r for r in fingerprints.document_fingerprints(spark, str(tmp_path)).collect()}
