@@ -24,6 +24,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.llm.words import mix
 
@@ -207,10 +208,23 @@ def sample_segmentations(docs: DataFrame, model_file: str, k: int = 2, text: str
         sample, f"`{key}` {kind}, sample int, ids array<int>, log_prob double, inclusion double")
 
 
+def decode_segmentations(samples: DataFrame, model_file: str, ids: str = "ids", name: str = "decoded") -> DataFrame:
+    """Add ``name``, the text that the pieces in ``ids`` spell; NULL stays NULL."""
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segmenter = Segmenter(model_file)
+        for batch in batches:
+            column = batch.column(batch.schema.get_field_index(ids))
+            texts = [None if i is None else segmenter.decode(i) for i in column.to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, name])
+
+    return samples.mapInArrow(decode, StructType([*samples.schema.fields, StructField(name, StringType())]))
+
+
 def document_segmentations(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:
-    """Two different sampled segmentations of every document.
+    """Two different sampled segmentations of every document, and the digest of the text that each decodes to.
 
     ``model_file`` defaults to ``piece_bpe_32k.model`` in the folder named by TOKENIZER_DIR.
     """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return sample_segmentations(spark.read.parquet(f"{root}/documents.parquet"), model_file)
+    samples = sample_segmentations(spark.read.parquet(f"{root}/documents.parquet"), model_file)
+    return decode_segmentations(samples, model_file).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")

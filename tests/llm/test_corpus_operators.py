@@ -180,6 +180,13 @@ def test_segmentations_are_distinct_and_decode_exactly(docs, rows):
         assert {decode(r.ids) for r in own} == {text or ""}
 
 
+def test_segmentations_decode_as_a_table(spark, tmp_path, docs, rows):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = segmentation.document_segmentations(spark, str(tmp_path)).collect()
+    digests = {r[0]: hashlib.sha256((r[1] or "").encode()).hexdigest() for r in rows}
+    assert {(r.doc_id, r.decoded_sha256) for r in found} == set(digests.items())
+
+
 def test_drawing_without_replacement():
     p = {(a, b): x * y for a, x in enumerate((0.6, 0.3, 0.1)) for b, y in enumerate((0.7, 0.3))}
     draws = [segmentation.sample_paths(np.log([0.6, 0.3, 0.1, 0.7, 0.3]), np.array([3, 2]), 2, 7919 * i) for i in range(8000)]
