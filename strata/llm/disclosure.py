@@ -63,8 +63,9 @@ def _matches(text: Column, pattern: str, sign: str | None = None) -> Column:
     return F.coalesce(F.when(F.contains(text, F.lit(sign)), found).otherwise(nothing) if sign else found, nothing)
 
 
-def _spans(text: Column, matches: Column, pattern: str, kind: str) -> Column:
-    """Place ``matches`` of ``pattern`` in ``text``: the text between them gives their offsets."""
+def _spans(text: Column, matches: Column, pattern: str, kind: str,
+           keep: Callable[[Column], Column] = lambda value: F.lit(True)) -> Column:
+    """Place the ``matches`` of ``pattern`` to ``keep`` in ``text``: the text between them gives their offsets."""
     between = F.split(text, pattern, -1)
     steps = F.zip_with(F.slice(between, 1, F.size(matches)), matches,
                        lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
@@ -74,7 +75,8 @@ def _spans(text: Column, matches: Column, pattern: str, kind: str) -> Column:
         start = done["at"] + step["gap"]
         end = start + F.length(step["value"])
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), step["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        return F.struct(end.alias("at"), F.when(keep(step["value"]), F.concat(done["spans"], F.array(span)))
+                        .otherwise(done["spans"]).alias("spans"))
 
     found = F.aggregate(steps, nothing, place, lambda done: done["spans"])
     return F.when(F.size(matches) > 0, found).otherwise(nothing["spans"])
@@ -116,14 +118,15 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.when(F.rlike(text, F.lit(UNSPACED)), F.concat(words, pairs)).otherwise(words))
 
 
-def _term_spans(text: Column) -> Column:
-    """Where the terms of ``text`` stand; see ``_terms``."""
+def _term_spans(text: Column, telling: Callable[[Column], Column]) -> Column:
+    """Where the ``telling`` terms of ``text`` stand; see ``_terms``."""
     runs = _spans(text, _matches(text, f"{UNSPACED}+"), f"{UNSPACED}+", "word")
     pairs = F.flatten(F.transform(runs, lambda run: F.transform(
         F.sequence(F.lit(0), F.length(run["value"]) - 1), lambda i: F.struct(
             F.lit("word").alias("kind"), (run["start"] + i).alias("start"),
             F.least(run["start"] + i + 2, run["end"]).alias("end"), F.substring(run["value"], i + 1, F.lit(2)).alias("value")))))
-    words = _spans(text, _matches(text, WORD), WORD, "word")
+    pairs = F.filter(pairs, lambda s: telling(s["value"]))
+    words = _spans(text, _matches(text, WORD), WORD, "word", telling)
     return F.when(F.rlike(text, F.lit(UNSPACED)), F.array_sort(F.concat(words, pairs), lambda a, b: a["start"] - b["start"])).otherwise(words)
 
 
@@ -215,8 +218,8 @@ def find_disclosures(docs: DataFrame, text: str = "text", key: str = "doc_id", r
         "holders")
     rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
     rows = with_identifiers(rows.join(holders, F.col("key").eqNullSafe(F.col("holder")), "left"))
-    rows = rows.withColumn("terms", F.when(F.col("words").isNotNull(), _term_spans(_masked(F.col("text"), F.col("ids")))))
-    telling = F.filter("terms", lambda s: F.map_contains_key("words", F.lower(s["value"])))
+    rows = rows.withColumn("rest", F.when(F.col("words").isNotNull(), _masked(F.col("text"), F.col("ids"))))
+    telling = _term_spans(F.col("rest"), lambda value: F.map_contains_key("words", F.lower(value)))
     telling = F.transform(telling, lambda s: s.withField(
         "kind", F.when(F.element_at("words", F.lower(s["value"])) >= remove_at, F.lit("name")).otherwise(F.lit("word"))))
     rows = rows.withColumn("telling", F.when(F.col("words").isNotNull(), telling))
