@@ -7,6 +7,8 @@ inside whole-stage code generation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
@@ -77,11 +79,6 @@ def pct_half_up(num: Column, den: Column) -> Column:
     return F.when(d != 0, (sign * q) / F.lit(100.0))
 
 
-def ratio_pct_half_up(num: Column, den: Column) -> Column:
-    """Alias kept for readability where the inputs are counts."""
-    return pct_half_up(num, den)
-
-
 def month_of(c: Column | str) -> Column:
     """Calendar month of a date as 'yyyy-MM'."""
     return F.date_format(_col(c), "yyyy-MM")
@@ -96,6 +93,24 @@ def utc_month(ts: Column | str) -> Column:
     return F.date_format(F.to_utc_timestamp(_col(ts), F.current_timezone()), "yyyy-MM")
 
 
+def utc_midnight(day: Column | str) -> Column:
+    """The instant at which a calendar date begins in UTC, whatever the session zone."""
+    return F.timestamp_seconds(F.unix_date(_col(day)).cast("bigint") * 86400)
+
+
 def arrival_order(descending: bool = False) -> list[Column]:
     cols = [F.col(c) for c in ARRIVAL]
     return [c.desc() for c in cols] if descending else [c.asc() for c in cols]
+
+
+def repaired(c: Column | str, words: Sequence[str], distance: int = 2) -> Column:
+    """``c``, or the only one of ``words`` that lies 1 to ``distance`` edits away from it.
+
+    An edit inserts, removes or changes one character. Text that is near no
+    word, near several, or equal to one with no other near it stays, as does
+    NULL.
+    """
+    c = _col(c)
+    edits = {w: F.levenshtein(c, F.lit(w), distance) for w in words}  # -1 when further away
+    near = F.array_compact(F.array(*[F.when(n > 0, F.lit(w)) for w, n in edits.items()]))
+    return F.when(F.size(near) == 1, near[0]).otherwise(c)

@@ -120,7 +120,3 @@ def infer_types(df: DataFrame, table: str) -> DataFrame:
                                 F.col(f"{col}__n").cast("bigint").alias("present_values")))
     return wide.select(F.inline(F.array(*per_col))).select(
         F.lit(table).alias("table_name"), "column_name", "proposed_type", "present_values")
-
-
-def schema_of(struct: StructType) -> list[tuple[str, str]]:
-    return [(f.name, type_name(f.dataType)) for f in struct.fields]

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import is_present, normalized
+from strata.operators.baskets import item_pairs
+from strata.operators.forecast import forecast_by_share
 from strata.operators.graph import connected_components, with_component_size
 from strata.operators.model import churn_labels, churn_probability, fit_churn_model, history_features
 from strata.plans import retail
@@ -70,3 +72,25 @@ def churn_propensity(spark: SparkSession, root: str, cut: dt.date = CHURN_CUT) -
     data = churn_training_set(spark, root, cut)
     model = fit_churn_model(data)
     return churn_probability(model, data)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Every pair of products bought in one completed order, with its counts and lift."""
+    completed = retail.completed_orders(retail.silver_orders_base(read_table(spark, root, "order_feed")))
+    sku = F.upper(F.trim("product_sku"))
+    lines = (read_table(spark, root, "order_lines").filter(F.col("quantity") > 0)
+             .select("order_id", sku.alias("sku")).filter(F.col("sku") != ""))
+    pairs = item_pairs(lines.join(completed.select("order_id"), "order_id", "left_semi"), "order_id", "sku")
+    return pairs.select(F.col("item_a").alias("sku_a"), F.col("item_b").alias("sku_b"), F.col("together").alias("orders_together"),
+                        F.col("baskets_a").alias("orders_a"), F.col("baskets_b").alias("orders_b"), "lift")
+
+
+def demand_forecast(spark: SparkSession, root: str, start: dt.date = dt.date(2024, 10, 1), months: int = 3) -> DataFrame:
+    """Completed orders expected per product category in the months from ``start``, from earlier orders only."""
+    completed = retail.completed_orders(retail.silver_orders_base(read_table(spark, root, "order_feed")))
+    per_sku = (completed.filter(F.col("order_date") < F.lit(start))
+               .groupBy("product_sku", F.trunc("order_date", "month").alias("month")).agg(F.count(F.lit(1)).alias("orders")))
+    catalog = read_table(spark, root, "products").select("product_sku", "category")
+    monthly = per_sku.join(catalog, "product_sku", "left").groupBy("category", "month").agg(F.sum("orders").alias("orders"))
+    ahead = forecast_by_share(monthly, "category", "month", "orders", start, months)
+    return ahead.select("category", F.date_format("month", "yyyy-MM").alias("month"), F.col("forecast").alias("forecast_orders"))

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import (
-    ARRIVAL, arrival_order, is_missing, is_present, normalized, pct_half_up, utc_date, utc_month,
+    ARRIVAL, arrival_order, is_missing, is_present, normalized, pct_half_up, repaired, utc_date, utc_midnight, utc_month,
 )
-from strata.operators import cleaning, history
+from strata.operators import cleaning, history, temporal
 from strata.operators.governance import subject_key
 from strata.operators.sequencing import exact_quantile
 from strata.plans import retail
@@ -284,3 +284,57 @@ def status_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Row count per raw status exactly as delivered."""
     return (read_table(spark, root, "order_feed").groupBy("status")
             .agg(F.count(F.lit(1)).cast("bigint").alias("row_count")))
+
+
+def orders_with_customer_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Silver orders with their customer as known at the end of the order date.
+
+    Each order takes the customer version that had arrived by then, never a
+    later one; orders without any stay, with NULL customer columns.
+    """
+    path = f"{workspace(spark, 'orders-as-of')}/silver_orders"
+    write_table(retail.silver_orders_base(read_table(spark, root, "order_feed"))
+                .select("order_id", "order_date", "customer_id", "status", "line_total"), path)
+    orders = read_layer(spark, path)
+    versions = scd2_frame(read_table(spark, root, "customer_feed")).withColumn("version_from", F.col("effective_from"))
+    day_end = utc_midnight(F.date_add("order_date", 1))
+    return temporal.join_as_of(orders, versions, "customer_id", day_end, "effective_from", "effective_to",
+                      ["name", "email", "city", "state", "version_from"])
+
+
+#: The order statuses the shop uses.
+STATUSES = ("complete", "pending", "cancelled", "shipped", "returned")
+
+
+def repair_statuses(orders: DataFrame) -> DataFrame:
+    """Give misspelled statuses the one known status they are near; a second run changes nothing."""
+    return orders.withColumn("status", repaired("status", STATUSES))
+
+
+def reprocess_misspelled_statuses(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild Silver orders and Gold monthly revenue with repaired statuses, and compare the months.
+
+    Both tables are written anew beside each other; the raw feed is only read.
+    """
+    base = workspace(spark, "reprocess")
+    silver = retail.silver_orders_base(read_table(spark, root, "order_feed")).withColumn("status_before", F.col("status"))
+    write_table(repair_statuses(silver), f"{base}/silver_orders")
+    orders = read_layer(spark, f"{base}/silver_orders")
+    completed = retail.completed_orders(orders.drop("status_before"))
+    write_table(retail.gold_monthly_revenue(completed), f"{base}/gold_monthly_revenue")
+    before = (retail.completed_orders(orders.withColumn("status", F.col("status_before"))).groupBy("month")
+              .agg(retail.money_sum().cast("double").alias("revenue_before"), F.count(F.lit(1)).alias("orders_before")))
+    after = read_layer(spark, f"{base}/gold_monthly_revenue")
+    return after.join(before, "month", "left").select(
+        "month", F.coalesce("revenue_before", F.lit(0.0)).alias("revenue_before"), F.col("revenue").alias("revenue_after"),
+        F.coalesce("orders_before", F.lit(0)).cast("bigint").alias("orders_before"), F.col("order_count").alias("orders_after"))
+
+
+def ingest_volume_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows received per feed and calendar day, and days that are missing, low or high for the four weeks before."""
+    counts = [read_table(spark, root, table).groupBy(utc_date("ingested_at").alias("ingest_day"))
+              .agg(F.count(F.lit(1)).alias("rows_received")).withColumn("feed", F.lit(feed))
+              for feed, table in (("orders", "order_feed"), ("customers", "customer_feed"))]
+    daily = temporal.daily_volume(counts[0].unionByName(counts[1]), "feed", "ingest_day", "rows_received")
+    return temporal.volume_alerts(daily, "feed", "ingest_day", "rows_received").select(
+        "feed", "ingest_day", "rows_received", "expected_rows", "alert")

@@ -6,13 +6,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from strata.functions.columns import utc_date
+from strata.operators.quality import table_issues
 from strata.plans import quality_jobs, retail
 from strata.session import workspace
 from strata.sources.files import (
-    NULL_TOKEN, append_batch, clustered_write, layer_path, null_count_metrics, read_csv,
+    append_batch, clustered_write, land_csv, layer_path, null_count_metrics, read_csv,
     read_evolving, read_layer, with_row_id, write_csv, write_table,
 )
 from strata.sources.tables import CUSTOMER_FEED_SCHEMA, ORDER_FEED_SCHEMA, read_table
@@ -21,25 +21,23 @@ log = logging.getLogger("strata")
 
 
 def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
-    """Write the order feed as header CSV and read it back with its schema.
-
-    A text value equal to the NULL token could not be told from NULL, so
-    the write counts such values and the job refuses to continue if any.
-    """
-    feed = read_table(spark, root, "order_feed")
+    """Write the order feed as header CSV and read it back with its schema, losing nothing."""
     path = f"{workspace(spark, 'csv')}/orders"
-    text_cols = [f.name for f in feed.schema.fields if isinstance(f.dataType, StringType)]
-    clash = F.lit(False)
-    for c in text_cols:
-        clash = clash | F.coalesce(F.col(c) == NULL_TOKEN, F.lit(False))
-    from pyspark.sql import Observation
-    obs = Observation("csv-null-token")
-    write_csv(feed.observe(obs, F.count_if(clash).alias("clash")), path)
-    if obs.get["clash"]:
-        raise ValueError(f"{obs.get['clash']} text values equal the CSV NULL token")
+    write_csv(read_table(spark, root, "order_feed"), path)
     return read_csv(spark, path, ORDER_FEED_SCHEMA)
 
 
+def land_order_exports(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Load order export files into Bronze and return the records quarantined as malformed.
+
+    Bronze orders and the quarantine are the ``malformed=false`` and
+    ``malformed=true`` partitions of one table. Odd values such as NULL, NaN
+    or a negative quantity are not malformed and land unchanged.
+    """
+    _, quarantined = land_csv(spark, path, ORDER_FEED_SCHEMA, out or f"{workspace(spark, 'bronze')}/orders")
+    return quarantined
+
+
 #: Lines of one export that a single write task takes on.
 ROWS_PER_WRITE_TASK = 1_000_000
 
@@ -74,11 +72,6 @@ def clustered_orders(spark: SparkSession, root: str, files: int = 16) -> DataFra
     return read_layer(spark, path)
 
 
-ISSUE_COLUMNS = [f"_m_{c}" for c in quality_jobs.ORDER_REQUIRED] + [
-    "duplicate_keys", "negative_quantity", "zero_quantity", "negative_price", "zero_price",
-    "future_dates", "price_outliers"]
-ISSUE_COLUMNS_CUSTOMERS = [f"_m_{c}" for c in quality_jobs.CUSTOMER_REQUIRED] + ISSUE_COLUMNS[5:]
-
 LAYERED_TABLES = [("bronze", "customers"), ("bronze", "orders"), ("silver", "customers"),
                   ("silver", "orders"), ("gold", "monthly_revenue"), ("gold", "customer_metrics"),
                   ("gold", "repeat_customer_rate")]
@@ -105,14 +98,10 @@ def layered_refresh(spark: SparkSession, root: str, out: str | None = None) -> D
     b_ord = put(b_ord_in, "bronze", "orders", null_count_metrics(b_ord_in))
     cust_cols = [f.name for f in CUSTOMER_FEED_SCHEMA.fields]
     ord_cols = [f.name for f in ORDER_FEED_SCHEMA.fields]
-    reports = quality_jobs.report_issues(quality_jobs._report(
-        b_ord.select(*ord_cols), "orders", quality_jobs.ORDER_REQUIRED, "order_id", True, retail.CUTOFF)
-        .select("table_name", *ISSUE_COLUMNS)).unionByName(quality_jobs.report_issues(quality_jobs._report(
-            b_cust.select(*cust_cols), "customers", quality_jobs.CUSTOMER_REQUIRED, "customer_id", False,
-            retail.CUTOFF).select("table_name", *ISSUE_COLUMNS_CUSTOMERS)))
-    # The issues table has one row per failed check, a dozen at most.
-    for r in reports.collect():
-        log.info("bronze quality %s: %s on %s: %s rows", r.table_name, r.type, r.column, r["count"])
+    for df, table in ((b_cust.select(*cust_cols), "customer_feed"), (b_ord.select(*ord_cols), "order_feed")):
+        # One row per failed check.
+        for r in table_issues(df, table, quality_jobs.table_checks(table)).collect():
+            log.info("bronze quality %s: %s on %s: %s rows", table, r.rule, r.column_name, r.issue_count)
     s_cust = put(retail.silver_customers(b_cust.select(*cust_cols)), "silver", "customers")
     s_ord = put(retail.enrich_orders(retail.silver_orders_base(b_ord.select(*ord_cols)), s_cust),
                 "silver", "orders")

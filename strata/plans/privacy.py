@@ -7,13 +7,16 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.functions.columns import utc_date, utc_month
 from strata.operators import governance as gov
 from strata.operators.quality import sigma_stats
 from strata.operators.sessions import session_totals
+from strata.operators.temporal import running_count
 from strata.plans import retail
+from strata.plans.quality_jobs import quality_triage
 from strata.session import workspace
 from strata.sources.files import read_layer, write_table
 from strata.sources.tables import read_table
@@ -286,3 +289,37 @@ def consent_conflicts(spark: SparkSession, root: str) -> DataFrame:
         F.max_by("_pref", F.struct(F.col("recorded_at"), F.col("_pref") == "opt_out"))
         .alias("resolved_preference"))
     return grouped.filter(F.col("_answers") > 1).drop("_answers")
+
+
+def retention_violations(orders: DataFrame, years: int = 3) -> DataFrame:
+    """Silver orders held beyond ``years`` at the end of a month, for each month in which that number grows.
+
+    An order dated before the month that began ``years`` ago counts from the
+    end of that month on, or of the month in which it was ingested if later.
+    """
+    overdue = F.add_months(F.trunc("order_date", "month"), 12 * years)
+    held = F.trunc(utc_date("ingested_at"), "month")
+    return running_count(orders, F.greatest(overdue, held), "retention_violations")
+
+
+def compliance_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: PII reads and readers, failed accesses, erasure requests, data quality and overdue orders."""
+    access = (access_events(spark, root)
+              .groupBy(utc_month("event_ts").alias("month"), "user_id")
+              .agg(F.count_if("is_pii_read").alias("_pii"), F.count_if(~F.col("succeeded")).alias("_failed"))
+              .groupBy("month").agg(F.sum("_pii").alias("pii_reads"), F.count_if(F.col("_pii") > 0).alias("pii_users"),
+                                    F.sum("_failed").alias("failed_attempts")))
+    erasures = (read_table(spark, root, "privacy_requests")
+                .filter(F.lower(F.trim("request_type")) == "erasure")
+                .groupBy(utc_month("received_at").alias("month")).agg(F.count(F.lit(1)).alias("deletion_requests")))
+    quality = quality_triage(spark, root).select(F.col("slice").alias("month"), "quality_score", F.lit(True).alias("_fed"))
+    months = access.join(erasures, "month", "full").join(quality, "month", "full")
+    overdue = retention_violations(retail.silver_orders_base(read_table(spark, root, "order_feed")))
+    # All sides have one row a month. A month without a new violation keeps the last count.
+    joined = months.withColumn("_shown", F.lit(True)).join(
+        overdue.withColumn("month", F.date_format("month", "yyyy-MM")), "month", "full")
+    so_far = F.max("retention_violations").over(Window.orderBy("month"))
+    counts = ["pii_reads", "pii_users", "failed_attempts", "deletion_requests", "retention_violations"]
+    filled = {c: F.coalesce(c, F.lit(0)).cast("bigint") for c in counts}
+    return (joined.withColumn("retention_violations", so_far).filter("_shown").withColumns(filled)
+            .select("month", *counts[:4], "quality_score", "retention_violations"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ from strata.functions.columns import is_missing, pct_half_up, utc_month
 from strata.operators import quality as q
 from strata.operators.schema import contract_check
 from strata.plans import retail
+from strata.session import workspace
+from strata.sources.files import read_layer, write_table
 from strata.sources.tables import read_table, table_path
 
 log = logging.getLogger("strata")
@@ -101,41 +105,25 @@ def sigma_outliers(spark: SparkSession, root: str) -> DataFrame:
                                           F.coalesce("outlier_count", F.lit(0)).cast("bigint").alias("outlier_count"))
 
 
-def _report(df: DataFrame, table: str, required, key: str, orders: bool,
-            as_of: dt.date, by=()) -> DataFrame:
-    """The quality report of one table, optionally per slice ``by``."""
-    by = list(by)
-    missing = [F.count_if(is_missing(df, c)).alias(f"_m_{c}") for c in required if c in df.columns]
-    absent = [c for c in required if c not in df.columns]
-    if absent:
-        log.warning("quality report %s: required columns absent: %s", table, absent)
-    complete = F.lit(True)
-    for c in required:
-        if c in df.columns:
-            complete = complete & ~is_missing(df, c)
-    aggs = [F.count(F.lit(1)).cast("bigint").alias("total_rows"),
-            F.count_if(complete).cast("bigint").alias("complete_rows"), *missing]
-    if orders:
-        aggs += [F.count_if(cond).cast("bigint").alias(name) for name, _, cond in invalid_rules()]
-        aggs.append(F.count_if(F.col("order_date") > F.lit(as_of)).cast("bigint").alias("future_dates"))
-    main = df.groupBy(*by).agg(*aggs)
-    null_issues = sum((F.col(f"_m_{c}") for c in required if c in df.columns), F.lit(0)).cast("bigint")
-    main = main.withColumn("null_issues", null_issues)
-    dup = (df.groupBy(*by, key).agg(F.count(F.lit(1)).alias("_n"))
-           .groupBy(*by).agg(F.count_if(F.col("_n") > 1).cast("bigint").alias("duplicate_keys")))
-    out = main.crossJoin(dup) if not by else main.join(dup, by, "left")
-    if orders:
-        stats = q.sigma_stats(df, "price", by=by)
-        above = q.count_above(df, "price", stats, by=by).withColumnRenamed("outlier_count", "price_outliers")
-        out = out.crossJoin(above) if not by else out.join(above, by, "left")
-    else:
-        for c in ("negative_quantity", "zero_quantity", "negative_price", "zero_price",
-                  "future_dates", "price_outliers"):
-            out = out.withColumn(c, F.lit(None).cast("bigint"))
-    valid = (F.col("total_rows") - F.col("null_issues")).cast("bigint")
-    return (out.withColumn("valid_rows", valid)
-            .withColumn("quality_score", pct_half_up(F.col("valid_rows"), F.col("total_rows")))
-            .withColumn("table_name", F.lit(table)))
+def table_checks(table: str, as_of: dt.date = CUTOFF) -> list[q.Check]:
+    """The checks of each raw table."""
+    return {
+        "customer_feed": q.checks_for(CUSTOMER_REQUIRED, "customer_id"),
+        "order_feed": q.checks_for(ORDER_REQUIRED, "order_id", ["quantity", "price"], ["price"], ["order_date"], as_of),
+        "order_lines": q.checks_for(["product_sku", "quantity", "price"], None, ["quantity", "price"], ["price"]),
+        "products": q.checks_for(["product_name", "category"], "product_sku"),
+        "consent_events": q.checks_for(["preference"], "consent_id"),
+        "access_log": q.checks_for(["ip_address"], "event_id"),
+    }[table]
+
+
+QUALITY_TABLES = ("customer_feed", "order_feed", "order_lines", "products", "consent_events", "access_log")
+
+
+def quality_issues(spark: SparkSession, root: str, as_of: dt.date = CUTOFF) -> DataFrame:
+    """Every issue of all raw tables as delivered, one row per failed check."""
+    parts = [q.table_issues(spark.read.parquet(table_path(root, t)), t, table_checks(t, as_of)) for t in QUALITY_TABLES]
+    return reduce(DataFrame.unionByName, parts)
 
 
 REPORT_COLUMNS = ["table_name", "total_rows", "valid_rows", "complete_rows", "quality_score",
@@ -143,36 +131,48 @@ REPORT_COLUMNS = ["table_name", "total_rows", "valid_rows", "complete_rows", "qu
                   "negative_price", "zero_price", "future_dates", "price_outliers"]
 
 
-def report_issues(report: DataFrame) -> DataFrame:
-    """The report as (table_name, type, column, count) rows with counts above 0."""
-    missing_cols = [c for c in report.columns if c.startswith("_m_")]
-    issue_cols = missing_cols + ["duplicate_keys", "negative_quantity", "zero_quantity",
-                                 "negative_price", "zero_price", "future_dates", "price_outliers"]
-    kinds = {"duplicate_keys": "DUPLICATES", "price_outliers": "OUTLIER"}
-    long = report.select("table_name", *[F.col(c).cast("bigint") for c in issue_cols]).unpivot(
-        ["table_name"], issue_cols, "check", "count")
-    kind = F.when(F.col("check").startswith("_m_"), F.lit("NULL_VALUES"))
-    for c, k in kinds.items():
-        kind = kind.when(F.col("check") == c, F.lit(k))
-    kind = kind.otherwise(F.lit("INVALID_VALUE"))
-    return (long.filter(F.col("count") > 0)
-            .select("table_name", kind.alias("type"),
-                    F.regexp_replace("check", "^_m_", "").alias("column"), "count"))
+def report_of(counts: DataFrame, table: str, checks: Sequence[q.Check]) -> DataFrame:
+    """The counts of ``checks`` with a table's score: 100 x (rows - missing values) / rows.
+
+    A count whose check was not made is NULL.
+    """
+    made = {c.name for c in checks}
+    key = next((c.name for c in checks if c.rule == "duplicate"), None)
+    count = lambda name: F.col(name) if name in made else F.lit(None).cast("bigint")
+    missing = sum((F.col(c.name) for c in checks if c.rule == "missing"), F.lit(0)).cast("bigint")
+    invalid = ["negative_quantity", "zero_quantity", "negative_price", "zero_price"]
+    return counts.withColumns({
+        "table_name": F.lit(table), "null_issues": missing, "valid_rows": F.col("total_rows") - missing,
+        "quality_score": q.score_from(F.col("total_rows"), missing), "duplicate_keys": count(key),
+        **{c: count(c) for c in invalid}, "future_dates": count("future_order_date"), "price_outliers": count("outlier_price")})
 
 
 def bronze_quality_reports(spark: SparkSession, root: str, as_of: dt.date = CUTOFF) -> DataFrame:
-    """Quality report of the raw customer and order feeds, one row each."""
-    cust = _report(read_table(spark, root, "customer_feed"), "customers", CUSTOMER_REQUIRED,
-                   "customer_id", False, as_of)
-    orders = _report(read_table(spark, root, "order_feed"), "orders", ORDER_REQUIRED, "order_id", True, as_of)
-    return cust.select(*REPORT_COLUMNS).unionByName(orders.select(*REPORT_COLUMNS))
+    """Quality report of the raw customer and order feeds, one row each.
+
+    The feeds are read with the schema they were delivered with, so a column
+    that is gone gives a warning. The issues are written to a table of their
+    own beside the report and logged.
+    """
+    base, reports = workspace(spark, "quality"), []
+    for table, feed in (("customers", "customer_feed"), ("orders", "order_feed")):
+        df = spark.read.parquet(table_path(root, feed))
+        checks = q.applicable(df, feed, table_checks(feed, as_of))
+        write_table(q.check_counts(df, checks), f"{base}/counts/{table}")
+        counts = read_layer(spark, f"{base}/counts/{table}")
+        write_table(q.issue_rows(counts, table, checks), f"{base}/issues", mode="append")
+        reports.append(report_of(counts, table, checks).select(*REPORT_COLUMNS))
+    for r in read_layer(spark, f"{base}/issues").collect():  # one row per failed check
+        log.info("quality of %s: %s %s in %s: %s", r.table_name, r.issue_type, r.rule, r.column_name, r.issue_count)
+    return reports[0].unionByName(reports[1])
 
 
 def quality_triage(spark: SparkSession, root: str, as_of: dt.date = CUTOFF) -> DataFrame:
     """Grade each month of arrivals and name its issues and priority action."""
     df = read_table(spark, root, "order_feed").withColumn("slice", utc_month("ingested_at"))
-    rep = _report(df, "orders", ORDER_REQUIRED, "order_id", True, as_of, by=["slice"])
-    missing_flags = [F.col(f"_m_{c}") > 0 for c in ORDER_REQUIRED]
+    checks = table_checks("order_feed", as_of)
+    rep = report_of(q.check_counts(df, checks, ["slice"]), "orders", checks)
+    missing_flags = [F.col(f"missing_{c}") > 0 for c in ORDER_REQUIRED]
     invalid = ["negative_quantity", "zero_quantity", "negative_price", "zero_price", "future_dates"]
     critical = sum((f.cast("int") for f in missing_flags), F.lit(0)) + (F.col("duplicate_keys") > 0).cast("int")
     warnings = (sum(((F.col(c) > 0).cast("int") for c in invalid), F.lit(0))

@@ -715,7 +715,7 @@ g AS (SELECT source_file, CAST(count(*) AS BIGINT) AS rows_ingested,
              CAST(count(*) FILTER (WHERE {_REJECTED}) AS BIGINT) AS rows_rejected,
              count(*) FILTER (WHERE order_id IS NOT NULL AND order_id <> '' AND customer_id IS NOT NULL
                AND customer_id <> '' AND order_date IS NOT NULL AND status IS NOT NULL AND status <> ''
-               AND quantity IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)
+               AND quantity IS NOT NULL AND price IS NOT NULL
                AND product_sku IS NOT NULL AND product_sku <> '') AS c,
              avg(lag) AS avg_lag_days, CAST(max(lag) AS INT) AS max_lag_days
       FROM f GROUP BY source_file)
@@ -882,3 +882,99 @@ SELECT month, CAST(count(*) AS BIGINT) AS total_orders,
        {pct('count(*) FILTER (WHERE p.product_sku IS NULL)', 'count(*)')} AS uncatalogued_pct
 FROM completed c LEFT JOIN products p ON c.product_sku = p.product_sku
 GROUP BY month"""
+
+
+ORDERS_WITH_CUSTOMER_AS_OF_SQL = "WITH" + SILVER_ORDERS_BASE + "," + SCD2 + """,
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY effective_from, effective_to NULLS LAST) AS n FROM history)
+SELECT o.order_id, o.order_date, o.customer_id, o.status, o.line_total, h.name, h.email, h.city, h.state,
+       h.effective_from AS version_from
+FROM silver_orders_base o LEFT JOIN numbered h ON h.customer_id = o.customer_id AND h.n = (
+  SELECT max(n) FROM numbered v WHERE v.customer_id = o.customer_id
+     AND v.effective_from < timezone('UTC', CAST(o.order_date + 1 AS TIMESTAMP)))"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = "WITH" + SILVER_ORDERS_BASE + """,
+b AS (SELECT DISTINCT order_id, upper(trim(product_sku, ' ')) AS sku FROM order_lines
+      WHERE quantity > 0 AND trim(product_sku, ' ') <> '' AND order_id IN (SELECT order_id FROM completed)),
+n AS (SELECT sku, count(*) AS n FROM b GROUP BY sku),
+p AS (SELECT x.sku AS sku_a, y.sku AS sku_b, count(*) AS t FROM b x JOIN b y ON x.order_id = y.order_id AND x.sku < y.sku GROUP BY ALL)
+SELECT sku_a, sku_b, CAST(t AS BIGINT) AS orders_together, CAST(a.n AS BIGINT) AS orders_a, CAST(c.n AS BIGINT) AS orders_b,
+       CAST(t AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM b) / (a.n * c.n) AS lift
+FROM p JOIN n a ON a.sku = sku_a JOIN n c ON c.sku = sku_b"""
+
+
+def _edits(word: str) -> str:
+    return f"CAST(levenshtein(status, '{word}') BETWEEN 1 AND 2 AS INT)"
+
+
+_STATUSES = ("complete", "pending", "cancelled", "shipped", "returned")
+REPROCESS_MISSPELLED_STATUSES_SQL = "WITH" + SILVER_ORDERS_BASE + f""",
+r AS (SELECT strftime(order_date, '%Y-%m') AS month, CAST(line_total AS DECIMAL(18,2)) AS total, status = 'complete' AS was,
+             CASE WHEN {' + '.join(map(_edits, _STATUSES))} = 1 THEN levenshtein(status, 'complete') BETWEEN 1 AND 2
+                  ELSE status = 'complete' END AS now
+      FROM silver_orders_base)
+SELECT month, CAST(coalesce(sum(total) FILTER (WHERE was), 0) AS DOUBLE) AS revenue_before, CAST(sum(total) AS DOUBLE) AS revenue_after,
+       count(*) FILTER (WHERE was) AS orders_before, count(*) AS orders_after
+FROM r WHERE now GROUP BY month"""
+
+INGEST_VOLUME_ALERTS_SQL = """
+WITH f AS (SELECT 'orders' AS feed, CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS d FROM order_feed
+           UNION ALL SELECT 'customers', CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) FROM customer_feed),
+days AS (SELECT feed, CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS d FROM f GROUP BY feed),
+n AS (SELECT days.feed, days.d, count(f.d) AS n FROM days LEFT JOIN f ON f.feed = days.feed AND f.d = days.d GROUP BY ALL),
+s AS (SELECT *, count(*) OVER w AS c, avg(n) OVER w AS m, stddev_samp(n) OVER w AS sd FROM n
+      WINDOW w AS (PARTITION BY feed ORDER BY d ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT feed, d AS ingest_day, n AS rows_received, CASE WHEN c = 28 THEN m END AS expected_rows,
+       CASE WHEN n = 0 THEN 'missing' WHEN c < 28 OR sd = 0 THEN 'normal' WHEN n < m - 3 * sd THEN 'low'
+            WHEN n > m + 3 * sd THEN 'high' ELSE 'normal' END AS alert
+FROM s"""
+
+COMPLIANCE_DASHBOARD_SQL = ("WITH" + SILVER_ORDERS_BASE + ", triage AS (" + QUALITY_TRIAGE_SQL + "), audit AS ("
+                            + ACCESS_AUDIT_SQL[:ACCESS_AUDIT_SQL.index("u AS (")].replace("SELECT ev.user_id", "SELECT ev.event_ts, ev.user_id")
+                            .rstrip().rstrip(",") + """ SELECT * FROM f),
+e AS (SELECT strftime(event_ts AT TIME ZONE 'UTC', '%Y-%m') AS month, count(*) FILTER (WHERE is_pii) AS pii_reads,
+             count(DISTINCT user_id) FILTER (WHERE is_pii) AS pii_users, count(*) FILTER (WHERE NOT succeeded) AS failed_attempts
+      FROM audit GROUP BY 1),
+q AS (SELECT strftime(received_at AT TIME ZONE 'UTC', '%Y-%m') AS month, count(*) AS n FROM privacy_requests
+      WHERE lower(trim(request_type, ' ')) = 'erasure' GROUP BY 1),
+m AS (SELECT month FROM e UNION SELECT month FROM q UNION SELECT slice FROM triage)
+SELECT m.month, coalesce(pii_reads, 0) AS pii_reads, coalesce(pii_users, 0) AS pii_users, coalesce(failed_attempts, 0) AS failed_attempts,
+       coalesce(q.n, 0) AS deletion_requests, triage.quality_score,
+       (SELECT count(*) FROM silver_orders_base s
+        WHERE CAST(s.ingested_at AT TIME ZONE 'UTC' AS DATE) < CAST(m.month || '-01' AS DATE) + INTERVAL 1 MONTH
+          AND s.order_date < CAST(m.month || '-01' AS DATE) - INTERVAL 35 MONTH) AS retention_violations
+FROM m LEFT JOIN e ON e.month = m.month LEFT JOIN q ON q.month = m.month LEFT JOIN triage ON triage.slice = m.month""")
+
+
+def _issue_sql(table: str, column: str, issue: str, rule: str, count: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{issue}' AS issue_type, '{rule}' AS rule, "
+            f"({count}) AS issue_count")
+
+
+def _table_issues_sql(table: str, required: dict[str, str], key: str | None = None, numbers: tuple[str, ...] = ()) -> list[str]:
+    rows = lambda where: f"SELECT count(*) FROM {table} WHERE {where}"
+    found = [_issue_sql(table, c, "NULL_VALUES", "missing", rows(_missing(c, kind))) for c, kind in required.items()]
+    if key:
+        found.append(_issue_sql(table, key, "DUPLICATES", "duplicate",
+                                f"SELECT count(*) FROM (SELECT {key} FROM {table} GROUP BY {key} HAVING count(*) > 1)"))
+    for c in numbers:
+        found += [_issue_sql(table, c, "INVALID_VALUE", "negative", rows(f"{c} < 0")),
+                  _issue_sql(table, c, "INVALID_VALUE", "zero", rows(f"{c} = 0"))]
+    if numbers:
+        valid = f"(SELECT price FROM {table} WHERE NOT isnan(price))"
+        found.append(_issue_sql(table, "price", "OUTLIER", "outlier",
+                                f"SELECT count(*) FROM {valid} WHERE price > (SELECT CASE WHEN stddev_samp(price) > 0 "
+                                f"THEN avg(price) + 3 * stddev_samp(price) END FROM {valid})"))
+    return found
+
+
+QUALITY_ISSUES_SQL = "SELECT * FROM (" + " UNION ALL ".join([
+    *_table_issues_sql("customer_feed", dict.fromkeys(("customer_id", "name", "email"), "string"), "customer_id"),
+    *_table_issues_sql("order_feed", {c: _ORDER_KINDS[c] for c in _ORDER_REQ}, "order_id", ("quantity", "price")),
+    *_table_issues_sql("order_lines", {"product_sku": "string", "quantity": "int", "price": "double"}, None, ("quantity", "price")),
+    *_table_issues_sql("products", dict.fromkeys(("product_name", "category"), "string"), "product_sku"),
+    *_table_issues_sql("consent_events", {"preference": "string"}, "consent_id"),
+    *_table_issues_sql("access_log", {"ip_address": "string"}, "event_id"),
+    _issue_sql("order_feed", "order_date", "INVALID_VALUE", "future",
+               "SELECT count(*) FROM order_feed WHERE order_date > DATE '2025-01-01'"),
+]) + ") WHERE issue_count > 0"

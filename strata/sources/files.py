@@ -7,11 +7,11 @@ counts for the logs cost no second pass over the data.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 log = logging.getLogger("strata")
 
@@ -82,47 +82,92 @@ def with_lineage(df: DataFrame, ingested_at, source_file: str | None = None) ->
     return with_row_id(df.withColumns(stamped))
 
 
+#: How CSV fields are written and read, here and in ``to_csv`` and ``from_csv``.
+CSV_FORMAT = {
+    "nullValue": NULL_TOKEN, "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "dateFormat": "yyyy-MM-dd",
+}
+CSV_WRITE = {**CSV_FORMAT, "emptyValue": '""'}
+CSV_READ = {**CSV_FORMAT, "emptyValue": "", "nanValue": "NaN", "header": "true"}
+RAW_RECORD = "raw_record"
+
+
+def _with_texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    return df.withColumns({f.name: change(F.col(f.name)) for f in df.schema.fields if isinstance(f.dataType, StringType)})
+
+
+def escape_null_token(df: DataFrame) -> DataFrame:
+    """Put one more backslash before texts that read as the NULL token, or as one already escaped."""
+    return _with_texts(df, lambda c: F.when(c.rlike(r"^\\+N$"), F.concat(F.lit("\\"), c)).otherwise(c))
+
+
+def unescape_null_token(df: DataFrame) -> DataFrame:
+    return _with_texts(df, lambda c: F.when(c.rlike(r"^\\{2,}N$"), F.substr(c, F.lit(2))).otherwise(c))
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write header CSV that keeps NULL apart from '' and spaces intact.
 
-    NULL is written as the token ``\\N`` and '' as a quoted empty string;
-    fields with separators, quotes or line breaks are quoted and escaped.
-    Timestamps keep microseconds and their zone offset.
+    NULL is written as the token ``\\N`` and '' as a quoted empty string; a
+    text that equals the token gets a second backslash. Fields with
+    separators, quotes or line breaks are quoted and escaped. Timestamps keep
+    microseconds and their zone offset.
     """
-    (df.write.mode(mode)
-       .option("header", True)
-       .option("nullValue", NULL_TOKEN)
-       .option("emptyValue", '""')
-       .option("escape", '"')
-       .option("ignoreLeadingWhiteSpace", False)
-       .option("ignoreTrailingWhiteSpace", False)
-       .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-       .option("dateFormat", "yyyy-MM-dd")
-       .csv(path))
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read header CSV files, with a declared schema or else inferred types.
-
-    With a schema nothing is inferred; ``\\N`` reads as NULL and a quoted
-    empty field as ''.
+    escape_null_token(df).write.mode(mode).options(**CSV_WRITE).option("header", True).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, line_breaks: bool = True) -> DataFrame:
+    """Read header CSV files as ``write_csv`` writes them, with a declared schema or else inferred types.
+
+    The first malformed record stops the load; :func:`read_csv_records` goes
+    on. A line break inside a field can only be told from the end of a record
+    by reading from the top, so one task reads a whole file. Files without any
+    are split over many tasks if ``line_breaks`` is false.
     """
-    reader = (spark.read.option("header", True)
-              .option("multiLine", True)
-              .option("escape", '"')
-              .option("ignoreLeadingWhiteSpace", False)
-              .option("ignoreTrailingWhiteSpace", False)
-              .option("nullValue", NULL_TOKEN)
-              .option("emptyValue", "")
-              .option("nanValue", "NaN")
-              .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-              .option("dateFormat", "yyyy-MM-dd")
-              .option("mode", "FAILFAST"))
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+    reader = spark.read.options(**CSV_READ).option("multiLine", line_breaks).option("mode", "FAILFAST")
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return unescape_null_token(reader.csv(path))
+
+
+def read_csv_records(spark: SparkSession, path: str, schema: StructType, line_breaks: bool = True) -> DataFrame:
+    """Read header CSV files whatever state their records are in.
+
+    Adds ``error`` and ``raw_record``, both NULL for a sound record. A
+    malformed one keeps the fields that could be read and its raw text;
+    ``error`` is ``extra_field`` if it has too many fields, ``bad_<column>``
+    for the first value that does not fit its declared type, else
+    ``missing_field``. Select ``raw_record`` with all other columns: Spark
+    only checks the fields it is asked for.
+    """
+    kept = StructType([*schema.fields, StructField(RAW_RECORD, StringType())])
+    rows = (spark.read.schema(kept).options(**CSV_READ).option("multiLine", line_breaks)
+            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", RAW_RECORD).csv(path))
+    fields = StructType([StructField(f"f{i}", StringType()) for i in range(len(schema.fields) + 1)])
+    text = F.from_csv(RAW_RECORD, F.lit(fields.simpleString()[7:-1].replace(":", " ")), {**CSV_READ, "multiLine": "true"})
+    error = F.when(text[f"f{len(schema.fields)}"].isNotNull(), F.lit("extra_field"))
+    for i, f in enumerate(schema.fields):
+        error = error.when(text[f"f{i}"].isNotNull() & F.col(f.name).isNull(), F.lit(f"bad_{f.name}"))
+    error = F.when(F.col(RAW_RECORD).isNotNull(), error.otherwise(F.lit("missing_field")))
+    names = [f.name for f in schema.fields]
+    return unescape_null_token(rows.withColumn("error", error)).select(*names, "error", RAW_RECORD)
+
+
+def land_csv(spark: SparkSession, path: str, schema: StructType, out: str, line_breaks: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Load CSV files into a table of sound records and a quarantine of malformed ones, and return both.
+
+    The files are read once: both tables are folders of one partitioned write
+    to ``out``. The load fails if a record that was read is in neither.
+    """
+    records = read_csv_records(spark, path, schema, line_breaks).withColumn("malformed", F.col("error").isNotNull())
+    read = write_table(records, out, partition_by=["malformed"], metrics={"rows": F.count(F.lit(1))})["rows"]
+    written = read_layer(spark, out, records.schema)
+    landed = written.filter(~F.col("malformed")).select(*[f.name for f in schema.fields])
+    quarantined = written.filter("malformed").drop("malformed")
+    counts = landed.count(), quarantined.count()
+    if sum(counts) != read:
+        raise AssertionError(f"{read} records read, but {counts[0]} landed and {counts[1]} were quarantined")
+    log.info("%s: %s records landed, %s quarantined", path, *counts)
+    return landed, quarantined
 
 
 def append_batch(df: DataFrame, path: str, partition_by: Sequence[str],

@@ -31,6 +31,11 @@ CUSTOMER_FEED_SCHEMA = _schema(
     ("ingested_at", TimestampType()), ("line_no", LongType()),
 )
 
+ORDER_LINES_SCHEMA = _schema(
+    ("order_id", StringType()), ("line", LongType()), ("product_sku", StringType()), ("quantity", IntegerType()),
+    ("price", DoubleType()),
+)
+
 PRODUCTS_SCHEMA = _schema(
     ("product_sku", StringType()), ("product_name", StringType()), ("category", StringType()),
     ("unit_price", DoubleType()), ("launched_on", DateType()), ("discontinued", BooleanType()),
@@ -62,6 +67,7 @@ COLUMN_POLICIES_SCHEMA = _schema(
 SCHEMAS = {
     "order_feed": ORDER_FEED_SCHEMA,
     "customer_feed": CUSTOMER_FEED_SCHEMA,
+    "order_lines": ORDER_LINES_SCHEMA,
     "products": PRODUCTS_SCHEMA,
     "consent_events": CONSENT_EVENTS_SCHEMA,
     "privacy_requests": PRIVACY_REQUESTS_SCHEMA,

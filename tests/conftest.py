@@ -7,7 +7,7 @@ import pytest
 
 from strata.session import build_session
 
-LANDING_TABLES = ["order_feed", "customer_feed", "products", "consent_events",
+LANDING_TABLES = ["order_feed", "order_lines", "customer_feed", "products", "consent_events",
                   "privacy_requests", "access_log", "column_policies"]
 
 

@@ -97,3 +97,19 @@ def test_churn_propensity_covers_population(spark, sf01):
     data = a.churn_training_set(spark, sf01)
     assert out.count() == data.count()
     assert out.filter((F.col("churn_probability") < 0) | (F.col("churn_probability") > 1)).count() == 0
+
+
+def test_products_bought_together(spark, sf01, compare):
+    compare(a.products_bought_together(spark, sf01), ref.PRODUCTS_BOUGHT_TOGETHER_SQL)
+
+
+def test_demand_forecast_beats_the_last_quarter_repeated(spark, sf01, duck):
+    forecast = {(r.category, r.month): r.forecast_orders for r in a.demand_forecast(spark, sf01).collect()}
+    actual = {(c, m): n for c, m, n in duck.execute(
+        "WITH" + ref.SILVER_ORDERS_BASE + """ SELECT category, month, count(*) FROM completed LEFT JOIN products USING (product_sku)
+        GROUP BY ALL""").fetchall()}
+    assert {m for _, m in forecast} == {"2024-10", "2024-11", "2024-12"} and min(forecast.values()) >= 0
+    last = {c: sum(actual.get((c, f"2024-0{m}"), 0) for m in (7, 8, 9)) / 3 for c, _ in forecast}
+    error = sum(abs(n - actual.get(key, 0)) for key, n in forecast.items())
+    repeated = sum(abs(last[key[0]] - actual.get(key, 0)) for key in forecast)
+    assert error < repeated

@@ -20,6 +20,9 @@ CASES = [
     ("impute_defaults", f.impute_defaults, ref.IMPUTE_DEFAULTS_SQL),
     ("best_record_customers", f.best_record_customers, ref.BEST_RECORD_CUSTOMERS_SQL),
     ("cap_price_outliers", f.cap_price_outliers, ref.CAP_PRICE_OUTLIERS_SQL),
+    ("orders_with_customer_as_of", f.orders_with_customer_as_of, ref.ORDERS_WITH_CUSTOMER_AS_OF_SQL),
+    ("reprocess_misspelled_statuses", f.reprocess_misspelled_statuses, ref.REPROCESS_MISSPELLED_STATUSES_SQL),
+    ("ingest_volume_alerts", f.ingest_volume_alerts, ref.INGEST_VOLUME_ALERTS_SQL),
     ("status_distribution", f.status_distribution, ref.STATUS_DISTRIBUTION_SQL),
 ]
 

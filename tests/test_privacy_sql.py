@@ -19,6 +19,7 @@ CASES = [
     ("role_view", p.role_view, ref.ROLE_VIEW_SQL),
     ("access_audit", p.access_audit, ref.ACCESS_AUDIT_SQL),
     ("access_sessions", p.access_sessions, ref.ACCESS_SESSIONS_SQL),
+    ("compliance_dashboard", p.compliance_dashboard, ref.COMPLIANCE_DASHBOARD_SQL),
     ("consent_conflicts", p.consent_conflicts, ref.CONSENT_CONFLICTS_SQL),
 ]
 

@@ -15,6 +15,7 @@ CASES = [
     ("bronze_quality_reports", qj.bronze_quality_reports, ref.BRONZE_QUALITY_REPORTS_SQL),
     ("quality_triage", qj.quality_triage, ref.QUALITY_TRIAGE_SQL),
     ("quality_gate", qj.quality_gate, ref.QUALITY_GATE_SQL),
+    ("quality_issues", qj.quality_issues, ref.QUALITY_ISSUES_SQL),
     ("sku_price_outliers", qj.sku_price_outliers, ref.SKU_PRICE_OUTLIERS_SQL),
 ]
 
