@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import (
-    ARRIVAL, arrival_order, is_missing, is_present, normalized, pct_half_up, repaired, utc_date, utc_midnight, utc_month,
+    ARRIVAL, arrival_order, is_missing, is_present, line_total_expr, normalized, pct_half_up, repaired, utc_date, utc_midnight, utc_month,
 )
 from strata.operators import cleaning, history, temporal
 from strata.operators.governance import subject_key
@@ -19,7 +19,8 @@ from strata.operators.sequencing import exact_quantile
 from strata.plans import retail
 from strata.session import workspace
 from strata.sources.files import append_batch, read_layer, write_table
-from strata.sources.tables import read_table
+from strata.sources.tables import ORDER_FEED_SCHEMA, read_table
+from strata.sources.versions import VersionedTable
 
 log = logging.getLogger("strata")
 
@@ -94,34 +95,30 @@ def change_capture(spark: SparkSession, root: str, t0: dt.datetime = dt.datetime
                                   "customer_id", CUSTOMER_COMPARE)
 
 
-def refresh_orders(spark: SparkSession, feed: DataFrame, table_path: str, mark_path: str,
-                   out_path: str, out_mark_path: str) -> None:
+def refresh_orders(feed: DataFrame, table: VersionedTable) -> None:
     """One incremental refresh of Silver orders.
 
-    Reads only feed rows newer than the stored high-water mark, keeps those
-    that pass the row rules, merges the latest of them per order_id into
-    the table and stores the new mark next to the new table version.
+    Reads only feed rows newer than the table's high-water mark, keeps those
+    that pass the row rules and merges the latest of them per order_id. Only
+    the parts that hold those orders are rewritten. The new mark is stored
+    with the new version, so a refresh that stops is simply repeated.
     """
-    target = read_layer(spark, table_path)
-    mark = read_layer(spark, mark_path)
-    inc = history.rows_after(retail.valid_orders(feed), mark, "ingested_at")
-    latest = retail.finish_orders(history.latest_per_key(inc, ["order_id"], ARRIVAL))
-    merged = history.replace_keys(target, latest.select(*target.columns), ["order_id"])
-    write_table(merged, out_path)
-    new_mark = (read_layer(spark, out_path).agg(F.max("ingested_at").alias("m"))
-                .crossJoin(mark).select(F.greatest("m", "high_water_mark").alias("high_water_mark")))
-    write_table(new_mark, out_mark_path)
+    mark = table.high_water_mark()
+    newer = history.rows_after(retail.valid_orders(feed), mark, "ingested_at")
+    latest = retail.finish_orders(history.latest_per_key(newer, ["order_id"], ARRIVAL))
+    table.merge(latest, f"after {mark.first()[0]}")
 
 
 def incremental_order_refresh(spark: SparkSession, root: str, split: dt.datetime = ORDER_SPLIT) -> DataFrame:
     """Silver orders refreshed from rows newer than the high-water mark."""
     feed = read_table(spark, root, "order_feed")
-    base = workspace(spark, "order-refresh")
     initial = retail.silver_orders_base(feed.filter(F.col("ingested_at") < F.lit(split).cast("timestamp")))
-    write_table(initial, f"{base}/v0")
-    write_table(history.high_water_mark(read_layer(spark, f"{base}/v0"), "ingested_at"), f"{base}/mark0")
-    refresh_orders(spark, feed, f"{base}/v0", f"{base}/mark0", f"{base}/v1", f"{base}/mark1")
-    return read_layer(spark, f"{base}/v1")
+    # Orders are mostly sent again soon, so parts by order month keep old months untouched.
+    table = VersionedTable(spark, workspace(spark, "order-refresh"), initial.schema, "order_id", newest="ingested_at",
+                           cluster=F.date_format("order_date", "yyyy-MM"))
+    table.merge(initial, "initial")
+    refresh_orders(feed, table)
+    return table.read()
 
 
 def batch_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -338,3 +335,29 @@ def ingest_volume_alerts(spark: SparkSession, root: str) -> DataFrame:
     daily = temporal.daily_volume(counts[0].unionByName(counts[1]), "feed", "ingest_day", "rows_received")
     return temporal.volume_alerts(daily, "feed", "ingest_day", "rows_received").select(
         "feed", "ingest_day", "rows_received", "expected_rows", "alert")
+
+
+def versioned_orders(spark: SparkSession, path: str) -> VersionedTable:
+    """The versioned order table at ``path``, which knows its completed revenue."""
+    revenue = F.sum(F.when(normalized("status") == "complete", line_total_expr()).otherwise(F.lit(0)))
+    return VersionedTable(spark, path, ORDER_FEED_SCHEMA, "order_id", {"revenue": revenue})
+
+
+def merge_order_months(feed: DataFrame, table: VersionedTable) -> None:
+    """Merge the valid rows of every month of arrival, oldest first, each as a version of its own."""
+    valid = retail.valid_orders(feed)
+    for month in sorted(r.day for r in valid.select(F.trunc(utc_date("ingested_at"), "month").alias("day")).distinct().collect()):
+        # Bounds on the column itself let the scan skip the other months.
+        since, until = (utc_midnight(F.add_months(F.lit(month), n)) for n in (0, 1))
+        rows = valid.filter((F.col("ingested_at") >= since) & (F.col("ingested_at") < until))
+        table.merge(history.latest_per_key(rows, ["order_id"], ARRIVAL), f"{month:%Y-%m}")
+
+
+def order_table_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Build the order table month by month and report what each version changed."""
+    table = versioned_orders(spark, workspace(spark, "order-versions"))
+    merge_order_months(read_table(spark, root, "order_feed"), table)
+    return table.history().select(
+        "version", F.col("label").alias("month"), F.col("added").alias("inserted_orders"),
+        F.col("replaced").alias("updated_orders"), F.col("rows").alias("total_orders"),
+        F.col("revenue").cast("double").alias("completed_revenue"))

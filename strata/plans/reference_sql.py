@@ -978,3 +978,16 @@ QUALITY_ISSUES_SQL = "SELECT * FROM (" + " UNION ALL ".join([
     _issue_sql("order_feed", "order_date", "INVALID_VALUE", "future",
                "SELECT count(*) FROM order_feed WHERE order_date > DATE '2025-01-01'"),
 ]) + ") WHERE issue_count > 0"
+
+ORDER_TABLE_VERSIONS_SQL = "WITH" + VALID_ORDERS + """,
+l AS (SELECT *, strftime(ingested_at AT TIME ZONE 'UTC', '%Y-%m') AS month FROM valid_orders),
+r AS (SELECT *, row_number() OVER (PARTITION BY order_id, month ORDER BY ingested_at DESC, source_file DESC, line_no DESC) AS n FROM l),
+c AS (SELECT month, CASE WHEN lower(trim(status, ' ')) = 'complete'
+                        THEN CAST(quantity AS DECIMAL(10,0)) * CAST(price AS DECIMAL(18,2)) ELSE 0 END AS total, order_id
+      FROM r WHERE n = 1),
+d AS (SELECT month, lag(order_id) OVER w IS NULL AS added, total - coalesce(lag(total) OVER w, 0) AS more
+      FROM c WINDOW w AS (PARTITION BY order_id ORDER BY month)),
+m AS (SELECT month, count(*) FILTER (WHERE added) AS i, count(*) FILTER (WHERE NOT added) AS u, sum(more) AS more FROM d GROUP BY month)
+SELECT CAST(row_number() OVER (ORDER BY month) AS INT) AS version, month, i AS inserted_orders, u AS updated_orders,
+       CAST(sum(i) OVER (ORDER BY month) AS BIGINT) AS total_orders, CAST(sum(more) OVER (ORDER BY month) AS DOUBLE) AS completed_revenue
+FROM m"""
