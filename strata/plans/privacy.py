@@ -14,7 +14,7 @@ from strata.functions.columns import utc_date, utc_month
 from strata.operators import governance as gov
 from strata.operators.quality import sigma_stats
 from strata.operators.sessions import session_totals
-from strata.operators.temporal import running_count
+from strata.operators.temporal import ROWS_PER_KEY_TASK, key_parts, running_count
 from strata.plans import retail
 from strata.plans.quality_jobs import quality_triage
 from strata.session import workspace
@@ -94,34 +94,56 @@ def erasure_verification(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def subject_export(spark: SparkSession, root: str) -> DataFrame:
-    """Everything held on each customer who asked for access.
+#: The tables that hold records of customers, and when each record came in.
+SUBJECT_TABLES = {"customer_feed": "ingested_at", "order_feed": "ingested_at", "consent_events": "recorded_at"}
+
+
+#: Timestamps to the microsecond, as they are held.
+JSON_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
-    Matched records are written as JSON lines partitioned by subject, one
-    folder per subject, so a subject with many orders is spread over many
-    tasks; the returned summary counts their rows per table.
+def write_subject_documents(records: DataFrame, path: str, rows_per_file: int = ROWS_PER_KEY_TASK) -> DataFrame:
+    """Write one document per subject and return the manifest that binds its files together.
+
+    ``records`` is a written table with ``subject_id``, ``table_name``,
+    ``seen_at`` and ``record``. A subject's document is the JSON-lines file in
+    its own folder, or several files of about ``rows_per_file`` records if it is
+    very long, so no task writes all of a large one. The manifest, also
+    written, has one row per subject: its files with their rows, the rows per
+    table and the first date. It is made from the files as they lie there.
     """
+    parts = F.broadcast(key_parts(records, "subject_id", rows_per_file))
+    part = F.pmod(F.xxhash64("record"), F.coalesce("_parts", F.lit(1)))
+    (records.join(parts, "subject_id", "left").withColumn("part", part).drop("_parts").repartition("subject_id", "part")
+     .write.options(**JSON_FORMAT).partitionBy("subject_id", "part").json(f"{path}/documents"))
+    # Spark gives paths as URLs, in which a plus sign stands for itself.
+    full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    name = F.concat(F.lit("documents/"), F.element_at(F.split(full, "/documents/"), -1))
+    written = (records.sparkSession.read.schema(records.schema).options(**JSON_FORMAT).json(f"{path}/documents")
+               .select("subject_id", "table_name", "seen_at", name.alias("file")))
+    per_file = written.groupBy("subject_id", "file").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("seen_at").alias("first_seen"),
+        *[F.count_if(F.col("table_name") == t).alias(t) for t in SUBJECT_TABLES])
+    manifest = per_file.groupBy("subject_id").agg(
+        F.sort_array(F.collect_list(F.struct("file", "rows"))).alias("files"), F.min("first_seen").alias("first_seen"),
+        *[F.sum(t).alias(t) for t in SUBJECT_TABLES])
+    write_table(manifest, f"{path}/manifest")
+    return read_layer(records.sparkSession, f"{path}/manifest")
+
+
+def subject_export(spark: SparkSession, root: str) -> DataFrame:
+    """Everything held on each customer who asked for access, as one document each, and a summary of those."""
     subject_ids = gov.subjects(_requests(spark, root), "access")
-    sources = {"customer_feed": "ingested_at", "order_feed": "ingested_at", "consent_events": "recorded_at"}
-    docs, summaries = [], []
-    for table, ts in sources.items():
+    base, records = workspace(spark, "subject-export"), []
+    for table, ts in SUBJECT_TABLES.items():
         df = read_table(spark, root, table)
         matched = df.join(subject_ids, gov.subject_key(df["customer_id"]) == subject_ids["subject_id"], "inner")
-        docs.append(matched.select("subject_id", F.lit(table).alias("table_name"),
-                                   F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("record")))
-        summaries.append(matched.groupBy("subject_id").agg(
-            F.count(F.lit(1)).cast("bigint").alias(table.split("_")[0] + "_rows"),
-            F.min(ts).alias(f"_first_{table}")))
-    records = docs[0].unionByName(docs[1]).unionByName(docs[2])
-    (records.write.mode("overwrite").partitionBy("subject_id")
-     .json(f"{workspace(spark, 'subject-export')}/records"))
-    out = summaries[0].join(summaries[1], "subject_id", "full").join(summaries[2], "subject_id", "full")
-    return out.select(
-        F.col("subject_id").alias("customer_id"),
-        F.coalesce("customer_rows", F.lit(0)).cast("bigint").alias("customer_rows"),
-        F.coalesce("order_rows", F.lit(0)).cast("bigint").alias("order_rows"),
-        F.coalesce("consent_rows", F.lit(0)).cast("bigint").alias("consent_rows"),
-        F.least("_first_customer_feed", "_first_order_feed", "_first_consent_events").alias("first_seen"))
+        records.append(matched.select("subject_id", F.lit(table).alias("table_name"), F.col(ts).alias("seen_at"),
+                                      F.to_json(F.struct(*df.columns), JSON_FORMAT).alias("record")))
+    write_table(records[0].unionByName(records[1]).unionByName(records[2]), f"{base}/records")
+    manifest = write_subject_documents(read_layer(spark, f"{base}/records"), base)
+    return manifest.select(F.col("subject_id").alias("customer_id"), F.col("customer_feed").alias("customer_rows"),
+                           F.col("order_feed").alias("order_rows"), F.col("consent_events").alias("consent_rows"), "first_seen")
 
 
 def consent_current_state(spark: SparkSession, root: str) -> DataFrame:
