@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import is_present, normalized
+from strata.session import workspace
 
 
 @dataclass(frozen=True)
@@ -83,13 +84,16 @@ def rejected_rows(df: DataFrame, rules: Sequence[Rule], keys: Sequence[str],
     ``order`` has the same key; of identical copies of the kept line, all
     but one are duplicates. Kept rows plus rejected rows equal the input.
 
-    No step gathers all rows of one key: the kept row per key is chosen
+    The rows are written once with their reasons, and every later step reads
+    that copy. No step gathers all rows of one key: the kept row per key is chosen
     with a per-task limit before the shuffle, the other rows meet it in a
     join that adaptive execution splits when a key is hot, and only copies
-    of the kept line read by the same input task are numbered together.
+    of the kept line written by the same task are numbered together.
     """
     failed = F.array_compact(F.array(*[F.when(r.failed(), F.lit(r.name)) for r in rules]))
-    flagged = df.withColumns({"reasons": failed, "_split": F.spark_partition_id()})
+    path = workspace(df.sparkSession, "flagged")
+    df.withColumns({"reasons": failed, "_split": F.spark_partition_id()}).write.parquet(path)
+    flagged = df.sparkSession.read.parquet(path)
     passing = F.size("reasons") == 0
     failing = flagged.filter(~passing)
     ok = flagged.filter(passing)

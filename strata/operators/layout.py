@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def range_bucket(df: DataFrame, col: str, buckets: int, name: str) -> DataFrame:
-    """Add the range bucket (0 .. buckets-1) of ``col``.
+def range_bucket(df: DataFrame, col: str, buckets: int) -> Column:
+    """The range bucket (0 .. buckets-1) of ``col``, of about as many different values each; NULL has bucket 0.
 
-    Range partitioning samples the column, so this works for any orderable
-    type, text included; equal values share a bucket.
+    Only the different values are dealt out to find the bounds, so this works
+    for any orderable type and a very common value is a single row.
     """
-    return df.repartitionByRange(buckets, col).withColumn(name, F.spark_partition_id())
+    values = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1))).repartitionByRange(buckets, col)
+    starts = values.groupBy(F.spark_partition_id().alias("_bucket")).agg(F.min(col).alias("_start")).collect()  # one row a bucket
+    bounds = sorted(r["_start"] for r in starts)[1:]
+    return reduce(lambda a, b: a + b, [F.coalesce(F.col(col) >= F.lit(b), F.lit(False)).cast("int") for b in bounds], F.lit(0))
 
 
-def interleave_bits(cols: Sequence[str], bits: int) -> F.Column:
+def interleave_bits(cols: Sequence[str], bits: int) -> Column:
     """Z-order value: bit i of column k lands at position i * len(cols) + k."""
     z = F.lit(0).cast("long")
     n = len(cols)
@@ -34,10 +38,5 @@ def zorder_key(df: DataFrame, cols: Sequence[str], name: str = "_z", bits: int =
     Rows close in every column get close keys, so sorting and splitting on
     the key gives files that each cover a narrow range of every column.
     """
-    out = df
-    tmp = []
-    for i, c in enumerate(cols):
-        b = f"_bucket{i}"
-        out = range_bucket(out, c, 2 ** bits, b)
-        tmp.append(b)
-    return out.withColumn(name, interleave_bits(tmp, bits)).drop(*tmp)
+    found = {f"_bucket{i}": range_bucket(df, c, 2 ** bits) for i, c in enumerate(cols)}
+    return df.withColumns(found).withColumn(name, interleave_bits(list(found), bits)).drop(*found)

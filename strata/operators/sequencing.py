@@ -22,7 +22,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
+
+from strata.session import workspace
 
 
 def number_within(df: DataFrame, key: str, day: str, tiebreak: Sequence[str],
@@ -106,80 +108,44 @@ def bucketed_rank(df: DataFrame, value: str, groups: Sequence[str] = (),
     return out.drop("_bucket", "_off")
 
 
-def _value_at(vals: DataFrame, k: int, size: int, buckets: int, max_sorted_rows: int,
-              accuracy: int):
-    """The value at 0-based position ``k`` of column ``_v`` sorted ascending."""
-    lower = upper = None
-    below = 0
-    while True:
-        cand = vals
-        if lower is not None:
-            cand = cand.filter(F.col("_v") > F.lit(lower))
-        if upper is not None:
-            cand = cand.filter(F.col("_v") <= F.lit(upper))
-        if size <= max_sorted_rows:
-            w = Window.orderBy("_v")
-            hit = cand.withColumn("_pos", F.row_number().over(w)).filter(F.col("_pos") == k - below + 1)
-            return hit.select("_v").first()[0]
-        probs = [i / buckets for i in range(1, buckets)]
-        cuts = cand.agg(F.percentile_approx("_v", probs, accuracy)).first()[0]
-        bounds = sorted(set(cuts))
-        part = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < F.col("_v")))
-        stats = sorted(cand.groupBy(part.alias("_b")).agg(
-            F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi")).collect())
-        for row in stats:
-            if k < below + row["n"]:
-                break
-            below += row["n"]
-        if row["lo"] == row["hi"]:
-            return row["lo"]
-        if row["n"] == size:
-            # The cuts did not split the range; halve it instead.
-            bounds = [row["lo"] + (row["hi"] - row["lo"]) / 2]
-            half = cand.filter(F.col("_v") <= F.lit(bounds[0])).count()
-            if k - below < half:
-                lower, upper, size = lower, bounds[0], half
-            else:
-                lower, size, below = bounds[0], size - half, below + half
-            continue
-        j = row["_b"]
-        lower = bounds[j - 1] if j > 0 else lower
-        upper = bounds[j] if j < len(bounds) else upper
-        size = row["n"]
-
-
-def exact_quantile(df: DataFrame, value: str, p: float, buckets: int = 64,
-                   max_sorted_rows: int = 1_000_000, accuracy: int = 10000) -> DataFrame:
+def exact_quantile(df: DataFrame, value: str, p: float) -> DataFrame:
     """One row: the exact ``p`` quantile of ``value``, interpolating linearly
     between the values at 0-based positions floor(p * (n - 1)) and the next.
     NULL and NaN values are left out.
 
-    The values are written once to the shared checkpoint folder. Each round
-    cuts the range that holds the wanted position into ``buckets`` parts at
-    approximate quantiles, counts the rows per part and keeps the one part
-    holding the position, so no task sorts more than ``max_sorted_rows``
-    values; a part whose values are all equal, such as one very common
-    price, gives the answer at once. The driver only steers the search with
-    a few numbers per round.
+    Equal values are counted before anything is sorted, so a very common
+    price is one row. The counts are written once in value order over many
+    tasks; the rows per task then say which task holds the position, and only
+    its values are summed up one by one.
     """
-    spark = df.sparkSession
+    spark, kind = df.sparkSession, df.schema[value].dataType
     v = F.col(value)
     keep = v.isNotNull()
-    if isinstance(df.schema[value].dataType, (DoubleType, FloatType)):
+    if isinstance(kind, (DoubleType, FloatType)):
         keep = keep & ~F.isnan(v)
-    vals = df.select(v.alias("_v")).filter(keep).checkpoint()
-    n = vals.count()
-    if n == 0:
-        return spark.createDataFrame([(None,)], f"quantile {df.schema[value].dataType.simpleString()}")
-    pos = p * (n - 1)
-    lo_pos = math.floor(pos)
-    lo = _value_at(vals, lo_pos, n, buckets, max_sorted_rows, accuracy)
-    hi = lo if lo_pos + 1 >= n else _value_at(vals, lo_pos + 1, n, buckets, max_sorted_rows, accuracy)
-    row = spark.createDataFrame([(lo, hi, n)], StructType([
-        StructField("_lo", df.schema[value].dataType), StructField("_hi", df.schema[value].dataType),
-        StructField("_n", LongType())]))
-    frac = F.lit(p) * (F.col("_n") - 1) - F.floor(F.lit(p) * (F.col("_n") - 1))
-    return row.select((F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac).alias("quantile"))
+    counts = df.filter(keep).groupBy(v.alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    path = workspace(spark, "quantile")
+    counts.repartitionByRange("_v").withColumn("_task", F.spark_partition_id()).write.parquet(path)
+    counts = spark.read.parquet(path)
+    tasks = counts.groupBy("_task").agg(F.sum("_n").alias("_n")).orderBy("_task").collect()  # one row a task
+    n = sum(t["_n"] for t in tasks)
+    if not n:
+        return spark.createDataFrame([(None,)], f"quantile {kind.simpleString()}")
+
+    def value_at(position: int):
+        before = 0
+        for t in tasks:
+            if position < before + t["_n"]:
+                break
+            before += t["_n"]
+        so_far = F.sum("_n").over(Window.orderBy("_v"))
+        own = counts.filter(F.col("_task") == t["_task"]).withColumn("_to", so_far)
+        return own.filter(F.col("_to") > position - before).agg(F.min("_v")).first()[0]
+
+    low = math.floor(p * (n - 1))
+    ends = spark.createDataFrame([(value_at(low), value_at(min(low + 1, n - 1)))], StructType([
+        StructField("_lo", kind), StructField("_hi", kind)]))
+    return ends.select((F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.lit(p * (n - 1) - low)).alias("quantile"))
 
 
 def count_beyond(df: DataFrame, value: str, descending: bool = False,

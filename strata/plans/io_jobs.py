@@ -63,13 +63,12 @@ def read_batches(spark: SparkSession, paths: list[str]) -> DataFrame:
     return merged.select(*[F.col(f.name).cast(f.dataType) for f in ORDER_FEED_SCHEMA.fields])
 
 
-def clustered_orders(spark: SparkSession, root: str, files: int = 16) -> DataFrame:
+def clustered_orders(spark: SparkSession, root: str) -> DataFrame:
     """Silver orders rewritten clustered on customer_id and order_date."""
-    orders, customers = read_table(spark, root, "order_feed"), read_table(spark, root, "customer_feed")
-    silver = retail.silver_orders(orders, customers)
-    path = f"{workspace(spark, 'clustered')}/silver_orders"
-    clustered_write(silver, path, ["customer_id", "order_date"], files)
-    return read_layer(spark, path)
+    base = workspace(spark, "clustered")
+    write_table(retail.silver_orders(read_table(spark, root, "order_feed"), read_table(spark, root, "customer_feed")), f"{base}/silver_orders")
+    clustered_write(read_layer(spark, f"{base}/silver_orders"), f"{base}/clustered_orders", ["customer_id", "order_date"])
+    return read_layer(spark, f"{base}/clustered_orders")
 
 
 LAYERED_TABLES = [("bronze", "customers"), ("bronze", "orders"), ("silver", "customers"),

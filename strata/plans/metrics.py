@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.columns import line_total_expr, month_of, normalized, pct_half_up
+from strata.functions.columns import arrival_order, line_total_expr, month_of, normalized, pct_half_up
 from strata.operators.cleaning import first_per_key
 from strata.operators.sequencing import bucketed_rank, count_beyond, number_within
 from strata.plans import retail
@@ -160,13 +160,18 @@ def first_order_latency(spark: SparkSession, root: str) -> DataFrame:
         F.datediff("first_order_date", "signup_date").cast("int").alias("days_to_first_order"))
 
 
+def latest_orders(order_feed: DataFrame, as_of: dt.date = CUTOFF) -> DataFrame:
+    """Latest valid row per order_id."""
+    valid = retail.valid_orders(order_feed, as_of)
+    return retail.finish_orders(first_per_key(valid, ["order_id"], arrival_order(descending=True)))
+
+
 def order_current_state_frame(order_feed: DataFrame, as_of: dt.date = CUTOFF) -> DataFrame:
     """Latest valid row per order_id, with how many distinct lines it had."""
-    valid = retail.valid_orders(order_feed, as_of)
-    versions = (valid.groupBy("order_id")
-                .agg(F.count_distinct("source_file", "line_no").cast("bigint").alias("version_count")))
-    latest = first_per_key(valid, ["order_id"], [F.col(c).desc() for c in ("ingested_at", "source_file", "line_no")])
-    return retail.finish_orders(latest).join(versions, "order_id", "inner")
+    # Copies of a line are combined in each task, then lines are counted per order.
+    lines = retail.valid_orders(order_feed, as_of).groupBy("order_id", "source_file", "line_no").agg(F.count(F.lit(1)))
+    versions = lines.groupBy("order_id").agg(F.count(F.lit(1)).cast("bigint").alias("version_count"))
+    return latest_orders(order_feed, as_of).join(versions, "order_id", "inner")
 
 
 def order_current_state(spark: SparkSession, root: str) -> DataFrame:
@@ -176,7 +181,7 @@ def order_current_state(spark: SparkSession, root: str) -> DataFrame:
 
 def product_return_rate(spark: SparkSession, root: str) -> DataFrame:
     """Per product, the share of orders now returned or cancelled."""
-    current = order_current_state_frame(read_table(spark, root, "order_feed"))
+    current = latest_orders(read_table(spark, root, "order_feed"))
     agg = (current.filter(F.col("product_sku").isNotNull())
            .groupBy("product_sku")
            .agg(F.count(F.lit(1)).cast("bigint").alias("orders"),

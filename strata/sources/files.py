@@ -196,17 +196,22 @@ def read_evolving(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.read.option("mergeSchema", True).parquet(*paths)
 
 
-def clustered_write(df: DataFrame, path: str, cols: Sequence[str], files: int) -> dict:
+#: Rows of one file of a clustered table, and the fewest files that let filters skip some.
+ROWS_PER_FILE = 1_000_000
+FEWEST_FILES = 16
+
+
+def clustered_write(df: DataFrame, path: str, cols: Sequence[str], rows_per_file: int = ROWS_PER_FILE) -> dict:
     """Rewrite ``df`` so filters on any of ``cols`` skip files.
 
     Rows are ordered by a Z-order value interleaving the bits of each
-    column's rank bucket, then range-partitioned into ``files`` files. Each
-    file then covers a narrow box of every column, and Parquet min/max
-    statistics let a filter on one column skip most files.
+    column's rank bucket, then range-partitioned into files. Each file covers
+    a narrow box of every column, and Parquet min/max statistics let a filter
+    on one column skip most files. ``df`` is read several times and should be
+    a written table; its rows are shuffled once.
     """
     from strata.operators.layout import zorder_key
-    keyed = zorder_key(df, cols, "_z")
-    out = (keyed.repartitionByRange(files, "_z")
-                .sortWithinPartitions("_z", *cols)
-                .drop("_z"))
+    files = max(FEWEST_FILES, -(-df.count() // rows_per_file))
+    out = (zorder_key(df, cols, "_z").repartitionByRange(files, "_z", *cols)
+           .sortWithinPartitions("_z", *cols).drop("_z"))
     return write_table(out, path, metrics={"rows": F.count(F.lit(1))})

@@ -46,7 +46,7 @@ def test_schema_evolution_fills_null(spark, sf01, tmp_path):
 
 
 def test_clustered_write_keeps_rows_and_skips_files(spark, sf01):
-    out = io_jobs.clustered_orders(spark, sf01, files=8)
+    out = io_jobs.clustered_orders(spark, sf01)
     silver = retail.silver_orders(read_table(spark, sf01, "order_feed"), read_table(spark, sf01, "customer_feed"))
     _same_multiset(out, silver.select(*out.columns))
     files = out.inputFiles()

@@ -67,14 +67,14 @@ def _brute_quantile(values, p):
     return xs[lo] + (xs[hi] - xs[lo]) * (pos - lo)
 
 
-def test_exact_quantile_searches_in_rounds(spark):
+def test_exact_quantile_of_common_values(spark):
     from strata.operators.sequencing import exact_quantile
     rng = random.Random(11)
     values = [round(rng.uniform(0, 100), 2) for _ in range(700)]
     values += [9.99] * 400 + [None, float("nan"), 250.0, 250.0]
     df = spark.createDataFrame([(v,) for v in values], "price double").repartition(4)
     for p in (0.0, 0.25, 0.5, 0.99, 1.0):
-        got = exact_quantile(df, "price", p, buckets=4, max_sorted_rows=20).first()["quantile"]
+        got = exact_quantile(df, "price", p).first()["quantile"]
         assert abs(got - _brute_quantile(values, p)) < 1e-9, p
 
 
