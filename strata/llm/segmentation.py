@@ -9,34 +9,174 @@ refined next.
 
 Noise is kept as exponential arrival times, ``-log(time)`` being the perturbed
 log-probability, and comes from a hash of the row's key, so every run samples
-the same.
+the same. Texts are worked in batches: each different word of a batch gets its
+lattice once, all lattices are built together with array operations, and the
+paths of all texts are drawn side by side.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
-from math import exp, log
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from strata.llm.words import mix
+from strata.llm.words import MULTIPLIER, mix
 
 SPACE = "▁"
 #: No piece crosses into another of these units: a space with its word, a word, or other white space.
 UNIT = re.compile(rf" [^\s{SPACE}]*|[^\s{SPACE}]+|[\s{SPACE}]")
-#: Pieces placed in units that a worker remembers before it starts afresh.
-REMEMBERED_PIECES = 2_000_000
+#: A batch of texts ends with the one that takes it over this many characters.
+BATCH_CHARACTERS = 500_000
+
+
+class Lattice(NamedTuple):
+    """Places in units of text and the pieces that fit there.
+
+    The options of place ``i`` are ``first[i]`` to ``first[i + 1]``. Each has
+    the log-probability that a segmentation which has come to the place goes on
+    with it, and the place ``after`` it, or -1 where the unit ends.
+    """
+
+    first: np.ndarray
+    log_p: np.ndarray
+    after: np.ndarray
+
+
+class Path(NamedTuple):
+    """One way through the units of a text: an option and its unit for every step."""
+
+    options: np.ndarray
+    units: np.ndarray
+    log_p: float
+    inclusion: float
+
+
+def _uniform(seed: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Numbers between 0 and 1 that depend on ``seed`` and ``place`` alone."""
+    return ((mix(seed + place.astype(np.uint64) * MULTIPLIER) >> np.uint64(11)).astype(float) + 0.5) * 2.0 ** -53
+
+
+def _walk(lattice: Lattice, p: np.ndarray, place: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Draw a way to the end of its unit from every ``place``; returns walkers and options in order."""
+    walker, walkers, options = np.arange(len(place)), [], []
+    while len(walker):
+        option, rest = lattice.first[place], _uniform(seed[walker], place)
+        last = lattice.first[place + 1] - 1
+        left = np.arange(len(option))
+        while True:  # the option whose share of the unit interval holds the number
+            left = left[(rest[left] >= p[option[left]]) & (option[left] < last[left])]
+            if not len(left):
+                break
+            rest[left] -= p[option[left]]
+            option[left] += 1
+        walkers.append(walker)
+        options.append(option)
+        place = lattice.after[option]
+        walker, place = walker[place >= 0], place[place >= 0]
+    if not walkers:
+        return (np.zeros(0, dtype=np.int64),) * 2
+    order = np.argsort(walkers := np.concatenate(walkers), kind="stable")
+    return walkers[order], np.concatenate(options)[order]
+
+
+class _Search:
+    """The open nodes of one text: the paths that leave a found one at a step, by log arrival time."""
+
+    def __init__(self, seed: int):
+        self.seed, self.found, self.times, self.barred = seed, [], [], {}
+        self.node, self.time = None, float(np.log(-np.log(self.noise(0, np.zeros(1)))[0]))
+
+    def noise(self, kind: int, at: np.ndarray) -> np.ndarray:
+        return _uniform(mix(np.uint64(self.seed) + np.uint64(3 * len(self.found) + kind)), at)
+
+    def add(self, lattice: Lattice, p: np.ndarray, options: np.ndarray, units: np.ndarray) -> None:
+        """Take in the path that arrived at ``time`` and open the nodes along it."""
+        begun = 0 if self.node is None else self.node[1]
+        log_p = lattice.log_p[options]
+        prefix = np.cumsum(log_p) - log_p
+        waits = np.log(-np.log(self.noise(1, np.arange(len(options)))))
+        with np.errstate(divide="ignore"):
+            times = np.logaddexp(self.time, waits - prefix - np.log(1 - p[options]))
+            if self.node is not None:
+                # What is left of the node that this path came from.
+                times[:begun + 1] = np.inf
+                self.barred[self.node].append(int(options[begun]))
+                others = self.others(lattice, p)[1].sum()
+                self.times[self.node[0]][begun] = np.logaddexp(self.time, waits[begun] - prefix[begun] - np.log(others))
+        self.found.append((options, units, float(log_p.sum())))
+        self.times.append(times)
+
+    def others(self, lattice: Lattice, p: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The options at the current node that no found path has taken, and their probabilities."""
+        barred = self.barred[self.node]
+        place = np.searchsorted(lattice.first, barred[0], side="right") - 1
+        options = np.setdiff1d(np.arange(lattice.first[place], lattice.first[place + 1]), barred)
+        return options, p[options]
+
+    def next_node(self) -> bool:
+        """Go to the node that arrives first; false if there is none."""
+        self.time, path = min((float(times.min()), i) for i, times in enumerate(self.times))
+        if self.time == np.inf:
+            return False
+        self.node = path, int(self.times[path].argmin())
+        self.barred.setdefault(self.node, [int(self.found[path][0][self.node[1]])])
+        return True
+
+    def branch(self, lattice: Lattice, p: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The steps up to the current node and one that was not taken there, as options and units."""
+        options, units, _ = self.found[self.node[0]]
+        step = self.node[1]
+        free, share = self.others(lattice, p)
+        total = np.cumsum(share)
+        chosen = free[min(int(np.searchsorted(total, self.noise(2, np.zeros(1))[0] * total[-1], side="right")), len(free) - 1)]
+        return np.append(options[:step], chosen), units[:step + 1]
+
+
+def sample_paths(lattice: Lattice, texts: Sequence[np.ndarray], k: int, seeds: Sequence[int]) -> list[list[Path]]:
+    """Up to ``k`` different paths for every text, drawn without replacement.
+
+    A text is given by the first place of each of its units. ``inclusion`` is
+    the chance of a path to be among the ``k``, given how early the next one
+    would have come. Fewer paths are returned if there are no more.
+    """
+    p = np.exp(lattice.log_p)
+    searches = [_Search(seed) for seed in seeds]
+    active, nothing = [i for i, units in enumerate(texts) if len(units)], np.zeros(0, dtype=np.int64)
+    for number in range(k):
+        begun = {i: searches[i].branch(lattice, p) if number else (nothing, nothing) for i in active}
+        # Each text goes on from where it branched, and through all later units.
+        places, units = [], []
+        for i in active:
+            options, done = begun[i]
+            after = lattice.after[options[-1:]]
+            unit = int(done[-1]) + 1 if number else 0
+            places += [after[after >= 0], texts[i][unit:]]
+            units.append(np.concatenate([done[-1:][after >= 0], np.arange(unit, len(texts[i]))]))
+        if not active:
+            break
+        sizes = [len(u) for u in units]
+        own = np.repeat(np.array([mix(np.uint64(searches[i].seed) + np.uint64(number))[0] for i in active]), sizes)
+        units, places = np.concatenate(units), np.concatenate(places)
+        walkers, options = _walk(lattice, p, places, mix(own + units.astype(np.uint64)) if len(units) else own)
+        edges = np.searchsorted(walkers, np.concatenate([[0], np.cumsum(sizes)]))
+        for i, a, b in zip(active, edges, edges[1:]):
+            searches[i].add(lattice, p, np.concatenate([begun[i][0], options[a:b]]), np.concatenate([begun[i][1], units[walkers[a:b]]]))
+        active = [i for i in active if searches[i].next_node()]
+    return [[Path(options, units, log_p, float(-np.expm1(-np.exp(min(log_p + s.time, 700.0))))) for options, units, log_p in s.found]
+            for s in searches]
 
 
 class Segmenter:
-    """Pieces of one model file and the lattices of all segmentations of units.
+    """Pieces of one model file, which cut texts and join them again.
 
     The model ranks its pieces without giving probabilities; a piece's is
     taken as inverse to its rank. A character without a piece is spelt in
@@ -47,165 +187,144 @@ class Segmenter:
     def __init__(self, model_file: str):
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         size = model.get_piece_size()
-        self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        special = {i for i in range(size) if model.is_control(i) or model.is_unknown(i) or model.is_byte(i)}
-        self.pieces = {i: model.id_to_piece(i).replace(SPACE, " ") for i in range(size) if i not in special}
-        self.log_p = (-np.log(np.arange(size) + 2)).tolist()
-        self.costs = {p: (self.log_p[i], i) for i, p in self.pieces.items() if " " not in p[1:]}
-        self.longest = max(map(len, self.costs))
-        self.bytes_of = {i: b for b, i in enumerate(self.byte_ids)}
-        self.known: dict[str, np.ndarray] = {}
-        self.remembered = 0
-
-    def lattice(self, unit: str) -> np.ndarray:
-        """Every piece that fits somewhere in ``unit``, by its start.
-
-        Rows are the log-probability that a segmentation which has come to the
-        start goes on with the piece, the piece's id, its start and its length.
+        self.byte_ids = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
+        self.log_p = -np.log(np.arange(size) + 2)
+        spelt, codes = [b""] * size, {}
+        for i in range(size):
+            if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)):
+                piece = model.id_to_piece(i).replace(SPACE, " ")
+                spelt[i] = piece.encode()
+                if " " not in piece[1:]:
+                    codes[piece] = i
+        for b, i in enumerate(self.byte_ids):
+            spelt[i] = bytes([b])
+        self.spelt, self.costs = pa.array(spelt, pa.binary()), {piece: (float(self.log_p[i]), i) for piece, i in codes.items()}
+        # Everything that a piece begins with, by its hash: the id of the piece that it is, or -1.
+        known = {}
+        for piece, i in codes.items():
+            value = 0
+            for end, c in enumerate(piece, 1):
+                value = (value * int(MULTIPLIER) + ord(c) + 1) & 0xFFFFFFFFFFFFFFFF
+                known[value] = i if end == len(piece) else known.get(value, -1)
+        self.hashes = np.array(sorted(known), dtype=np.uint64)
+        self.found = np.array([known[h] for h in self.hashes.tolist()])
+
+    def lattice(self, units: Sequence[str]) -> tuple[Lattice, np.ndarray, np.ndarray]:
+        """The lattice of all ``units``, the piece id of each option, and the first place of each unit.
+
         The id of a character spelt in bytes is its negative code point.
         """
-        find, n = self.costs.get, len(unit)
-        ahead = [0.0] * (n + 1)  # the log of the summed probability of all ways to go on
-        weights, ids, starts, lengths = [], [], [], []
-        for start in range(n - 1, -1, -1):
-            own = []
-            for end in range(start + 1, min(n, start + self.longest) + 1):
-                piece = find(unit[start:end])
-                if piece is None:
-                    if end > start + 1:
-                        continue
-                    piece = sum(self.log_p[self.byte_ids[b]] for b in unit[start].encode()), -ord(unit[start])
-                own.append(piece[0] + ahead[end])
-                ids.append(piece[1])
-                lengths.append(end - start)
-            if len(own) == 1:
-                ahead[start] = own[0]
-                weights.append(0.0)
+        code = np.frombuffer("".join(units).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
+        sizes = np.array([len(u) for u in units], dtype=np.int64)
+        ends = np.repeat(np.cumsum(sizes), sizes)
+        at, value, length, parts = np.arange(len(code)), np.zeros(len(code), dtype=np.uint64), 0, []
+        while len(at):
+            value = value * MULTIPLIER + code[at + length] + np.uint64(1)
+            length += 1
+            row = np.minimum(np.searchsorted(self.hashes, value), len(self.hashes) - 1)
+            begins = self.hashes[row] == value
+            ids = np.where(begins, self.found[row], -1)
+            if length == 1:
+                ids = np.where(ids < 0, -code.astype(np.int64) - 1, ids)
+                parts.append((at, np.full(len(at), 1), ids))
             else:
-                top = max(own)
-                ahead[start] = total = top + log(sum([exp(p - top) for p in own]))
-                weights += [p - total for p in own]
-            starts += [start] * len(own)
-        return np.array([weights, ids, starts, lengths])[:, ::-1]
-
-    def sample(self, text: str, k: int, seed: int) -> Iterator[tuple[np.ndarray, float, float]]:
-        """Up to ``k`` different segmentations of ``text``: ids, log-probability and inclusion score."""
-        if self.remembered > REMEMBERED_PIECES:
-            self.known.clear()
-            self.remembered = 0
-        units, parts = UNIT.findall(" " + text), []
-        for unit in units:
-            part = self.known.get(unit)
-            if part is None:
-                part = self.known[unit] = self.lattice(unit)
-                self.remembered += part.shape[1]
-            parts.append(part)
-        log_p, ids, start, length = np.concatenate(parts, axis=1)
-        sizes = np.array([len(unit) for unit in units])
-        start = start.astype(np.int64) + np.repeat(np.cumsum(sizes) - sizes, [part.shape[1] for part in parts])
-        for _, total, inclusion, taken in sample_paths(log_p, np.bincount(start), k, seed, start + length.astype(np.int64)):
-            found = ids[taken].astype(np.int32)
-            if (found < 0).any():
-                found = np.array([i for piece in found.tolist() for i in (
-                    (piece,) if piece >= 0 else [self.byte_ids[b] for b in chr(-piece).encode()])], dtype=np.int32)
-            yield found, total, inclusion
-
-    def decode(self, ids: list[int]) -> str:
-        """The text of a segmentation, exactly as it was encoded."""
-        parts = [bytes([self.bytes_of[i]]) if i in self.bytes_of else self.pieces[i].encode() for i in ids]
-        return b"".join(parts).decode()[1:]
-
-
-def _exponentials(seed: int, n: int) -> np.ndarray:
-    """``n`` unit exponentials that depend on ``seed`` alone."""
-    bits = mix(np.arange(n, dtype=np.uint64) + mix(np.uint64(seed))[0]) >> np.uint64(11)
-    return -np.log((bits.astype(float) + 0.5) * 2.0 ** -53)
-
-
-def sample_paths(log_p: np.ndarray, counts: np.ndarray, k: int, seed: int,
-                 after: np.ndarray | None = None) -> list[tuple[np.ndarray, float, float, np.ndarray]]:
-    """``k`` different paths through a row of places, drawn without replacement.
-
-    Place ``i`` has ``counts[i]`` options, whose log-probabilities follow each
-    other in ``log_p``. ``after`` is the place that each leads to: a later one,
-    by default the next. Returns, per path, its option at each place it comes
-    to, its log-probability, its inclusion score (the chance of being among
-    the ``k``, given how early the next one would have come), and its options
-    as positions in ``log_p``. Fewer are returned if there are no more.
-    """
-    first = np.cumsum(counts) - counts
-    place = np.repeat(np.arange(len(counts)), counts)
-    after = place + 1 if after is None else after
-    p = np.exp(log_p)
-    found, open_nodes = [], []  # a node: all paths that leave a found one at one step; per path, the nodes' log arrival times
-    barred: dict[tuple[int, int], list[int]] = {}  # options already taken at a node
-    begun, at, time = np.zeros(0, dtype=np.int64), 0, float(np.log(_exponentials(seed, 1)[0]))
-    while True:
-        # Complete the path: at every place, the option that comes first.
-        race = np.log(_exponentials(seed + 2 * len(found) + 1, len(log_p))) - log_p
-        if found:
-            race[barred[node]] = np.inf
-        chosen = np.flatnonzero(race == np.minimum.reduceat(race, first)[place])
-        chosen = chosen[np.searchsorted(chosen, first)]  # the first of equals
-        options, leads = chosen.tolist(), after[chosen].tolist()
-        rest = []
-        while at < len(leads):
-            rest.append(options[at])
-            at = leads[at]
-        path = np.concatenate([begun, np.array(rest, dtype=np.int64)])
-        prefix = np.concatenate([[0.0], np.cumsum(log_p[path])])
-        # What is left at each step comes later than the path itself.
-        others = p.copy()
-        others[path] = 0
-        left = np.add.reduceat(others, first)[place[path]]
-        waits = np.log(_exponentials(seed + 2 * len(found) + 2, len(path) + 1))
-        with np.errstate(divide="ignore"):
-            times = np.logaddexp(time, waits[:-1] - prefix[:-1] - np.log(left))
-            if found:
-                times[:len(begun) + 1] = np.inf
-                barred[node].append(int(path[len(begun)]))
-                own = place[path[len(begun)]]
-                others = p[first[own]:first[own] + counts[own]].copy()
-                others[np.array(barred[node]) - first[own]] = 0
-                open_nodes[node[0]][node[1]] = np.logaddexp(time, waits[-1] - prefix[len(begun)] - np.log(others.sum()))
-        found.append((path, float(prefix[-1]), time))
-        open_nodes.append(times)
-        time, i = min((float(times.min()), i) for i, times in enumerate(open_nodes))
-        if len(found) == k or time == np.inf:
-            return [(path - first[place[path]], total, float(-np.expm1(-np.exp(min(total + time, 700.0)))), path)
-                    for path, total, _ in found]
-        step = int(open_nodes[i].argmin())
-        node = i, step
-        barred.setdefault(node, [int(found[i][0][step])])
-        begun, at = found[i][0][:step], int(place[found[i][0][step]])
-
-
-def sample_segmentations(docs: DataFrame, model_file: str, k: int = 2, text: str = "text", key: str = "doc_id") -> DataFrame:
+                parts.append((at[ids >= 0], np.full(np.count_nonzero(ids >= 0), length), ids[ids >= 0]))
+            more = begins & (at + length < ends[at])
+            at, value = at[more], value[more]
+        place, length, ids = (np.concatenate(x) for x in zip(*parts))
+        order = np.argsort(place, kind="stable")
+        place, after, ids = place[order], (place + length)[order], ids[order]
+        weight = self.log_p[np.maximum(ids, 0)]
+        for option in np.flatnonzero(ids < 0):
+            weight[option] = self.log_p[self.byte_ids[list(chr(-ids[option] - 1).encode())]].sum()
+        first = np.searchsorted(place, np.arange(len(code) + 1))
+        # From the ends of all units backwards: the log of the summed probability of all ways to go on.
+        ahead, ending = np.zeros(len(code) + 1), after == ends[place]
+        after = np.where(ending, len(code), after)
+        left = ends[place] - place
+        by_left = np.argsort(left, kind="stable")
+        steps = np.searchsorted(left[by_left], np.arange(1, left.max(initial=0) + 2))
+        for a, b in zip(steps, steps[1:]):
+            own = by_left[a:b]
+            weight[own] += ahead[after[own]]
+            new = np.flatnonzero(np.concatenate([[True], place[own][1:] != place[own][:-1]]))
+            total = np.logaddexp.reduceat(weight[own], new)
+            ahead[place[own][new]] = total
+            weight[own] -= np.repeat(total, np.diff(np.append(new, len(own))))
+        return Lattice(first, weight, np.where(ending, -1, after)), ids, np.cumsum(sizes) - sizes
+
+    def sample(self, texts: Sequence[str], k: int, seeds: Sequence[int]) -> list[list[tuple[np.ndarray, float, float]]]:
+        """Up to ``k`` different segmentations of each text: ids, log-probability and inclusion score."""
+        known: dict[str, int] = {}
+        units = [np.array([known.setdefault(u, len(known)) for u in UNIT.findall(" " + text)]) for text in texts]
+        lattice, ids, begin = self.lattice(list(known))
+        return [[(self._with_bytes(ids[path.options]), path.log_p, path.inclusion) for path in paths]
+                for paths in sample_paths(lattice, [begin[u] for u in units], k, seeds)]
+
+    def _with_bytes(self, ids: np.ndarray) -> np.ndarray:
+        """``ids`` in which each character without a piece is replaced by its bytes."""
+        bare = ids < 0
+        if bare.any():
+            spelt = [self.byte_ids[list(chr(-i - 1).encode())] for i in ids[bare].tolist()]
+            sizes = np.ones(len(ids), dtype=np.int64)
+            sizes[bare] = [len(own) for own in spelt]
+            ids = np.repeat(ids, sizes)
+            ids[np.repeat(bare, sizes)] = np.concatenate(spelt)
+        return ids.astype(np.int32)
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts that lists of ids spell, exactly as they were encoded; NULL stays NULL."""
+        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+        flat = self.spelt.take(ids.flatten())
+        spelt = np.frombuffer(flat.buffers()[2] or b"", dtype=np.uint8)
+        ends = np.concatenate([[0], np.cumsum(pc.binary_length(flat).to_numpy())])[np.concatenate([[0], np.cumsum(sizes)])]
+        # The first character of each text only marks its start.
+        body = np.ones(ends[-1], dtype=bool)
+        body[ends[:-1][sizes > 0]] = False
+        ends[1:] -= np.cumsum(sizes > 0)
+        texts = pa.Array.from_buffers(pa.string(), len(ids), [
+            None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(spelt[:len(body)][body])])
+        return pc.if_else(ids.is_valid(), texts, pa.scalar(None, pa.string()))
+
+
+def _batches(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """Rows whose texts have about BATCH_CHARACTERS together."""
+    total = np.cumsum(pc.fill_null(pc.utf8_length(batch.column(column)), 0).to_numpy() + 1)
+    start = 0
+    while start < len(batch):
+        end = int(np.searchsorted(total, (total[start - 1] if start else 0) + BATCH_CHARACTERS)) + 1
+        yield batch.slice(start, end - start)
+        start = end
+
+
+def sample_segmentations(docs: DataFrame, model_file: str, k: int = 2, text: str = "text", key: str = "doc_id",
+                         decoded: bool = False) -> DataFrame:
     """Up to ``k`` different segmentations of every whole text.
 
     Per sample: ``key``, ``sample`` (from 0), ``ids``, ``log_prob`` and
-    ``inclusion``. The model file must be readable on every executor. An
-    empty or NULL text has its one segmentation: the mark of its start.
-    Rows with equal keys and texts sample alike. Other columns are not read.
+    ``inclusion``, and with ``decoded`` also the text that the ids spell. The
+    model file must be readable on every executor. An empty or NULL text has
+    its one segmentation: the mark of its start. Rows with equal keys and
+    texts sample alike. Other columns are not read.
     """
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmenter = Segmenter(model_file)
         for batch in batches:
-            for start in range(0, len(batch), 100):
-                part = batch.slice(start, 100)
-                rows = []
-                for at, (seed, body) in enumerate(zip(part.column(1).to_pylist(), part.column(2).to_pylist())):
-                    for number, (ids, log_p, inclusion) in enumerate(segmenter.sample(body or "", k, seed)):
-                        rows.append((at, number, ids, log_p, inclusion))
-                at, number, ids, log_p, inclusion = zip(*rows)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(at)), pa.array(number, pa.int32()), pa.array(ids, pa.list_(pa.int32())),
-                     pa.array(log_p), pa.array(inclusion)], names=[key, "sample", "ids", "log_prob", "inclusion"])
+            for part in _batches(batch, 2):
+                found = segmenter.sample([t or "" for t in part.column(2).to_pylist()], k, part.column(1).to_pylist())
+                number = np.array([len(own) for own in found])
+                ids, log_p, inclusion = zip(*(sample for own in found for sample in own))
+                ids = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(np.concatenate(ids)))
+                row = np.repeat(np.arange(len(part)), number)
+                columns = [part.column(0).take(pa.array(row)), pa.array(np.arange(len(row)) - np.repeat(np.cumsum(number) - number, number), pa.int32()),
+                           ids, pa.array(log_p), pa.array(inclusion)]
+                names = [key, "sample", "ids", "log_prob", "inclusion"]
+                yield pa.RecordBatch.from_arrays(columns + [segmenter.decode(ids)] * decoded, names=names + ["decoded"] * decoded)
 
     kind = docs.schema[key].dataType.simpleString()
     seed = F.shiftrightunsigned(F.xxhash64(F.col(key).cast("string")), 2)
     return docs.select(key, seed.alias("_seed"), text).mapInArrow(
-        sample, f"`{key}` {kind}, sample int, ids array<int>, log_prob double, inclusion double")
+        sample, f"`{key}` {kind}, sample int, ids array<int>, log_prob double, inclusion double" + ", decoded string" * decoded)
 
 
 def decode_segmentations(samples: DataFrame, model_file: str, ids: str = "ids", name: str = "decoded") -> DataFrame:
@@ -214,8 +333,7 @@ def decode_segmentations(samples: DataFrame, model_file: str, ids: str = "ids",
         segmenter = Segmenter(model_file)
         for batch in batches:
             column = batch.column(batch.schema.get_field_index(ids))
-            texts = [None if i is None else segmenter.decode(i) for i in column.to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, name])
+            yield pa.RecordBatch.from_arrays([*batch.columns, segmenter.decode(column)], names=[*batch.schema.names, name])
 
     return samples.mapInArrow(decode, StructType([*samples.schema.fields, StructField(name, StringType())]))
 
@@ -226,5 +344,5 @@ def document_segmentations(spark: SparkSession, root: str, model_file: str | Non
     ``model_file`` defaults to ``piece_bpe_32k.model`` in the folder named by TOKENIZER_DIR.
     """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    samples = sample_segmentations(spark.read.parquet(f"{root}/documents.parquet"), model_file)
-    return decode_segmentations(samples, model_file).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    samples = sample_segmentations(spark.read.parquet(f"{root}/documents.parquet"), model_file, decoded=True)
+    return samples.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")

@@ -172,12 +172,12 @@ def test_severity_and_languages_on_held_out_rows(spark, sf01, docs, none):
 
 def test_segmentations_are_distinct_and_decode_exactly(docs, rows):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    decode = segmentation.Segmenter(model).decode
-    found = segmentation.sample_segmentations(docs, model, 3).collect()
+    samples = segmentation.sample_segmentations(docs, model, 3)
+    found = segmentation.decode_segmentations(samples, model).collect()
     for key, text, *_ in rows:
         own = [r for r in found if r.doc_id == key]
         assert own and len({tuple(r.ids) for r in own}) == len(own)
-        assert {decode(r.ids) for r in own} == {text or ""}
+        assert {r.decoded for r in own} == {text or ""}
 
 
 def test_segmentations_decode_as_a_table(spark, tmp_path, docs, rows):
@@ -189,8 +189,11 @@ def test_segmentations_decode_as_a_table(spark, tmp_path, docs, rows):
 
 def test_drawing_without_replacement():
     p = {(a, b): x * y for a, x in enumerate((0.6, 0.3, 0.1)) for b, y in enumerate((0.7, 0.3))}
-    draws = [segmentation.sample_paths(np.log([0.6, 0.3, 0.1, 0.7, 0.3]), np.array([3, 2]), 2, 7919 * i) for i in range(8000)]
-    second = collections.Counter(tuple(map(int, d[1][0])) for d in draws)
+    lattice = segmentation.Lattice(np.array([0, 3, 5]), np.log([0.6, 0.3, 0.1, 0.7, 0.3]), np.full(5, -1))
+    draws = segmentation.sample_paths(lattice, [np.array([0, 1])] * 8000, 2, [7919 * i for i in range(8000)])
+    first = collections.Counter(tuple((d[0].options - [0, 3]).tolist()) for d in draws)
+    assert all(abs(first[path] / len(draws) - own) < 0.03 for path, own in p.items())
+    second = collections.Counter(tuple((d[1].options - [0, 3]).tolist()) for d in draws)
     for path, own in p.items():
         expected = sum(q * own / (1 - q) for other, q in p.items() if other != path)
         assert abs(second[path] / len(draws) - expected) < 0.03
@@ -207,7 +210,7 @@ def test_every_segmentation_of_a_word_can_be_drawn():
 
     weights = ways(" there")
     total = np.log(np.exp(list(weights.values())).sum())
-    drawn = {tuple(ids.tolist()): log_p for ids, log_p, _ in segmenter.sample("there", 1000, 3)}
+    drawn = {tuple(ids.tolist()): log_p for ids, log_p, _ in segmenter.sample(["there"], 1000, [3])[0]}
     assert len(drawn) > 4 and drawn == pytest.approx({ids: log_p - total for ids, log_p in weights.items()})
 
 
