@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +37,7 @@ SPACE = "▁"
 UNIT = re.compile(rf" [^\s{SPACE}]*|[^\s{SPACE}]+|[\s{SPACE}]")
 #: A batch of texts ends with the one that takes it over this many characters.
 BATCH_CHARACTERS = 500_000
+SLOT_SHIFT = np.uint64(44)
 
 
 class Lattice(NamedTuple):
@@ -119,7 +121,7 @@ class _Search:
         """The options at the current node that no found path has taken, and their probabilities."""
         barred = self.barred[self.node]
         place = np.searchsorted(lattice.first, barred[0], side="right") - 1
-        options = np.setdiff1d(np.arange(lattice.first[place], lattice.first[place + 1]), barred)
+        options = np.array([i for i in range(lattice.first[place], lattice.first[place + 1]) if i not in barred], dtype=np.int64)
         return options, p[options]
 
     def next_node(self) -> bool:
@@ -206,8 +208,20 @@ class Segmenter:
             for end, c in enumerate(piece, 1):
                 value = (value * int(MULTIPLIER) + ord(c) + 1) & 0xFFFFFFFFFFFFFFFF
                 known[value] = i if end == len(piece) else known.get(value, -1)
-        self.hashes = np.array(sorted(known), dtype=np.uint64)
-        self.found = np.array([known[h] for h in self.hashes.tolist()])
+        hashes = np.fromiter(known, dtype=np.uint64, count=len(known)) * MULTIPLIER  # spreads short ones
+        order = np.argsort(hashes)
+        self.hashes, self.found = hashes[order], np.fromiter(known.values(), dtype=np.int64, count=len(known))[order]
+        # Where hashes with the same leading bits begin; only a few share them.
+        self.begin = np.searchsorted(self.hashes >> SLOT_SHIFT, np.arange(1 << 20, dtype=np.uint64))
+        self.crowd = int(np.unique(self.hashes >> SLOT_SHIFT, return_counts=True)[1].max())
+
+    def _row(self, value: np.ndarray) -> np.ndarray:
+        """The row of each hash in ``hashes``, or of another one if it is not there."""
+        row, last = self.begin[value >> SLOT_SHIFT], len(self.hashes) - 1
+        np.minimum(row, last, out=row)
+        for _ in range(self.crowd - 1):
+            row += (self.hashes[row] < value) & (row < last)
+        return row
 
     def lattice(self, units: Sequence[str]) -> tuple[Lattice, np.ndarray, np.ndarray]:
         """The lattice of all ``units``, the piece id of each option, and the first place of each unit.
@@ -221,8 +235,9 @@ class Segmenter:
         while len(at):
             value = value * MULTIPLIER + code[at + length] + np.uint64(1)
             length += 1
-            row = np.minimum(np.searchsorted(self.hashes, value), len(self.hashes) - 1)
-            begins = self.hashes[row] == value
+            key = value * MULTIPLIER
+            row = self._row(key)
+            begins = self.hashes[row] == key
             ids = np.where(begins, self.found[row], -1)
             if length == 1:
                 ids = np.where(ids < 0, -code.astype(np.int64) - 1, ids)
@@ -231,7 +246,8 @@ class Segmenter:
                 parts.append((at[ids >= 0], np.full(np.count_nonzero(ids >= 0), length), ids[ids >= 0]))
             more = begins & (at + length < ends[at])
             at, value = at[more], value[more]
-        place, length, ids = (np.concatenate(x) for x in zip(*parts))
+        # Long pieces come first, since they are likeliest and paths are drawn from the front.
+        place, length, ids = (np.concatenate(x) for x in zip(*reversed(parts)))
         order = np.argsort(place, kind="stable")
         place, after, ids = place[order], (place + length)[order], ids[order]
         weight = self.log_p[np.maximum(ids, 0)]
@@ -242,7 +258,7 @@ class Segmenter:
         ahead, ending = np.zeros(len(code) + 1), after == ends[place]
         after = np.where(ending, len(code), after)
         left = ends[place] - place
-        by_left = np.argsort(left, kind="stable")
+        by_left = np.argsort(left.astype(np.uint16) if left.max(initial=0) < 1 << 16 else left, kind="stable")
         steps = np.searchsorted(left[by_left], np.arange(1, left.max(initial=0) + 2))
         for a, b in zip(steps, steps[1:]):
             own = by_left[a:b]
@@ -255,22 +271,27 @@ class Segmenter:
 
     def sample(self, texts: Sequence[str], k: int, seeds: Sequence[int]) -> list[list[tuple[np.ndarray, float, float]]]:
         """Up to ``k`` different segmentations of each text: ids, log-probability and inclusion score."""
-        known: dict[str, int] = {}
-        units = [np.array([known.setdefault(u, len(known)) for u in UNIT.findall(" " + text)]) for text in texts]
+        units = [UNIT.findall(" " + text) for text in texts]
+        flat = list(chain.from_iterable(units))
+        known = {unit: i for i, unit in enumerate(dict.fromkeys(flat))}
         lattice, ids, begin = self.lattice(list(known))
-        return [[(self._with_bytes(ids[path.options]), path.log_p, path.inclusion) for path in paths]
-                for paths in sample_paths(lattice, [begin[u] for u in units], k, seeds)]
-
-    def _with_bytes(self, ids: np.ndarray) -> np.ndarray:
-        """``ids`` in which each character without a piece is replaced by its bytes."""
-        bare = ids < 0
-        if bare.any():
-            spelt = [self.byte_ids[list(chr(-i - 1).encode())] for i in ids[bare].tolist()]
-            sizes = np.ones(len(ids), dtype=np.int64)
-            sizes[bare] = [len(own) for own in spelt]
+        begin = begin[np.fromiter(map(known.__getitem__, flat), dtype=np.int64, count=len(flat))]
+        own = np.split(begin, np.cumsum([len(u) for u in units])[:-1])
+        found = sample_paths(lattice, own, k, seeds)
+        spelt = iter(self._with_bytes([ids[path.options] for paths in found for path in paths]))
+        return [[(next(spelt), path.log_p, path.inclusion) for path in paths] for paths in found]
+
+    def _with_bytes(self, lists: list[np.ndarray]) -> list[np.ndarray]:
+        """Lists of ids in which each character without a piece is replaced by its bytes."""
+        ids, ends = np.concatenate(lists), np.cumsum([len(own) for own in lists])
+        sizes, bare = np.ones(len(ids), dtype=np.int64), ids < 0
+        characters, which = np.unique(ids[bare], return_inverse=True)
+        spelt = [self.byte_ids[list(chr(-i - 1).encode())] for i in characters.tolist()]
+        if spelt:
+            sizes[bare] = np.array([len(own) for own in spelt])[which]
             ids = np.repeat(ids, sizes)
-            ids[np.repeat(bare, sizes)] = np.concatenate(spelt)
-        return ids.astype(np.int32)
+            ids[np.repeat(bare, sizes)] = np.concatenate([spelt[i] for i in which.tolist()])
+        return np.split(ids.astype(np.int32), np.concatenate([[0], np.cumsum(sizes)])[ends[:-1]])
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The texts that lists of ids spell, exactly as they were encoded; NULL stays NULL."""
