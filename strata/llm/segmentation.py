@@ -34,9 +34,9 @@ from strata.llm.words import MULTIPLIER, mix
 
 SPACE = "▁"
 #: No piece crosses into another of these units: a space with its word, a word, or other white space.
-UNIT = re.compile(rf" [^\s{SPACE}]*|[^\s{SPACE}]+|[\s{SPACE}]")
+UNIT = re.compile(rf" [^ \t\n\r{SPACE}]*|[^ \t\n\r{SPACE}]+|[\t\n\r{SPACE}]")
 #: A batch of texts ends with the one that takes it over this many characters.
-BATCH_CHARACTERS = 500_000
+BATCH_CHARACTERS = 1_000_000
 SLOT_SHIFT = np.uint64(44)
 
 
