@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
@@ -114,3 +115,40 @@ def repaired(c: Column | str, words: Sequence[str], distance: int = 2) -> Column
     edits = {w: F.levenshtein(c, F.lit(w), distance) for w in words}  # -1 when further away
     near = F.array_compact(F.array(*[F.when(n > 0, F.lit(w)) for w, n in edits.items()]))
     return F.when(F.size(near) == 1, near[0]).otherwise(c)
+
+
+#: All characters that Unicode counts as white space.
+UNICODE_SPACE = r"\p{IsWhite_Space}"
+
+
+def composed(c: Column | str) -> Column:
+    """Text in Unicode form NFC, so an accent is one character with its letter. Only text beyond ASCII is sent to Python."""
+    @F.pandas_udf("string")
+    def nfc(texts: pd.Series) -> pd.Series:
+        return texts.str.normalize("NFC")
+
+    c = _col(c)
+    return F.when(c.rlike(r"[^\x00-\x7F]"), nfc(F.when(c.rlike(r"[^\x00-\x7F]"), c))).otherwise(c)
+
+
+def trimmed(c: Column | str) -> Column:
+    """Text without Unicode white space at its ends."""
+    return F.regexp_replace(_col(c), f"^{UNICODE_SPACE}+|{UNICODE_SPACE}+$", "")
+
+
+def tidy_name(c: Column | str) -> Column:
+    """A name in composed form with single spaces; NULL if nothing is left."""
+    name = F.trim(F.regexp_replace(composed(c), f"{UNICODE_SPACE}+", " "))
+    return F.when(name != "", name)
+
+
+def tidy_phone(c: Column | str) -> Column:
+    """A ten-digit phone number, with or without its country code 1, as +1 and ten digits; else NULL."""
+    digits = F.regexp_replace(_col(c), "[^0-9]", "")
+    return F.when(_col(c).rlike(rf"^[0-9+\-.()\p{{IsWhite_Space}}]*$") & digits.rlike("^1?[0-9]{10}$"), F.concat(F.lit("+1"), F.right(digits, F.lit(10))))
+
+
+def tidy_email(c: Column | str) -> Column:
+    """An email address in lower case, if it has one @ with text before it and a dot after it; else NULL."""
+    email = F.lower(trimmed(c))
+    return F.when(email.rlike(rf"^[^@\p{{IsWhite_Space}}]+@[^@\p{{IsWhite_Space}}]*\.[^@\p{{IsWhite_Space}}]*$"), email)

@@ -361,3 +361,37 @@ def order_table_versions(spark: SparkSession, root: str) -> DataFrame:
         "version", F.col("label").alias("month"), F.col("added").alias("inserted_orders"),
         F.col("replaced").alias("updated_orders"), F.col("rows").alias("total_orders"),
         F.col("revenue").cast("double").alias("completed_revenue"))
+
+
+def order_line_rules() -> dict[str, F.Column]:
+    """What a basket line must meet to reach Silver; NULL fails."""
+    return {"bad_quantity": F.col("quantity") > 0, "bad_price": (F.col("price") >= 0) & ~F.isnan("price"),
+            "unknown_order": F.col("_known")}
+
+
+def silver_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Basket lines with their order and catalog product; other lines are quarantined with their reasons.
+
+    Copies of a line count once. Both outcomes are partitions of one written
+    table, whose rows must add up to the distinct lines.
+    """
+    orders = retail.silver_orders_base(read_table(spark, root, "order_feed")).select(
+        "order_id", "order_date", "customer_id", "status", F.lit(True).alias("_known"))
+    feed = read_table(spark, root, "order_lines")
+    sku = F.upper(F.trim("product_sku"))
+    lines = (feed.dropDuplicates(["order_id", "line"]).join(orders, "order_id", "left")
+             .withColumn("product_sku", F.when(sku != "", sku))
+             .join(read_table(spark, root, "products").select("product_sku", "product_name", "category"), "product_sku", "left"))
+    reasons = F.array_compact(F.array(*[F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)) for name, ok in order_line_rules().items()]))
+    path = f"{workspace(spark, 'silver')}/order_lines"
+    write_table(lines.withColumns({"line_total": line_total_expr().cast("double"), "reasons": reasons})
+                .drop("_known").withColumn("quarantined", F.size("reasons") > 0), path, partition_by=["quarantined"])
+    written = read_layer(spark, path)
+    counts = {r.quarantined: r["count"] for r in written.groupBy("quarantined").count().collect()}
+    distinct = feed.select("order_id", "line").distinct().count()
+    if sum(counts.values()) != distinct:
+        raise AssertionError(f"kept and quarantined lines {counts} do not add up to {distinct}")
+    log.info("silver.order_lines: %s kept, %s quarantined", counts.get(False, 0), counts.get(True, 0))
+    return written.filter(~F.col("quarantined")).select(
+        "order_id", "line", "order_date", "customer_id", "status", "product_sku", "product_name", "category", "quantity", "price",
+        "line_total")

@@ -10,7 +10,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.columns import utc_date, utc_month
+from strata.functions.columns import (
+    ARRIVAL, is_present, tidy_email, tidy_name, tidy_phone, trimmed, utc_date, utc_month,
+)
 from strata.operators import governance as gov
 from strata.operators.quality import sigma_stats
 from strata.operators.sessions import session_totals
@@ -345,3 +347,61 @@ def compliance_dashboard(spark: SparkSession, root: str) -> DataFrame:
     filled = {c: F.coalesce(c, F.lit(0)).cast("bigint") for c in counts}
     return (joined.withColumn("retention_violations", so_far).filter("_shown").withColumns(filled)
             .select("month", *counts[:4], "quality_score", "retention_violations"))
+
+
+#: Contact data that a breach can expose.
+PERSONAL_COLUMNS = ("name", "email", "phone")
+
+
+def breach_notification(spark: SparkSession, root: str, account: str = "svc_reporting",
+                        since: dt.datetime = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc),
+                        until: dt.datetime = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Customers whose personal data a compromised account read, what was exposed, since when, and where to write.
+
+    A value is exposed by the first read of its column at or after its
+    arrival. Values and reads are lined up per column and day, so no task takes
+    the whole incident; a value without a later read that day falls to the
+    first read of a following day.
+    """
+    policies = read_table(spark, root, "column_policies").filter(F.col("is_pii") & F.col("column_name").isin(*PERSONAL_COLUMNS))
+    instant = lambda t: F.lit(t).cast("timestamp")
+    reads = (access_events(spark, root)
+             .filter(F.col("is_pii_read") & (F.col("user_id") == account) & (F.col("event_ts") >= instant(since))
+                     & (F.col("event_ts") < instant(until)))
+             .select("table_name", "event_ts", F.explode(F.array_distinct("columns_read")).alias("column_name"))
+             .join(F.broadcast(policies.select("table_name", "column_name")), ["table_name", "column_name"], "left_semi")
+             .select("column_name", F.col("event_ts").alias("at")).distinct())
+    feed = read_table(spark, root, "customer_feed")
+    keyed = feed.filter(is_present(feed, "customer_id"))
+    arrived = keyed.groupBy("customer_id").agg(*[F.min(F.when(is_present(feed, c), F.col("ingested_at"))).alias(c) for c in PERSONAL_COLUMNS])
+    values = (arrived.unpivot(["customer_id"], list(PERSONAL_COLUMNS), "column_name", "at")
+              .filter(F.col("at") < instant(until)).withColumn("at", F.greatest("at", instant(since))))
+    day = utc_date("at").alias("day")
+    # One row per column and day of the incident.
+    first = reads.groupBy("column_name", day).agg(F.min("at").alias("_first"))
+    later = Window.partitionBy("column_name").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    span = values.select("column_name", day).distinct().join(first, ["column_name", "day"], "full")
+    following = F.broadcast(span.withColumn("_next_day", F.min("_first").over(later)).drop("_first"))
+    mixed = values.select("customer_id", "column_name", "at", day, F.lit(None).cast("timestamp").alias("read")).unionByName(
+        reads.select(F.lit(None).cast("string").alias("customer_id"), "column_name", "at", day, F.col("at").alias("read")))
+    ahead = Window.partitionBy("column_name", "day").orderBy("at").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    exposed = (mixed.withColumn("_same_day", F.min("read").over(ahead)).filter("customer_id is not null")
+               .join(following, ["column_name", "day"], "left")
+               .withColumn("exposed_at", F.coalesce("_same_day", "_next_day")).filter("exposed_at is not null")
+               .groupBy("customer_id").agg(F.sort_array(F.collect_set("column_name")).alias("exposed_columns"),
+                                           F.min("exposed_at").alias("first_exposed_at")))
+    email = F.lower(F.trim("email"))
+    contact = keyed.groupBy("customer_id").agg(F.max_by(email, F.struct(*ARRIVAL)).alias("email"))
+    return exposed.join(contact, "customer_id", "left").select(
+        "customer_id", "exposed_columns", "first_exposed_at", F.when(F.col("email") != "", F.col("email")).alias("contact_email"))
+
+
+def standardize_contacts(spark: SparkSession, root: str) -> DataFrame:
+    """Name, phone and email of every Silver customer in one format, and which phones and emails are unusable."""
+    customers = retail.silver_customers(read_table(spark, root, "customer_feed"))
+    status = lambda raw, tidy: (F.when(F.coalesce(trimmed(raw), F.lit("")) == "", "missing")
+                                .when(F.col(tidy).isNotNull(), "valid").otherwise("invalid"))
+    tidy = customers.withColumns({"_name": tidy_name("name"), "_phone": tidy_phone("phone"), "_email": tidy_email("email")})
+    return tidy.select("customer_id", F.col("_name").alias("name"), F.col("_phone").alias("phone"),
+                       status("phone", "_phone").alias("phone_status"), F.col("_email").alias("email"),
+                       status("email", "_email").alias("email_status"))

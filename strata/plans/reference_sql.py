@@ -991,3 +991,38 @@ m AS (SELECT month, count(*) FILTER (WHERE added) AS i, count(*) FILTER (WHERE N
 SELECT CAST(row_number() OVER (ORDER BY month) AS INT) AS version, month, i AS inserted_orders, u AS updated_orders,
        CAST(sum(i) OVER (ORDER BY month) AS BIGINT) AS total_orders, CAST(sum(more) OVER (ORDER BY month) AS DOUBLE) AS completed_revenue
 FROM m"""
+
+SILVER_ORDER_LINES_SQL = "WITH" + SILVER_ORDERS_BASE + """,
+l AS (SELECT * REPLACE (nullif(upper(trim(product_sku, ' ')), '') AS product_sku)
+      FROM (SELECT *, row_number() OVER (PARTITION BY order_id, line) AS rn FROM order_lines) WHERE rn = 1)
+SELECT order_id, line, o.order_date, o.customer_id, o.status, l.product_sku, p.product_name, p.category, l.quantity, l.price,
+       CAST(CAST(l.quantity AS DECIMAL(10,0)) * CAST(l.price AS DECIMAL(18,2)) AS DOUBLE) AS line_total
+FROM l JOIN silver_orders_base o USING (order_id) LEFT JOIN products p ON p.product_sku = l.product_sku
+WHERE l.quantity > 0 AND l.price >= 0 AND NOT isnan(l.price)"""
+
+CUSTOMER_MONTHLY_FEATURES_SQL = "WITH" + SILVER_ORDERS_BASE + """,
+o AS (SELECT customer_id, order_date, CAST(line_total AS DECIMAL(18,2)) AS total,
+             greatest(order_date, CAST(ingested_at AT TIME ZONE 'UTC' AS DATE)) AS known FROM completed),
+m AS (SELECT CAST(unnest(generate_series(DATE '2022-01-01', DATE '2024-12-01', INTERVAL 1 MONTH)) AS DATE) AS m)
+SELECT customer_id, strftime(m, '%Y-%m') AS month, count(*) FILTER (WHERE known < m) AS orders_to_date,
+       CAST(sum(total) FILTER (WHERE known < m) AS DOUBLE) AS spent_to_date,
+       count(*) FILTER (WHERE known < m AND order_date >= m - 90) AS orders_90d,
+       CAST(coalesce(sum(total) FILTER (WHERE known < m AND order_date >= m - 90), 0) AS DOUBLE) AS spent_90d,
+       CAST(m - max(order_date) FILTER (WHERE known < m) AS INT) AS days_since_last,
+       count(*) FILTER (WHERE date_trunc('month', order_date) = m) > 0 AS ordered
+FROM o, m GROUP BY customer_id, m HAVING count(*) FILTER (WHERE known < m) > 0"""
+
+BREACH_NOTIFICATION_SQL = """
+WITH r AS (SELECT DISTINCT a.event_ts, p.column_name AS c FROM access_log a JOIN column_policies p ON p.table_name = a.table_name
+             AND p.is_pii AND p.column_name IN ('name', 'email', 'phone') AND list_contains(a.columns_read, p.column_name)
+           WHERE a.user_id = 'svc_reporting' AND a.succeeded AND lower(a.action) IN ('read', 'export')
+             AND a.event_ts >= TIMESTAMPTZ '2024-03-01 00:00:00+00' AND a.event_ts < TIMESTAMPTZ '2024-06-01 00:00:00+00'),
+f AS (SELECT * FROM customer_feed WHERE customer_id <> ''),
+v AS (SELECT customer_id, 'name' AS c, min(ingested_at) AS t FROM f WHERE name <> '' GROUP BY 1
+      UNION ALL SELECT customer_id, 'email', min(ingested_at) FROM f WHERE email <> '' GROUP BY 1
+      UNION ALL SELECT customer_id, 'phone', min(ingested_at) FROM f WHERE phone <> '' GROUP BY 1),
+x AS (SELECT v.customer_id, v.c, r.event_ts FROM v ASOF JOIN r ON v.c = r.c AND v.t <= r.event_ts),
+e AS (SELECT customer_id, nullif(lower(trim(email, ' ')), '') AS email,
+             row_number() OVER (PARTITION BY customer_id ORDER BY ingested_at DESC, source_file DESC, line_no DESC) AS n FROM f)
+SELECT x.customer_id, list_sort(list(DISTINCT x.c)) AS exposed_columns, min(x.event_ts) AS first_exposed_at, any_value(e.email) AS contact_email
+FROM x LEFT JOIN e ON e.customer_id = x.customer_id AND e.n = 1 GROUP BY x.customer_id"""

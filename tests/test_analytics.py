@@ -1,6 +1,8 @@
 """Approximate aggregates against exact SQL, clustering against a
 brute-force union-find, and churn propensity on held-out customers."""
 
+from collections import Counter
+
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -113,3 +115,28 @@ def test_demand_forecast_beats_the_last_quarter_repeated(spark, sf01, duck):
     error = sum(abs(n - actual.get(key, 0)) for key, n in forecast.items())
     repeated = sum(abs(last[key[0]] - actual.get(key, 0)) for key in forecast)
     assert error < repeated
+
+
+def test_customer_monthly_features(spark, sf01, compare):
+    compare(a.customer_monthly_features(spark, sf01), ref.CUSTOMER_MONTHLY_FEATURES_SQL)
+
+
+def test_recommendations_find_more_than_the_most_common_products(spark, sf01, duck):
+    offers = {}
+    for r in a.product_recommendations(spark, sf01).collect():
+        offers.setdefault(r.product_sku, set()).add(r.offered_sku)
+    assert all(len(own) == 10 and sku not in own for sku, own in offers.items())
+    baskets = {}
+    for order, later, sku in duck.execute("WITH" + ref.SILVER_ORDERS_BASE + """
+            SELECT DISTINCT order_id, order_date >= DATE '2024-10-01', upper(trim(product_sku, ' ')) FROM order_lines l
+            JOIN (SELECT order_id, order_date FROM completed) USING (order_id) WHERE l.quantity > 0 AND trim(l.product_sku, ' ') <> ''
+            """).fetchall():
+        baskets.setdefault((order, later), set()).add(sku)
+    seen = Counter(sku for (_, later), skus in baskets.items() if not later for sku in skus)
+    common = sorted(seen, key=lambda sku: (-seen[sku], sku))[:11]
+    hits = popular = 0
+    for (_, later), skus in baskets.items():
+        for sku in skus if later and len(skus) > 1 else ():
+            hits += bool(offers.get(sku, set()) & skus)
+            popular += sku in offers and bool(set([c for c in common if c != sku][:10]) & skus)
+    assert hits > 1.1 * popular > 0

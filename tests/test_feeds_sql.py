@@ -23,6 +23,7 @@ CASES = [
     ("orders_with_customer_as_of", f.orders_with_customer_as_of, ref.ORDERS_WITH_CUSTOMER_AS_OF_SQL),
     ("reprocess_misspelled_statuses", f.reprocess_misspelled_statuses, ref.REPROCESS_MISSPELLED_STATUSES_SQL),
     ("ingest_volume_alerts", f.ingest_volume_alerts, ref.INGEST_VOLUME_ALERTS_SQL),
+    ("silver_order_lines", f.silver_order_lines, ref.SILVER_ORDER_LINES_SQL),
     ("status_distribution", f.status_distribution, ref.STATUS_DISTRIBUTION_SQL),
 ]
 
