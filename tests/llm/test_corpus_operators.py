@@ -10,6 +10,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -80,6 +81,27 @@ def test_links_are_counted_once_in_clusters_of_several_blocks(spark, monkeypatch
     assert {(r.component_id, r.n_links) for r in found} == {(0, 15)} and len(found) == 16
 
 
+def test_sketches_split_chained_documents_and_keep_similar_ones_together(monkeypatch, spark):
+    chance = random.Random(3)
+    grams = [sorted(chance.sample(range(3000), chance.randint(60, 400))) for _ in range(300)]
+    grams += [sorted(set(g[:-2]) | {5000 + i}) for i, g in enumerate(grams[:100])]
+    first = np.cumsum([0] + [len(g) for g in grams])
+    sketches = similar.set_sketches(np.concatenate(grams).astype(np.uint64), first).to_pylist()
+    sets = pd.DataFrame({"cluster": 1, "digest": range(400), "size": np.diff(first), "sketch": sketches, "side": 0})
+    for given in (sets, sets.assign(side=np.where(sets["digest"] < 300, 1, 2))):
+        label = {i: i for i in range(400)}
+        for a, b in similar.link_sketches(given, 85).itertuples(index=False):
+            old, new = label[a], label[b]
+            label = {i: new if x == old else x for i, x in label.items()}
+        assert all(label[i] == label[300 + i] for i in range(100))
+        assert len(set(label.values())) >= 295
+    # Unrelated documents that one cluster chains are never compared by their texts.
+    monkeypatch.setattr(similar, "BLOCK_SKETCHES", 50)
+    members = spark.createDataFrame(sets.drop(columns=["side", "cluster"]).assign(node=sets["digest"], component=1))
+    close = similar._close_sets(members, 85).select("a").distinct().count()
+    assert 100 <= close <= 210
+
+
 def test_repeated_passages_match_brute_force(docs, rows):
     words = {r[0]: WORD.findall(r[1] or "") for r in rows}
     seen = collections.Counter(tuple(w[i:i + 35]) for w in words.values() for i in range(len(w) - 34))
