@@ -66,8 +66,13 @@ def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def churn_training_set(spark: SparkSession, root: str, cut: dt.date = CHURN_CUT) -> DataFrame:
-    completed = retail.completed_orders(_silver(spark, root))
-    return churn_labels(history_features(completed, cut), completed, cut, retail.CUTOFF)
+    """Features and label per customer, written once: fitting a model reads them several times."""
+    base = workspace(spark, "churn")
+    # Features and labels both need the orders, which take a pass over the whole feed.
+    write_table(retail.completed_orders(_silver(spark, root)).select("customer_id", "order_date", "line_total"), f"{base}/orders")
+    completed = read_layer(spark, f"{base}/orders")
+    write_table(churn_labels(history_features(completed, cut), completed, cut, retail.CUTOFF), f"{base}/customers")
+    return read_layer(spark, f"{base}/customers")
 
 
 def churn_propensity(spark: SparkSession, root: str, cut: dt.date = CHURN_CUT) -> DataFrame:

@@ -1,8 +1,14 @@
 """Steps whose work per task must stay bounded as tables grow. All rows are made up for the tests."""
 
+from strata.plans import analytics
 from strata.streaming.sources import large_state
 
 
+def test_churn_features_are_written_before_a_model_reads_them(spark, sf01):
+    plan = analytics.churn_training_set(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Scan parquet" in plan.replace("FileScan", "Scan")
+
+
 def test_large_state_is_kept_on_disk_and_the_setting_restored(spark):
     name = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(name, None)
