@@ -90,6 +90,8 @@ CSV_FORMAT = {
 CSV_WRITE = {**CSV_FORMAT, "emptyValue": '""'}
 CSV_READ = {**CSV_FORMAT, "emptyValue": "", "nanValue": "NaN", "header": "true"}
 RAW_RECORD = "raw_record"
+#: Records of one CSV file. One task reads a whole file whose fields may hold line breaks.
+ROWS_PER_CSV = 250_000
 
 
 def _with_texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
@@ -105,15 +107,17 @@ def unescape_null_token(df: DataFrame) -> DataFrame:
     return _with_texts(df, lambda c: F.when(c.rlike(r"^\\{2,}N$"), F.substr(c, F.lit(2))).otherwise(c))
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", rows_per_file: int = ROWS_PER_CSV) -> None:
     """Write header CSV that keeps NULL apart from '' and spaces intact.
 
     NULL is written as the token ``\\N`` and '' as a quoted empty string; a
     text that equals the token gets a second backslash. Fields with
     separators, quotes or line breaks are quoted and escaped. Timestamps keep
-    microseconds and their zone offset.
+    microseconds and their zone offset. No file has more than ``rows_per_file``
+    records, however many a task writes.
     """
-    escape_null_token(df).write.mode(mode).options(**CSV_WRITE).option("header", True).csv(path)
+    (escape_null_token(df).write.mode(mode).options(**CSV_WRITE).option("header", True)
+     .option("maxRecordsPerFile", rows_per_file).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, line_breaks: bool = True) -> DataFrame:

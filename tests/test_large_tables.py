@@ -1,9 +1,20 @@
 """Steps whose work per task must stay bounded as tables grow. All rows are made up for the tests."""
 
+import os
+
+
 from strata.plans import analytics
+from strata.sources.files import read_csv, write_csv
 from strata.streaming.sources import large_state
 
 
+def test_a_csv_file_holds_a_bounded_number_of_records(spark, tmp_path):
+    path = str(tmp_path / "csv")
+    write_csv(spark.range(0, 100, 1, 1), path, rows_per_file=30)
+    assert sum(name.endswith(".csv") for name in os.listdir(path)) == 4
+    assert sorted(r.id for r in read_csv(spark, path, spark.range(1).schema).collect()) == list(range(100))
+
+
 def test_churn_features_are_written_before_a_model_reads_them(spark, sf01):
     plan = analytics.churn_training_set(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Scan parquet" in plan.replace("FileScan", "Scan")
