@@ -1,12 +1,33 @@
 """Steps whose work per task must stay bounded as tables grow. All rows are made up for the tests."""
 
+import datetime as dt
 import os
 
+import pytest
+from pyspark.sql import functions as F
 
-from strata.plans import analytics
+from strata.plans import analytics, retail
 from strata.sources.files import read_csv, write_csv
+from strata.sources.tables import CUSTOMER_FEED_SCHEMA
 from strata.streaming.sources import large_state
 
+AT = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+
+
+@pytest.fixture
+def settings(spark):
+    """Set session settings for one test."""
+    before = {}
+
+    def change(**values):
+        for name, value in values.items():
+            name = name.replace("__", ".")
+            before[name] = spark.conf.get(name, None)
+            spark.conf.set(name, value)
+    yield change
+    for name, value in before.items():
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
 
 def test_a_csv_file_holds_a_bounded_number_of_records(spark, tmp_path):
     path = str(tmp_path / "csv")
@@ -15,6 +36,20 @@ def test_a_csv_file_holds_a_bounded_number_of_records(spark, tmp_path):
     assert sorted(r.id for r in read_csv(spark, path, spark.range(1).schema).collect()) == list(range(100))
 
 
+def test_orders_of_one_large_customer_are_split_over_tasks(spark, settings):
+    settings(spark__sql__autoBroadcastJoinThreshold="-1", spark__sql__adaptive__autoBroadcastJoinThreshold="-1",
+             spark__sql__adaptive__skewJoin__skewedPartitionThresholdInBytes="4k", spark__sql__shuffle__partitions="8",
+             spark__sql__adaptive__skewJoin__skewedPartitionFactor="1.5", spark__sql__adaptive__advisoryPartitionSizeInBytes="4k")
+    orders = spark.range(0, 20000, 1, 8).select(
+        F.sha2(F.col("id").cast("string"), 256).alias("order_id"),
+        F.when(F.col("id") % 10 > 0, "C1").otherwise(F.concat(F.lit("C"), F.col("id") % 500)).alias("customer_id"))
+    feed = spark.createDataFrame([(f"C{i}", f"Name {i}", None, None, None, "Town", "ST", None, "customers.csv", AT, i)
+                                  for i in range(500)], CUSTOMER_FEED_SCHEMA)
+    joined = retail.enrich_orders(orders, retail.silver_customers(feed))
+    assert len(joined.collect()) == 20000
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_churn_features_are_written_before_a_model_reads_them(spark, sf01):
     plan = analytics.churn_training_set(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Scan parquet" in plan.replace("FileScan", "Scan")
