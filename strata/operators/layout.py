@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +16,16 @@ def range_bucket(df: DataFrame, col: str, buckets: int) -> Column:
     """
     values = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1))).repartitionByRange(buckets, col)
     starts = values.groupBy(F.spark_partition_id().alias("_bucket")).agg(F.min(col).alias("_start")).collect()  # one row a bucket
-    bounds = sorted(r["_start"] for r in starts)[1:]
-    return reduce(lambda a, b: a + b, [F.coalesce(F.col(col) >= F.lit(b), F.lit(False)).cast("int") for b in bounds], F.lit(0))
+    return bucket_of(F.col(col), sorted(r["_start"] for r in starts)[1:])
+
+
+def bucket_of(value: Column, bounds: Sequence, below: int = 0) -> Column:
+    """How many of the ascending ``bounds`` ``value`` has reached, plus ``below``; found by halving, 0 for NULL."""
+    if not bounds:
+        return F.lit(below)
+    half = len(bounds) // 2
+    return (F.when(value >= F.lit(bounds[half]), bucket_of(value, bounds[half + 1:], below + half + 1))
+            .otherwise(bucket_of(value, bounds[:half], below)))
 
 
 def interleave_bits(cols: Sequence[str], bits: int) -> Column:

@@ -2,10 +2,12 @@
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators.layout import bucket_of
 from strata.plans import analytics, retail
 from strata.sources.files import read_csv, write_csv
 from strata.sources.tables import CUSTOMER_FEED_SCHEMA
@@ -50,6 +52,14 @@ def test_orders_of_one_large_customer_are_split_over_tasks(spark, settings):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_buckets_are_found_by_halving(spark):
+    chance = random.Random(1)
+    for n in (0, 1, 2, 7, 63):
+        bounds = sorted(chance.sample(range(200), n))
+        found = spark.range(200).select("id", bucket_of(F.col("id"), bounds).alias("b"), bucket_of(F.lit(None).cast("long"), bounds).alias("none"))
+        assert all(r.b == sum(r.id >= b for b in bounds) and r.none == 0 for r in found.collect())
+
+
 def test_churn_features_are_written_before_a_model_reads_them(spark, sf01):
     plan = analytics.churn_training_set(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Scan parquet" in plan.replace("FileScan", "Scan")
