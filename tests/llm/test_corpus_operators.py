@@ -102,6 +102,26 @@ def test_sketches_split_chained_documents_and_keep_similar_ones_together(monkeyp
     assert 100 <= close <= 210
 
 
+def test_index_of_similar_sets_takes_about_the_room_of_the_texts(spark, monkeypatch):
+    rng = random.Random(11)
+    texts = [_prose(rng, 310, 100_000) for _ in range(1000)]
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+    held = lambda: sum(os.path.getsize(os.path.join(at, f)) for d in folders for at, _, files in os.walk(d)
+                       for f in files if f.startswith("shuffle"))
+    written, room = similar._written, []
+
+    def measured(df, job):
+        before = held()
+        result = written(df, job)
+        room.append(held() - before)
+        return result
+
+    monkeypatch.setattr(similar, "_written", measured)
+    monkeypatch.setattr(similar, "CLEAN_UP", "strata.test.unused")  # keeps shuffle files, to be measured
+    similar.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert 0 < max(room) < 1.5 * sum(map(len, texts))
+
+
 def test_repeated_passages_match_brute_force(docs, rows):
     words = {r[0]: WORD.findall(r[1] or "") for r in rows}
     seen = collections.Counter(tuple(w[i:i + 35]) for w in words.values() for i in range(len(w) - 34))
