@@ -74,3 +74,19 @@ def test_order_months_merge_once(spark, tmp_path):
         feeds.merge_order_months(feed, table)
         assert [tuple(r) for r in table.history().select("version", "label", "added", "replaced", "rows", F.col("revenue").cast("double"))
                 .orderBy("version").collect()] == [(1, "2024-01", 2, 0, 2, 4.0), (2, "2024-03", 0, 1, 2, 12.0), (3, "2024-04", 0, 1, 2, 12.0)]
+
+
+def test_the_feed_is_read_once_for_all_months(spark, tmp_path):
+    day = lambda month: dt.datetime(2024, month, 2, tzinfo=dt.timezone.utc)
+    rows = [("a", dt.date(2024, 1, 1), "c", "complete", 2, 1.5, None, None, None, f"f{m}", day(m), m) for m in range(1, 5)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    feed = spark.createDataFrame(rows, ORDER_FEED_SCHEMA).mapInArrow(counted, ORDER_FEED_SCHEMA)
+    table = feeds.versioned_orders(spark, f"{tmp_path}/orders")
+    feeds.merge_order_months(feed, table)
+    assert table.history().count() == 4 and read.value == len(rows)
