@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -179,16 +180,22 @@ def append_batch(df: DataFrame, path: str, partition_by: Sequence[str],
     """Append a batch into its own partitions, replacing them if they exist.
 
     Dynamic partition overwrite rewrites only the partitions the batch
-    holds, so replaying a batch adds nothing and other batches stay. Rows
+    holds, so replaying a batch adds nothing and other batches stay. It
+    moves partitions into place one by one, so the batch that makes the
+    table, with nothing to replace, is written without it. Rows
     are first gathered by partition, and by ``chunk`` within one, so each
     task writes whole partitions (or whole chunks of a large one) instead
     of every task writing a small file into every partition.
     """
     df = df.repartition(*partition_by, *([chunk] if chunk is not None else []))
-    (df.write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by)
-       .parquet(path))
+    writer = df.write.partitionBy(*partition_by)
+    try:
+        df.limit(0).write.partitionBy(*partition_by).parquet(path)  # fails if the table exists
+        writer.mode("append").parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_ALREADY_EXISTS":
+            raise
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def read_evolving(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -2,11 +2,12 @@
 
 import os
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from strata.plans import io_jobs, retail
 from strata.plans import reference_sql as ref
-from strata.sources.files import read_layer
+from strata.sources.files import append_batch, read_layer
 from strata.sources.tables import read_table
 
 
@@ -35,6 +36,16 @@ def test_append_replay_adds_nothing(spark, sf01, tmp_path):
     assert read_layer(spark, path).count() == first == feed.count()
 
 
+def test_only_a_later_batch_replaces_partitions(spark, tmp_path, monkeypatch):
+    modes, set_mode = [], DataFrameWriter.mode
+    monkeypatch.setattr(DataFrameWriter, "mode", lambda self, mode: modes.append(mode) or set_mode(self, mode))
+    path = str(tmp_path / "table")
+    append_batch(spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "n int, batch string"), path, ["batch"])
+    append_batch(spark.createDataFrame([(4, "a"), (5, "c")], "n int, batch string"), path, ["batch"])
+    assert [m for m in modes if m] == ["append", "overwrite"]
+    assert sorted(map(tuple, read_layer(spark, path).collect())) == [(3, "b"), (4, "a"), (5, "c")]
+
+
 def test_schema_evolution_fills_null(spark, sf01, tmp_path):
     feed = read_table(spark, sf01, "order_feed")
     cut = F.lit("2023-07-01 00:00:00+00:00").cast("timestamp")
